@@ -10,18 +10,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flightmart import schemas
 from flightmart.operators import quality
-from flightmart.plans import reports
+from flightmart.plans import ledger as ledger_ops
+from flightmart.plans import load, reports, views
 from flightmart.plans.curate import curate_flights
-from flightmart.sources import feed
+from flightmart.sources import feed, sinks
+from flightmart.sources.queries import table_query_scan
 from flightmart.sources.tables import (
     read_airlines,
     read_airports,
+    read_failure_log,
     read_flights,
     read_landed_lines,
+    read_ledger,
     table_path,
 )
+from flightmart.workspace import new_run_dir
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -180,3 +187,201 @@ def feed_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_summary(landed_lines(spark, data_dir))
+
+
+def scan_or_empty(
+    spark: SparkSession,
+    data_dir: str,
+    file_path: str | None = None,
+    allow_missing: bool = False,
+) -> DataFrame:
+    """Typed rows of one landed file (by default the first by name), or a
+    typed empty table for a missing file when ``allow_missing`` is set."""
+    lines = landed_lines(spark, data_dir)
+    if file_path is None:
+        file_path = lines.agg(F.min("file_path")).first()[0]
+    return feed.feed_file_scan(spark, lines, file_path, allow_missing)
+
+
+# --- ledger and failure log -------------------------------------------------------
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_ledger(spark, table_path(data_dir, "run_history"))
+
+
+def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_failure_log(spark, table_path(data_dir, "exception_log"))
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+
+
+def ledger_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_ops.ledger_pending(run_history(spark, data_dir))
+
+
+def ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with each job's pending run closed."""
+    ledger = run_history(spark, data_dir)
+    return ledger_ops.ledger_close(ledger, ledger_ops.ledger_pending(ledger))
+
+
+def next_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(``etl_name``, ``mark``) each pending run would leave after loading:
+    the latest curated date past its mark, else its old mark; refused runs
+    are left out."""
+    plan = load.plan_runs(ledger_ops.ledger_pending(run_history(spark, data_dir)))
+    last_day = curated(spark, data_dir).agg(F.max("event_date")).first()[0]
+    last = F.lit(last_day).cast("date")
+    later = last.isNotNull() & (F.col("mark_in").isNull() | (last > F.col("mark_in")))
+    return plan.where(F.col("error").isNull()).select(
+        "etl_name", F.when(later, last).otherwise(F.col("mark_in")).alias("mark")
+    )
+
+
+def ledger_open(
+    spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Successor rows for every pending run, carrying the mark loading it would leave."""
+    ledger = run_history(spark, data_dir)
+    return ledger_ops.ledger_open(ledger, next_marks(spark, data_dir), clock or _now())
+
+
+def failure_log(
+    spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """The failure log after logging every pending run a cycle would refuse
+    (a delta without a valid filter column or mark)."""
+    plan = load.plan_runs(ledger_ops.ledger_pending(run_history(spark, data_dir)))
+    failures = plan.where(F.col("error").isNotNull()).select(
+        "etl_name", "run_id", F.col("error").alias("message")
+    )
+    return ledger_ops.failure_log_append(exception_log(spark, data_dir), failures, clock or _now())
+
+
+def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_ops.ledger_summary(run_history(spark, data_dir))
+
+
+def conflicting_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_ops.conflicting_pending_runs(run_history(spark, data_dir))
+
+
+def invalid_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_ops.invalid_ledger_rows(run_history(spark, data_dir))
+
+
+def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_ops.failure_summary(exception_log(spark, data_dir))
+
+
+# --- loads ------------------------------------------------------------------------
+
+
+def new_store(spark: SparkSession, data_dir: str, root: str | None = None) -> load.LoadStore:
+    """A load store in a fresh folder, starting from the given ledger and log."""
+    return load.LoadStore(
+        spark,
+        root or new_run_dir(spark, "loads"),
+        run_history(spark, data_dir),
+        exception_log(spark, data_dir),
+    )
+
+
+def _first_pending_job(store: load.LoadStore) -> str:
+    return ledger_ops.ledger_pending(store.ledger()).agg(F.min("etl_name")).first()[0]
+
+
+def incremental_run(
+    spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """One load cycle for every job with a pending run, into a fresh store."""
+    store = new_store(spark, data_dir)
+    return load.incremental_run(spark, curated(spark, data_dir), store, clock or _now())
+
+
+def full_load(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """A full load of the first pending job (by name), into a fresh store."""
+    store = new_store(spark, data_dir)
+    job = _first_pending_job(store)
+    return load.full_load(spark, curated(spark, data_dir), store, job, clock or _now())
+
+
+def delta_load(
+    spark: SparkSession,
+    data_dir: str,
+    mark: str | dt.date = reports.DEFAULT_LATE_MARK,
+    clock: dt.datetime | None = None,
+) -> DataFrame:
+    """A delta past ``mark`` for the first pending job whose filter column is
+    EVENT_DATE, into a fresh store; returns the rows it loaded."""
+    store = new_store(spark, data_dir)
+    pending = ledger_ops.ledger_pending(store.ledger())
+    job = (
+        pending.where(F.upper("filter_col1_name") == F.lit(schemas.MARK_COLUMN))
+        .agg(F.min("etl_name"))
+        .first()[0]
+    )
+    return load.delta_load(spark, curated(spark, data_dir), store, job, mark, clock or _now())
+
+
+def append_curated(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Curates every flight and appends it to an empty target ``runs`` times."""
+    target = new_run_dir(spark, "append-curated")
+    for _ in range(runs):
+        sinks.table_append(curated(spark, data_dir), target)
+    return spark.read.schema(schemas.CURATED).parquet(target)
+
+
+def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.conform_to_table(curated(spark, data_dir))
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes flights to a new target, then replaces it with flights again."""
+    flights, _, _ = load_inputs(spark, data_dir)
+    target = new_run_dir(spark, "overwrite")
+    sinks.table_overwrite(flights, target)
+    sinks.table_overwrite(flights, target)
+    return spark.read.schema(schemas.FLIGHTS).parquet(target)
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes flights to a new target, then appends flights to it."""
+    flights, _, _ = load_inputs(spark, data_dir)
+    target = new_run_dir(spark, "append")
+    sinks.table_overwrite(flights, target)
+    sinks.table_append(flights, target)
+    return spark.read.schema(schemas.FLIGHTS).parquet(target)
+
+
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.report_view_counts(spark, curated(spark, data_dir))
+
+
+# The on-time report as report readers send it: two aggregates joined.
+ON_TIME_REPORT_QUERY = (
+    "WITH total_flights AS (SELECT count(1) AS total_count, airline_name "
+    "FROM airline_aggregated GROUP BY airline_name), "
+    "on_time_flights AS (SELECT count(1) AS ontime_count, airline_name "
+    "FROM airline_aggregated WHERE arrival_delay <= 0 GROUP BY airline_name) "
+    "SELECT otf.ontime_count / tf.total_count AS ontime_percnt, tf.airline_name "
+    "FROM total_flights tf JOIN on_time_flights otf ON tf.airline_name = otf.airline_name"
+)
+
+
+def table_query_scan_job(
+    spark: SparkSession, data_dir: str, query: str = ON_TIME_REPORT_QUERY
+) -> DataFrame:
+    """Runs query text over the loaded tables and the curated table, which
+    is registered as ``airline_aggregated``."""
+    flights, airlines, airports = load_inputs(spark, data_dir)
+    tables = {
+        "flights": flights,
+        "airlines": airlines,
+        "airports": airports,
+        "airline_aggregated": curate_flights(flights, airlines, airports),
+    }
+    return table_query_scan(spark, query, tables)

@@ -169,3 +169,61 @@ def feed_file_scan(
             raise FileNotFoundError(f"PATH_NOT_FOUND: no landed lines for {file_path}")
         return spark.createDataFrame([], schemas.FEED_ROWS)
     return flight_feed_scan(one_file)
+
+
+def _feed_fields_sql() -> str:
+    """DuckDB select list binding split fields ``f`` to the typed flight columns."""
+    out = []
+    for i, (name, dtype) in enumerate(schemas.FLIGHT_FIELDS, start=1):
+        if dtype == T.IntegerType():
+            out.append(
+                f"CASE WHEN regexp_full_match(f[{i}], '[+-]?[0-9]+') "
+                f"THEN TRY_CAST(f[{i}] AS INTEGER) END AS {name}"
+            )
+        else:
+            out.append(f"NULLIF(f[{i}], '') AS {name}")
+    return ", ".join(out)
+
+
+_DATA_LINES_SQL = (
+    "SELECT file_path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f "
+    "FROM landed_lines WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> ''"
+)
+
+# DuckDB statement giving the typed rows of flight_feed_scan over a table
+# named landed_lines.
+FLIGHT_FEED_SCAN_SQL = (
+    f"SELECT *, try(make_date(year, month, day)) AS event_date FROM ("
+    f"SELECT file_path, line_no, {_feed_fields_sql()} FROM ({_DATA_LINES_SQL}))"
+)
+
+
+def _bad_columns_sql() -> str:
+    checks = []
+    for i, (name, dtype) in enumerate(schemas.FLIGHT_FIELDS, start=1):
+        if dtype != T.IntegerType():
+            continue
+        checks.append(
+            f"CASE WHEN f[{i}] IS NOT NULL AND f[{i}] <> '' AND NOT coalesce("
+            f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL, "
+            f"false) THEN '{name}' END"
+        )
+    return "list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL)"
+
+
+# DuckDB statement giving the quarantined lines of feed_parse_errors.
+FEED_PARSE_ERRORS_SQL = (
+    f"SELECT * FROM (SELECT file_path, line_no, CAST(len(f) AS INTEGER) AS n_fields, "
+    f"{_bad_columns_sql()} AS bad_columns FROM ({_DATA_LINES_SQL})) "
+    f"WHERE n_fields <> {_FIELD_COUNT} OR len(bad_columns) > 0"
+)
+
+# DuckDB statement giving the per-file summary of feed_file_summary.
+FEED_FILE_SUMMARY_SQL = (
+    "SELECT file_path, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count_if(line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS BIGINT) AS data_rows, "
+    "bool_or(CASE WHEN line_no = 1 THEN starts_with(line, chr(65279)) END) AS header_has_bom, "
+    "bool_or(CASE WHEN line_no = 1 THEN lower(regexp_replace(regexp_replace(line, '\\r$', ''), "
+    f"'^' || chr(65279), '')) = '{_EXPECTED_HEADER}' END) AS header_ok "
+    "FROM landed_lines GROUP BY file_path"
+)
