@@ -6,10 +6,12 @@ Storage layout under one store folder (any Hadoop-compatible path):
   loaded. A retry rewrites only its own ``(job, run)`` partition (dynamic
   partition overwrite), so replaying a load never doubles rows.
 * ``cycles/version=<n>/``: per-run outcome of each cycle (mode, marks, rows).
-* ``ledger_changes/version=<n>/`` and ``failure_changes/version=<n>/``:
-  ledger rows and failure-log rows each cycle adds or rewrites. Parquet has
-  no UPDATE, so closing a run writes a new version of its row; the current
-  ledger is the highest version of each id over the base ledger.
+* ``ledger_changes/version=<n>/``: ledger rows each cycle adds or
+  rewrites. Parquet has no UPDATE, so closing a run writes a new version of
+  its row; the current ledger is the highest version of each id over the
+  base ledger.
+* ``failure_changes/batch=<name>/``: failure-log rows, one batch per cycle
+  (``cycle-<n>``, rewritten on replay) or per refused load (``refusal-<id>``).
 
 A cycle writes targets, then outcomes, then failure rows, and commits last
 by writing its ledger version. Until that commit nothing it wrote is
@@ -32,14 +34,21 @@ from pyspark.sql.utils import AnalysisException
 from flightmart import schemas
 from flightmart.functions import parse_iso_date
 from flightmart.operators.dimensions import bounded_broadcast
-from flightmart.plans.curate import parse_mark
-from flightmart.plans.ledger import failure_rows, ledger_pending, max_id, successor_rows
+from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
+from flightmart.plans.ledger import (
+    LEDGER_PENDING_SQL,
+    failure_rows,
+    ledger_pending,
+    max_id,
+    successor_rows,
+)
 
 # Largest number of (run, day) pairs sent whole to every executor when
 # matching curated rows to the runs that load them.
 RUN_DAYS_BROADCAST_ROWS = 2_000_000
 
 _VERSION = T.StructField("version", T.LongType())
+_BATCH = T.StructField("batch", T.StringType())
 _LOADED_TARGET = T.StructType(
     schemas.CURATED.fields
     + [T.StructField("etl_name", T.StringType()), T.StructField("load_id", T.LongType())]
@@ -115,23 +124,24 @@ class LoadStore:
     def _path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
-    def _changes(self, name: str, schema: T.StructType) -> DataFrame:
-        return _read_or_empty(self.spark, self._path(name), T.StructType(schema.fields + [_VERSION]))
+    def _changes(self, name: str, schema: T.StructType, key=_VERSION) -> DataFrame:
+        return _read_or_empty(self.spark, self._path(name), T.StructType(schema.fields + [key]))
 
     def ledger_changes(self) -> DataFrame:
         return self._changes("ledger_changes", schemas.LEDGER)
 
     def failure_changes(self) -> DataFrame:
-        return self._changes("failure_changes", schemas.FAILURE_LOG)
+        return self._changes("failure_changes", schemas.FAILURE_LOG, _BATCH)
 
     def ledger(self) -> DataFrame:
         """The current ledger: the newest version of every row."""
         return _latest_versions(self.ledger_base, self.ledger_changes(), schemas.LEDGER_COLUMNS)
 
-    def failure_log(self, before_version: int | None = None) -> DataFrame:
+    def failure_log(self, without_batch: str | None = None) -> DataFrame:
+        """The current failure log, leaving out one batch if named."""
         changes = self.failure_changes()
-        if before_version is not None:
-            changes = changes.where(F.col("version") < before_version)
+        if without_batch is not None:
+            changes = changes.where(F.col("batch") != F.lit(without_batch))
         return self.failure_base.select(*schemas.FAILURE_LOG_COLUMNS).unionByName(
             changes.select(*schemas.FAILURE_LOG_COLUMNS)
         )
@@ -290,13 +300,14 @@ def run_loads(
     _write_version(outcomes, posixpath.join(store.root, "cycles"), ["version"])
     outcomes = store.cycles().where(F.col("version") == version)
 
-    log_before = store.failure_log(before_version=version)
+    batch = f"cycle-{version:012d}"
+    log_before = store.failure_log(without_batch=batch)
     failures = outcomes.where(F.col("status") == "failed").select("etl_name", "run_id", "message")
     new_failures = failure_rows(log_before, failures, clock, start_id=max_id(log_before))
     _write_version(
-        new_failures.withColumn("version", F.lit(version).cast("long")).checkpoint(eager=True),
+        new_failures.withColumn("batch", F.lit(batch)).checkpoint(eager=True),
         posixpath.join(store.root, "failure_changes"),
-        ["version"],
+        ["batch"],
     )
 
     ledger = store.ledger()
@@ -337,16 +348,16 @@ def incremental_run(
 
 
 def _log_and_raise(store: LoadStore, etl_name: str, run_id: int | None, message: str, clock) -> None:
-    version = store.next_version()
-    log_before = store.failure_log(before_version=version)
+    log_before = store.failure_log()
+    start = max_id(log_before)
     failure = store.spark.createDataFrame(
         [(etl_name, run_id, message)], "etl_name string, run_id long, message string"
     )
-    rows = failure_rows(log_before, failure, clock, start_id=max_id(log_before))
+    rows = failure_rows(log_before, failure, clock, start_id=start)
     _write_version(
-        rows.withColumn("version", F.lit(version).cast("long")).checkpoint(eager=True),
+        rows.withColumn("batch", F.lit(f"refusal-{start + 1:012d}")).checkpoint(eager=True),
         posixpath.join(store.root, "failure_changes"),
-        ["version"],
+        ["batch"],
     )
     raise LoadError(message)
 
@@ -423,3 +434,28 @@ def delta_load(
         (F.col("etl_name") == F.lit(etl_name)) & (F.col("load_id") == F.lit(run_id))
     )
     return rows.select(*schemas.CURATED_COLUMNS)
+
+
+def _incremental_run_sql() -> str:
+    loads = "c.event_date > plan.mark_in OR plan.mode = 'full'"
+    return (
+        f"WITH curated AS ({CURATED_FLIGHTS_SQL}), pending AS ({LEDGER_PENDING_SQL}), "
+        "plan AS (SELECT etl_name, id AS run_id, "
+        "CASE WHEN upper(full_load) = 'Y' THEN 'full' ELSE 'delta' END AS mode, "
+        "CASE WHEN upper(full_load) <> 'Y' AND regexp_full_match(filter_col1_value, "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(filter_col1_value, '%Y-%m-%d')::DATE END "
+        "AS mark_in, upper(full_load) = 'Y' OR coalesce(upper(filter_col1_name) = 'EVENT_DATE', false) "
+        "AND regexp_full_match(filter_col1_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "AND try_strptime(filter_col1_value, '%Y-%m-%d') IS NOT NULL AS ok FROM pending) "
+        "SELECT etl_name, run_id, mode, mark_in, "
+        f"CASE WHEN ok THEN (SELECT count(*) FROM curated c WHERE {loads}) ELSE 0 END::BIGINT "
+        "AS rows_loaded, "
+        f"CASE WHEN ok THEN coalesce((SELECT max(c.event_date) FROM curated c WHERE {loads}), "
+        "mark_in) ELSE mark_in END AS mark_out, "
+        "CASE WHEN ok THEN 'loaded' ELSE 'failed' END AS status FROM plan"
+    )
+
+
+# DuckDB statement giving the outcome rows of one incremental cycle over
+# tables named flights, airlines, airports and run_history.
+INCREMENTAL_RUN_SQL = _incremental_run_sql()
