@@ -16,7 +16,7 @@ from flightmart import schemas
 from flightmart.operators import quality
 from flightmart.plans import ledger as ledger_ops
 from flightmart.plans import load, reports, views
-from flightmart.plans.curate import curate_flights
+from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.sources import feed, sinks
 from flightmart.sources.queries import table_query_scan
 from flightmart.sources.tables import (
@@ -189,6 +189,13 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_summary(landed_lines(spark, data_dir))
 
 
+# DuckDB statement giving scan_or_empty's rows: the first landed file's typed rows.
+SCAN_OR_EMPTY_SQL = (
+    f"SELECT * FROM ({feed.FLIGHT_FEED_SCAN_SQL}) "
+    "WHERE file_path = (SELECT min(file_path) FROM landed_lines)"
+)
+
+
 def scan_or_empty(
     spark: SparkSession,
     data_dir: str,
@@ -327,6 +334,16 @@ def delta_load(
     return load.delta_load(spark, curated(spark, data_dir), store, job, mark, clock or _now())
 
 
+# DuckDB statement giving delta_load's rows with its default mark.
+DELTA_LOAD_SQL = (
+    f"SELECT * FROM ({CURATED_FLIGHTS_SQL}) "
+    f"WHERE event_date > DATE '{reports.DEFAULT_LATE_MARK.isoformat()}'"
+)
+
+# DuckDB statement giving append_curated's target after its default two runs.
+APPEND_CURATED_SQL = f"{CURATED_FLIGHTS_SQL} UNION ALL {CURATED_FLIGHTS_SQL}"
+
+
 def append_curated(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Curates every flight and appends it to an empty target ``runs`` times."""
     target = new_run_dir(spark, "append-curated")
@@ -335,10 +352,21 @@ def append_curated(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
     return spark.read.schema(schemas.CURATED).parquet(target)
 
 
+# DuckDB statement giving the curated rows in the declared column order.
+CONFORM_TO_TABLE_SQL = (
+    f"SELECT {', '.join(schemas.DECLARED_TARGET_COLUMNS)} FROM ({CURATED_FLIGHTS_SQL})"
+)
+
+
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.conform_to_table(curated(spark, data_dir))
 
 
+# DuckDB statements giving the targets of table_overwrite and table_append.
+TABLE_OVERWRITE_SQL = "SELECT * FROM flights"
+TABLE_APPEND_SQL = "SELECT * FROM flights UNION ALL SELECT * FROM flights"
+
+
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes flights to a new target, then replaces it with flights again."""
     flights, _, _ = load_inputs(spark, data_dir)

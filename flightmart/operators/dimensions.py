@@ -25,6 +25,19 @@ def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bo
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+def all_fit_broadcast(dims: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """:func:`fits_broadcast` for several dimensions in one Spark job.
+
+    Each dimension contributes at most ``max_rows + 1`` rows to the count.
+    """
+    tagged = None
+    for i, dim in enumerate(dims):
+        part = dim.limit(max_rows + 1).select(F.lit(i).alias("_dim"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = dict(tagged.groupBy("_dim").count().collect()) if tagged is not None else {}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dims))]
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``dim`` with a broadcast hint if its size is proven small, else unchanged."""
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim

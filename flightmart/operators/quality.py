@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart import schemas
 from flightmart.functions import strip_spaces
-from flightmart.operators.dimensions import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from flightmart.operators.dimensions import DEFAULT_BROADCAST_ROWS, all_fit_broadcast
 
 
 def _code_flag(
@@ -46,8 +46,7 @@ def unmatched_flights(
         "origin_airport",
         "destination_airport",
     ]
-    small_airlines = fits_broadcast(airlines, broadcast_rows)
-    small_airports = fits_broadcast(airports, broadcast_rows)
+    small_airlines, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
     rows = flights.select(*keep)
     rows = _code_flag(rows, airlines, "airline", "airline_unmatched", small_airlines)
     rows = _code_flag(rows, airports, "origin_airport", "origin_unmatched", small_airports)

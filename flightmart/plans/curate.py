@@ -18,8 +18,8 @@ from flightmart import schemas
 from flightmart.functions import event_date, strip_spaces, total_delay
 from flightmart.operators.dimensions import (
     DEFAULT_BROADCAST_ROWS,
+    all_fit_broadcast,
     enrich,
-    fits_broadcast,
     role_projection,
 )
 
@@ -88,8 +88,7 @@ def curate_flights(
     carriers = airline_names(airlines)
     origins = airport_role(airports, "origin_airport")
     destinations = airport_role(airports, "destination_airport")
-    small_carriers = fits_broadcast(carriers, broadcast_rows)
-    small_airports = fits_broadcast(airports, broadcast_rows)
+    small_carriers, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
     joined = enrich(fact, carriers, "airline", broadcast_dim=small_carriers, drop_key=True)
     joined = joined.withColumn("total_delay", total_delay())
     joined = enrich(joined, origins, "origin_airport", broadcast_dim=small_airports)

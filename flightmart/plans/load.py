@@ -35,6 +35,7 @@ from flightmart import schemas
 from flightmart.functions import parse_iso_date
 from flightmart.operators.dimensions import bounded_broadcast
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
+from flightmart.workspace import shared_dir
 from flightmart.plans.ledger import (
     LEDGER_PENDING_SQL,
     failure_rows,
@@ -259,6 +260,7 @@ def run_loads(
     pending and get a failure-log row; loaded runs are closed and get a
     successor carrying the new mark (a full load when there is none).
     """
+    shared_dir(spark)
     version = store.next_version()
     # The plan and the change rows are small; checkpointing them (into the
     # shared checkpoint folder) fixes them once, so no later write reads a

@@ -1,14 +1,16 @@
 """Where jobs put the tables they write when the caller names no target.
 
-Written tables go under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach. A folder local
-to one machine would break as soon as tasks run on other hosts, so there is
-no fallback: the caller must set the checkpoint folder.
+Written tables and checkpoints go under the session's shared checkpoint
+folder (``spark.checkpoint.dir``), which every executor can reach. On a
+cluster the folder must be set: a folder local to one machine would break as
+soon as tasks run on other hosts. Only a local-mode session, where driver
+and executors share one machine, gets a fresh local folder when none is set.
 """
 
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,11 +18,16 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors can reach"
         )
+    folder = tempfile.mkdtemp(prefix="flightmart-")
+    context.setCheckpointDir(folder)
     return folder
 
 
