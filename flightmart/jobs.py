@@ -19,6 +19,7 @@ from flightmart.plans import load, reports, views
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.sources import feed, sinks
 from flightmart.sources.queries import table_query_scan
+from flightmart.streaming import streams
 from flightmart.sources.tables import (
     read_airlines,
     read_airports,
@@ -413,3 +414,61 @@ def table_query_scan_job(
         "airline_aggregated": curate_flights(flights, airlines, airports),
     }
     return table_query_scan(spark, query, tables)
+
+
+# --- streams ----------------------------------------------------------------------
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the landed lines into a typed flights table; returns the table."""
+    return streams.run_feed_ingest(
+        spark,
+        data_dir,
+        new_run_dir(spark, "stream-feed"),
+        file_filter="landed_lines.parquet",
+    )
+
+
+def _stream_inputs(spark: SparkSession, data_dir: str):
+    _, airlines, airports = load_inputs(spark, data_dir)
+    return data_dir, airlines, airports
+
+
+def stream_curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams flights into a curated table; returns the table."""
+    return streams.run_curate(
+        spark,
+        *_stream_inputs(spark, data_dir),
+        new_run_dir(spark, "stream-curate"),
+        file_filter="flights.parquet",
+    )
+
+
+def stream_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams flights into the running monthly report; returns its latest state."""
+    return streams.run_monthly_counts(
+        spark,
+        *_stream_inputs(spark, data_dir),
+        new_run_dir(spark, "stream-monthly"),
+        file_filter="flights.parquet",
+    )
+
+
+def stream_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams flights into running daily delay counts; returns the latest state."""
+    return streams.run_daily_delays(
+        spark,
+        *_stream_inputs(spark, data_dir),
+        new_run_dir(spark, "stream-daily"),
+        file_filter="flights.parquet",
+    )
+
+
+def stream_watermarked_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams flights into daily counts closed by a watermark; returns the closed days."""
+    return streams.run_watermarked_daily_counts(
+        spark,
+        *_stream_inputs(spark, data_dir),
+        new_run_dir(spark, "stream-watermark"),
+        file_filter="flights.parquet",
+    )

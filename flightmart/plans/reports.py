@@ -21,7 +21,8 @@ from flightmart.functions import cancellation_label, is_delayed, is_on_time
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
 
 
-def _over_curated(body: str) -> str:
+def over_curated(body: str) -> str:
+    """A DuckDB statement with the curated table available as ``curated``."""
     return f"WITH curated AS ({CURATED_FLIGHTS_SQL}) {body}"
 
 
@@ -41,7 +42,7 @@ def monthly_flights(curated: DataFrame) -> DataFrame:
     )
 
 
-MONTHLY_FLIGHTS_SQL = _over_curated(
+MONTHLY_FLIGHTS_SQL = over_curated(
     "SELECT CAST(count(*) AS BIGINT) AS flight_count, year, month, airline_name, "
     "origin_airport_name FROM curated GROUP BY year, month, airline_name, origin_airport_name"
 )
@@ -63,7 +64,7 @@ def on_time_ratio(curated: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
-ON_TIME_RATIO_SQL = _over_curated(
+ON_TIME_RATIO_SQL = over_curated(
     "SELECT count_if(arrival_delay <= 0) / count(*) AS ontime_percnt, airline_name "
     "FROM curated GROUP BY airline_name HAVING count_if(arrival_delay <= 0) > 0"
 )
@@ -84,7 +85,7 @@ def delays_by_airline(curated: DataFrame) -> DataFrame:
     )
 
 
-DELAYS_BY_AIRLINE_SQL = _over_curated(
+DELAYS_BY_AIRLINE_SQL = over_curated(
     "SELECT CAST(count(*) AS BIGINT) AS delayed_flights_count, airline_name FROM curated "
     "WHERE total_delay > 0 GROUP BY airline_name "
     "ORDER BY delayed_flights_count DESC, airline_name"
@@ -112,7 +113,7 @@ _LABEL_SQL = (
     "WHEN cancellation_reason = 'D' THEN 'Security' END"
 )
 
-CANCELLATIONS_BY_AIRPORT_SQL = _over_curated(
+CANCELLATIONS_BY_AIRPORT_SQL = over_curated(
     f"SELECT CAST(count(*) AS BIGINT) AS total_cancelled, {_LABEL_SQL} AS cancellation_reason, "
     "origin_airport_name FROM curated WHERE cancellation_reason IS NOT NULL "
     f"GROUP BY {_LABEL_SQL}, origin_airport_name"
@@ -129,7 +130,7 @@ def routes_flown_once(curated: DataFrame) -> DataFrame:
     )
 
 
-ROUTES_FLOWN_ONCE_SQL = _over_curated(
+ROUTES_FLOWN_ONCE_SQL = over_curated(
     "SELECT CAST(count(*) AS BIGINT) AS no_of_flights, origin_airport, destination_airport "
     "FROM curated GROUP BY origin_airport, destination_airport HAVING count(*) = 1"
 )
@@ -150,7 +151,7 @@ def once_flown_route_flights(curated: DataFrame) -> DataFrame:
     return routes.select("origin_airport", "destination_airport", "flight.*")
 
 
-ONCE_FLOWN_ROUTE_FLIGHTS_SQL = _over_curated(
+ONCE_FLOWN_ROUTE_FLIGHTS_SQL = over_curated(
     "SELECT origin_airport, destination_airport, min(airline_name) AS airline_name, "
     "min(event_date) AS event_date, min(flight_number) AS flight_number, "
     "min(tail_number) AS tail_number, min(cancelled) AS cancelled FROM curated "
@@ -177,7 +178,7 @@ def unique_routes_by_airline(curated: DataFrame) -> DataFrame:
     )
 
 
-UNIQUE_ROUTES_BY_AIRLINE_SQL = _over_curated(
+UNIQUE_ROUTES_BY_AIRLINE_SQL = over_curated(
     "SELECT CAST(sum(r.no_of_flights) AS BIGINT) AS total_unique_routes, c.airline_name "
     "FROM (SELECT count(*) AS no_of_flights, origin_airport, destination_airport FROM curated "
     "GROUP BY origin_airport, destination_airport HAVING count(*) = 1) r "
@@ -201,7 +202,7 @@ def most_delayed_airline(curated: DataFrame) -> DataFrame:
     return _top_rows(delays_by_airline(curated), "delayed_flights_count")
 
 
-MOST_DELAYED_AIRLINE_SQL = _over_curated(
+MOST_DELAYED_AIRLINE_SQL = over_curated(
     "SELECT * FROM (SELECT CAST(count(*) AS BIGINT) AS delayed_flights_count, airline_name "
     "FROM curated WHERE total_delay > 0 GROUP BY airline_name) "
     "QUALIFY delayed_flights_count = max(delayed_flights_count) OVER ()"
@@ -232,7 +233,7 @@ def on_time_ratio_by_year(curated: DataFrame) -> DataFrame:
     )
 
 
-ON_TIME_RATIO_BY_YEAR_SQL = _over_curated(
+ON_TIME_RATIO_BY_YEAR_SQL = over_curated(
     "SELECT year, airline_name, count_if(arrival_delay <= 0) / count(*) AS ontime_percnt "
     "FROM curated GROUP BY year, airline_name HAVING count_if(arrival_delay <= 0) > 0"
 )
@@ -248,7 +249,7 @@ def monthly_on_time_ratio(curated: DataFrame) -> DataFrame:
     return counted.withColumn("ontime_percnt", F.col("on_time") / F.col("flights"))
 
 
-MONTHLY_ON_TIME_RATIO_SQL = _over_curated(
+MONTHLY_ON_TIME_RATIO_SQL = over_curated(
     "SELECT year, month, airline_name, CAST(count(*) AS BIGINT) AS flights, "
     "CAST(count_if(arrival_delay <= 0) AS BIGINT) AS on_time, "
     "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed, "
@@ -266,7 +267,7 @@ def delays_by_origin_airport(curated: DataFrame) -> DataFrame:
     )
 
 
-DELAYS_BY_ORIGIN_AIRPORT_SQL = _over_curated(
+DELAYS_BY_ORIGIN_AIRPORT_SQL = over_curated(
     "SELECT origin_airport_name, CAST(count(*) AS BIGINT) AS flights, "
     "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed_flights, "
     "avg(total_delay) AS avg_total_delay FROM curated GROUP BY origin_airport_name"
@@ -300,7 +301,7 @@ def cancellations_by_airline(curated: DataFrame) -> DataFrame:
     )
 
 
-CANCELLATIONS_BY_AIRLINE_SQL = _over_curated(
+CANCELLATIONS_BY_AIRLINE_SQL = over_curated(
     f"SELECT c.airline_name, {_LABEL_SQL} AS cancellation_reason, "
     "CAST(count(*) AS BIGINT) AS total_cancelled, count(*) / any_value(t.n) AS share "
     "FROM curated c JOIN (SELECT airline_name, count(*) AS n FROM curated GROUP BY airline_name) t "
@@ -318,7 +319,7 @@ def route_traffic(curated: DataFrame) -> DataFrame:
     )
 
 
-ROUTE_TRAFFIC_SQL = _over_curated(
+ROUTE_TRAFFIC_SQL = over_curated(
     "SELECT origin_airport, destination_airport, CAST(count(*) AS BIGINT) AS flights, "
     "CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled, "
     "CAST(count(DISTINCT airline_name) AS BIGINT) AS airlines "
@@ -351,7 +352,7 @@ def airport_traffic(curated: DataFrame) -> DataFrame:
     )
 
 
-AIRPORT_TRAFFIC_SQL = _over_curated(
+AIRPORT_TRAFFIC_SQL = over_curated(
     "SELECT airport_code, max(airport_name) AS airport_name, "
     "CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals FROM ("
     "SELECT origin_airport AS airport_code, origin_airport_name AS airport_name, 1 AS dep, 0 AS arr "
@@ -371,7 +372,7 @@ def daily_flight_counts(curated: DataFrame) -> DataFrame:
     )
 
 
-DAILY_FLIGHT_COUNTS_SQL = _over_curated(
+DAILY_FLIGHT_COUNTS_SQL = over_curated(
     "SELECT event_date, CAST(count(*) AS BIGINT) AS flights, "
     "CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled, "
     "CAST(count_if(diverted = 1) AS BIGINT) AS diverted, "
@@ -389,7 +390,7 @@ def delay_causes_by_airline(curated: DataFrame) -> DataFrame:
     )
 
 
-DELAY_CAUSES_BY_AIRLINE_SQL = _over_curated(
+DELAY_CAUSES_BY_AIRLINE_SQL = over_curated(
     "SELECT airline_name, "
     + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _CAUSES)
     + ", CAST(count(air_system_delay) AS BIGINT) AS rows_with_causes "
@@ -402,7 +403,7 @@ def delay_projection(curated: DataFrame) -> DataFrame:
     return curated.select("arrival_delay", "departure_delay", "total_delay")
 
 
-DELAY_PROJECTION_SQL = _over_curated(
+DELAY_PROJECTION_SQL = over_curated(
     "SELECT arrival_delay, departure_delay, total_delay FROM curated"
 )
 
@@ -422,7 +423,7 @@ def cancelled_flights_labeled(curated: DataFrame) -> DataFrame:
     )
 
 
-CANCELLED_FLIGHTS_LABELED_SQL = _over_curated(
+CANCELLED_FLIGHTS_LABELED_SQL = over_curated(
     "SELECT year, month, day, airline_name, flight_number, origin_airport_name, "
     f"destination_airport_name, cancellation_reason, {_LABEL_SQL} AS reason_label "
     "FROM curated WHERE cancellation_reason IS NOT NULL"
@@ -440,7 +441,7 @@ def late_rows_skipped(curated: DataFrame, mark: str | dt.date = DEFAULT_LATE_MAR
     return skipped.groupBy("event_date").agg(_count().alias("skipped_rows"))
 
 
-LATE_ROWS_SKIPPED_SQL = _over_curated(
+LATE_ROWS_SKIPPED_SQL = over_curated(
     "SELECT event_date, CAST(count(*) AS BIGINT) AS skipped_rows FROM curated "
     f"WHERE event_date IS NULL OR event_date <= DATE '{DEFAULT_LATE_MARK.isoformat()}' "
     "GROUP BY event_date"
@@ -452,7 +453,7 @@ def max_event_date(curated: DataFrame) -> DataFrame:
     return curated.agg(F.max("event_date").alias("max_event_date"))
 
 
-MAX_EVENT_DATE_SQL = _over_curated("SELECT max(event_date) AS max_event_date FROM curated")
+MAX_EVENT_DATE_SQL = over_curated("SELECT max(event_date) AS max_event_date FROM curated")
 
 
 # --- estimates -------------------------------------------------------------
