@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightmart import schemas
 from flightmart.operators import quality
 from flightmart.plans import ledger as ledger_ops
-from flightmart.plans import load, reports, views
+from flightmart.plans import backfill, load, reports, views
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.sources import feed, sinks
 from flightmart.sources.queries import table_query_scan
@@ -472,3 +472,24 @@ def stream_watermarked_daily_counts(spark: SparkSession, data_dir: str) -> DataF
         new_run_dir(spark, "stream-watermark"),
         file_filter="flights.parquet",
     )
+
+
+# --- backfill and report upkeep -----------------------------------------------------
+
+
+def monthly_backfill(
+    spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Backfills a fresh curated target month by month; one row per cycle."""
+    return backfill.monthly_backfill(
+        spark, curated(spark, data_dir), new_run_dir(spark, "backfill"), clock or _now()
+    )
+
+
+def monthly_flights_upsert(
+    spark: SparkSession, data_dir: str, mark: str | dt.date = reports.DEFAULT_LATE_MARK
+) -> DataFrame:
+    """Stores the monthly report up to ``mark`` and merges the later counts into it."""
+    return backfill.monthly_flights_upsert(
+        spark, curated(spark, data_dir), new_run_dir(spark, "upsert"), mark
+    )

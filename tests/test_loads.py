@@ -172,3 +172,37 @@ def test_query_scan_matches_report(spark, sf01):
 
 def test_full_load_job_equals_curated(spark, sf001):
     assert_same_rows(jobs.full_load(spark, sf001, CLOCK), CURATED_FLIGHTS_SQL, sf001)
+
+
+def test_monthly_backfill(spark, sf01, scratch_dir):
+    from flightmart.plans import backfill
+
+    root = os.path.join(scratch_dir, "backfill")
+    outcome = backfill.monthly_backfill(spark, jobs.curated(spark, sf01), root, CLOCK)
+    assert_same_rows(outcome, backfill.MONTHLY_BACKFILL_SQL, sf01)
+    target = spark.read.parquet(os.path.join(root, "target")).drop("load_id")
+    curated = jobs.curated(spark, sf01)
+    first = outcome.where("cycle = 1").first()
+    expected = curated.where(
+        F.col("event_date").isNotNull()
+        | ((F.col("year") == first["year"]) & (F.col("month") == first["month"]))
+    )
+    assert _multiset(target.select(*schemas.CURATED_COLUMNS)) == _multiset(expected)
+    ledger = spark.read.parquet(os.path.join(root, "ledger"))
+    assert ledger.count() == outcome.count() + 1
+    assert ledger.where("is_active = 'Y'").count() == 1
+
+
+def test_monthly_flights_upsert(spark, sf01):
+    from flightmart.plans.reports import MONTHLY_FLIGHTS_SQL
+
+    assert_same_rows(jobs.monthly_flights_upsert(spark, sf01), MONTHLY_FLIGHTS_SQL, sf01)
+
+
+def test_merge_counts_null_keys(spark):
+    from flightmart.plans.backfill import merge_counts
+
+    stored = spark.createDataFrame([(None, 2), ("a", 1)], "k string, n long")
+    delta = spark.createDataFrame([(None, 3), ("b", 4)], "k string, n long")
+    merged = {r["k"]: r["n"] for r in merge_counts(stored, delta, ["k"], "n").collect()}
+    assert merged == {None: 5, "a": 1, "b": 4}
