@@ -1,23 +1,30 @@
 """Loading the curated table: full and delta loads driven by the run ledger.
 
+Every job with a pending run is loaded in one cycle, and a cycle's cost does
+not grow with the number of jobs: the curated rows any run needs are written
+once, as the cycle's batch, and each run records which part of that batch it
+loaded (all of it for a full load, the rows dated after its mark for a
+delta). A job's target is the rows its committed loads name.
+
 Storage layout under one store folder (any Hadoop-compatible path):
 
-* ``targets/etl_name=<job>/load_id=<run id>/``: the curated rows each run
-  loaded. A retry rewrites only its own ``(job, run)`` partition (dynamic
-  partition overwrite), so replaying a load never doubles rows.
-* ``cycles/version=<n>/``: per-run outcome of each cycle (mode, marks, rows).
-* ``ledger_changes/version=<n>/``: ledger rows each cycle adds or
-  rewrites. Parquet has no UPDATE, so closing a run writes a new version of
-  its row; the current ledger is the highest version of each id over the
-  base ledger.
+* ``batches/version=<n>/``: the curated rows cycle ``n`` wrote, sorted by
+  ``event_date`` within each file so that a load's date filter skips row
+  groups before its mark.
+* ``cycles/version=<n>/``: one row per run of cycle ``n``: mode, marks,
+  rows loaded and status. This is the manifest the targets are read through.
+* ``ledger_changes/version=<n>/``: ledger rows the cycle adds or rewrites.
+  Parquet has no UPDATE, so closing a run writes a new version of its row;
+  the current ledger is the highest version of each id over the base ledger.
 * ``failure_changes/batch=<name>/``: failure-log rows, one batch per cycle
   (``cycle-<n>``, rewritten on replay) or per refused load (``refusal-<id>``).
 
-A cycle writes targets, then outcomes, then failure rows, and commits last
-by writing its ledger version. Until that commit nothing it wrote is
-visible: a job's target is the loaded runs the ledger has closed since the
-job's latest full load. A stop between any two writes leaves the same runs
-pending, and rerunning rewrites the same partitions with the same ids.
+A cycle writes its batch, then its manifest, then failure rows, and commits
+last by writing its ledger version. Until that commit nothing it wrote is
+visible: a job's target is read through the loads the ledger has closed,
+from the job's latest full load on. A stop between any two writes leaves the
+same runs pending, and rerunning rewrites the same partitions with the same
+ids. Batches no committed load names are left in place for a later cleanup.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ import datetime as dt
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -34,8 +41,7 @@ from pyspark.sql.utils import AnalysisException
 from flightmart import schemas
 from flightmart.functions import parse_iso_date
 from flightmart.operators.dimensions import bounded_broadcast
-from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
-from flightmart.workspace import shared_dir
+from flightmart.plans.curate import CURATED_FLIGHTS_SQL, after_mark, parse_mark
 from flightmart.plans.ledger import (
     LEDGER_PENDING_SQL,
     failure_rows,
@@ -43,17 +49,15 @@ from flightmart.plans.ledger import (
     max_id,
     successor_rows,
 )
+from flightmart.workspace import shared_dir
 
-# Largest number of (run, day) pairs sent whole to every executor when
-# matching curated rows to the runs that load them.
-RUN_DAYS_BROADCAST_ROWS = 2_000_000
+# Largest number of committed loads, or of calendar days, sent whole to
+# every executor when reading targets or counting rows per run.
+LOADS_BROADCAST_ROWS = 1_000_000
 
 _VERSION = T.StructField("version", T.LongType())
 _BATCH = T.StructField("batch", T.StringType())
-_LOADED_TARGET = T.StructType(
-    schemas.CURATED.fields
-    + [T.StructField("etl_name", T.StringType()), T.StructField("load_id", T.LongType())]
-)
+_BATCH_ROWS = T.StructType(schemas.CURATED.fields + [_VERSION])
 CYCLE_RESULTS = T.StructType(
     [
         T.StructField("etl_name", T.StringType()),
@@ -104,9 +108,15 @@ def _latest_versions(base: DataFrame, changes: DataFrame, columns: list[str]) ->
     )
 
 
+def _loaded_part(rows: DataFrame) -> DataFrame:
+    """Rows of batches joined to loads that a load takes: all for a full
+    load, those dated after the load's mark for a delta."""
+    return rows.where((F.col("mode") == "full") | (F.col("event_date") > F.col("mark_in")))
+
+
 @dataclass
 class LoadStore:
-    """Targets, cycle outcomes and control-table changes under one folder.
+    """Batches, manifests and control-table changes under one folder.
 
     ``ledger_base`` and ``failure_base`` are the ledger and failure log as
     they were before this store recorded any change (for example tables
@@ -118,10 +128,6 @@ class LoadStore:
     ledger_base: DataFrame
     failure_base: DataFrame
 
-    @property
-    def targets_path(self) -> str:
-        return posixpath.join(self.root, "targets")
-
     def _path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
@@ -153,13 +159,15 @@ class LoadStore:
     def cycles(self) -> DataFrame:
         return self._changes("cycles", CYCLE_RESULTS)
 
-    def loaded_rows(self) -> DataFrame:
-        """Every row any attempt wrote, with its ``etl_name`` and ``load_id``."""
-        return _read_or_empty(self.spark, self.targets_path, _LOADED_TARGET)
+    def batches(self) -> DataFrame:
+        """Every batch any cycle wrote, with its ``version``."""
+        return _read_or_empty(self.spark, self._path("batches"), _BATCH_ROWS)
 
-    def visible_runs(self) -> DataFrame:
-        """(``etl_name``, ``load_id``) of the runs that make up each job's target:
-        runs the ledger closed as loaded, from the job's latest full load on."""
+    def committed_loads(self) -> DataFrame:
+        """(``etl_name``, ``load_id``, ``version``, ``mode``, ``mark_in``) of the
+        loads that make up each job's target: runs the ledger closed as
+        loaded (the newest load of a run replayed later), from the job's
+        latest full load on."""
         closed = self.ledger().where(F.col("is_active") == "N").select(
             "etl_name", F.col("id").alias("run_id")
         )
@@ -167,6 +175,9 @@ class LoadStore:
             self.cycles()
             .where(F.col("status") == "loaded")
             .join(closed, ["etl_name", "run_id"], "left_semi")
+            .groupBy("etl_name", "run_id")
+            .agg(F.max_by(F.struct("version", "mode", "mark_in"), "version").alias("_load"))
+            .select("etl_name", "run_id", "_load.*")
         )
         base = (
             loaded.where(F.col("mode") == "full")
@@ -176,17 +187,37 @@ class LoadStore:
         return (
             loaded.join(base, "etl_name", "left")
             .where(F.col("_base").isNull() | (F.col("version") >= F.col("_base")))
-            .select("etl_name", F.col("run_id").alias("load_id"))
+            .select("etl_name", F.col("run_id").alias("load_id"), "version", "mode", "mark_in")
         )
 
+    def _read_loads(self, loads: DataFrame) -> DataFrame:
+        side = bounded_broadcast(loads, LOADS_BROADCAST_ROWS)
+        return _loaded_part(self.batches().join(side, "version"))
+
     def job_targets(self) -> DataFrame:
         """Every job's curated target, with its ``etl_name`` and ``load_id``."""
-        return self.loaded_rows().join(self.visible_runs(), ["etl_name", "load_id"], "left_semi")
+        rows = self._read_loads(self.committed_loads())
+        return rows.select(*schemas.CURATED_COLUMNS, "etl_name", "load_id")
 
     def job_target(self, etl_name: str) -> DataFrame:
         """One job's curated target, 45 columns."""
-        rows = self.job_targets().where(F.col("etl_name") == F.lit(etl_name))
-        return rows.select(*schemas.CURATED_COLUMNS)
+        loads = self.committed_loads().where(F.col("etl_name") == F.lit(etl_name))
+        return self._read_loads(loads).select(*schemas.CURATED_COLUMNS)
+
+    def load_rows(self, etl_name: str, run_id: int) -> DataFrame:
+        """The rows one run's newest load took, committed or not, 45 columns."""
+        loads = (
+            self.cycles()
+            .where(
+                (F.col("etl_name") == F.lit(etl_name))
+                & (F.col("run_id") == F.lit(run_id))
+                & (F.col("status") == "loaded")
+            )
+            .orderBy(F.desc("version"))
+            .limit(1)
+            .select("version", "mode", "mark_in")
+        )
+        return self._read_loads(loads).select(*schemas.CURATED_COLUMNS)
 
 
 def plan_runs(pending: DataFrame) -> DataFrame:
@@ -224,26 +255,65 @@ def plan_runs(pending: DataFrame) -> DataFrame:
     )
 
 
-def _run_days(plan: DataFrame, first_day, last_day) -> DataFrame:
-    """(``etl_name``, ``load_id``, ``event_date``) for every day each valid run
-    loads: after the mark for a delta, every day plus undated rows for a
-    full load. Turning "dated after the mark" into an equality on the day
-    lets the loads use a hash join instead of a nested-loop join."""
-    valid = plan.where(F.col("error").isNull())
-    start = F.when(F.col("mode") == "full", F.lit(first_day)).otherwise(
-        F.date_add("mark_in", 1)
+def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per valid run (``etl_name``, ``run_id``, ``mode``, ``mark_in``): the
+    number of batch rows it loads and the latest date among them.
+
+    Rows after a mark are the dated rows less those on or before it. A dense
+    calendar of cumulative daily counts, one row per day of the batch's span,
+    turns that into an equality join on the mark, so the cost grows with
+    days plus runs, never with rows times runs.
+    """
+    totals = batch.agg(
+        F.count(F.lit(1)).alias("all_rows"),
+        F.count("event_date").alias("dated"),
+        F.min("event_date").alias("first"),
+        F.max("event_date").alias("last"),
+    ).first()
+    all_rows, dated, first, last = totals
+    full = runs.where(F.col("mode") == "full").select(
+        "etl_name",
+        "run_id",
+        F.lit(all_rows).cast("long").alias("_rows"),
+        F.lit(last).cast("date").alias("_last"),
+    )
+    deltas = runs.where(F.col("mode") == "delta")
+    if last is None:
+        empty = deltas.select(
+            "etl_name", "run_id", F.lit(0).cast("long").alias("_rows"), F.lit(None).cast("date").alias("_last")
+        )
+        return full.unionByName(empty)
+    daily = batch.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("event_date")
+    )
+    upto = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = (
+        days.join(daily, "event_date", "left")
+        .select(
+            F.col("event_date").alias("mark_in"),
+            F.sum(F.coalesce("_n", F.lit(0))).over(upto).alias("_on_or_before"),
+        )
     )
-    days = F.when(
-        start <= F.lit(last_day),
-        F.sequence(start, F.lit(last_day), F.expr("INTERVAL 1 DAY")),
-    ).otherwise(F.array().cast("array<date>"))
-    dated = valid.select(
-        "etl_name", F.col("run_id").alias("load_id"), F.explode(days).alias("event_date")
+    joined = deltas.join(bounded_broadcast(calendar, LOADS_BROADCAST_ROWS), "mark_in", "left")
+    mark = F.col("mark_in")
+    after = (
+        F.when(mark < F.lit(first), F.lit(dated))
+        .when(mark >= F.lit(last), F.lit(0))
+        .otherwise(F.lit(dated) - F.col("_on_or_before"))
+        .cast("long")
     )
-    undated = valid.where(F.col("mode") == "full").select(
-        "etl_name", F.col("run_id").alias("load_id"), F.lit(None).cast("date").alias("event_date")
+    counted = joined.select("etl_name", "run_id", after.alias("_rows"))
+    return full.unionByName(
+        counted.select(
+            "etl_name",
+            "run_id",
+            "_rows",
+            F.when(F.col("_rows") > 0, F.lit(last).cast("date")).alias("_last"),
+        )
     )
-    return dated.unionByName(undated)
 
 
 def run_loads(
@@ -255,10 +325,11 @@ def run_loads(
 ) -> DataFrame:
     """Executes planned runs as one cycle and returns their outcomes.
 
-    ``plan`` is as :func:`plan_runs` gives it. All runs' rows go out in one
-    write; outcomes are read back from the written rows. Refused runs stay
-    pending and get a failure-log row; loaded runs are closed and get a
-    successor carrying the new mark (a full load when there is none).
+    ``plan`` is as :func:`plan_runs` gives it. The rows the valid runs need
+    go out once as the cycle's batch; each run's count and latest date are
+    read back from it. Refused runs stay pending and get a failure-log row;
+    loaded runs are closed and get a successor carrying the new mark (a full
+    load when there is none).
     """
     shared_dir(spark)
     version = store.next_version()
@@ -266,27 +337,26 @@ def run_loads(
     # shared checkpoint folder) fixes them once, so no later write reads a
     # table it is rewriting.
     plan = plan.checkpoint(eager=True)
-    bounds = curated.agg(F.min("event_date"), F.max("event_date")).first()
-    first_day, last_day = bounds[0], bounds[1]
-    valid_runs = plan.where(F.col("error").isNull()).select(
-        "etl_name", F.col("run_id").alias("load_id")
-    )
-    if last_day is not None or plan.where(F.col("mode") == "full").limit(1).count() > 0:
-        run_days = _run_days(plan, first_day or dt.date(1, 1, 1), last_day or dt.date(1, 1, 1))
-        slices = curated.join(
-            bounded_broadcast(run_days, RUN_DAYS_BROADCAST_ROWS),
-            curated["event_date"].eqNullSafe(run_days["event_date"]),
-        ).select(*[curated[c] for c in schemas.CURATED_COLUMNS], "etl_name", "load_id")
-        _write_version(slices, store.targets_path, ["etl_name", "load_id"])
-    written = (
-        store.loaded_rows()
-        .join(valid_runs, ["etl_name", "load_id"], "left_semi")
-        .groupBy("etl_name", "load_id")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max("event_date").alias("_last"))
-        .withColumnRenamed("load_id", "run_id")
-    )
+    valid = plan.where(F.col("error").isNull())
+    need = valid.agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max((F.col("mode") == "full").cast("int")).alias("any_full"),
+        F.min("mark_in").alias("first_mark"),
+    ).first()
+    if need["runs"] > 0:
+        rows = curated if need["any_full"] else after_mark(curated, need["first_mark"])
+        batch_rows = rows.select(*schemas.CURATED_COLUMNS).withColumn(
+            "version", F.lit(version).cast("long")
+        )
+        _write_version(
+            batch_rows.sortWithinPartitions("event_date"),
+            posixpath.join(store.root, "batches"),
+            ["version"],
+        )
+    batch = store.batches().where(F.col("version") == F.lit(version))
+    counted = _rows_after_marks(spark, batch, valid.select("etl_name", "run_id", "mode", "mark_in"))
     failed = F.col("error").isNotNull()
-    outcomes = plan.join(written, ["etl_name", "run_id"], "left").select(
+    outcomes = plan.join(counted, ["etl_name", "run_id"], "left").select(
         "etl_name",
         "run_id",
         "mode",
@@ -302,12 +372,12 @@ def run_loads(
     _write_version(outcomes, posixpath.join(store.root, "cycles"), ["version"])
     outcomes = store.cycles().where(F.col("version") == version)
 
-    batch = f"cycle-{version:012d}"
-    log_before = store.failure_log(without_batch=batch)
+    batch_name = f"cycle-{version:012d}"
+    log_before = store.failure_log(without_batch=batch_name)
     failures = outcomes.where(F.col("status") == "failed").select("etl_name", "run_id", "message")
     new_failures = failure_rows(log_before, failures, clock, start_id=max_id(log_before))
     _write_version(
-        new_failures.withColumn("batch", F.lit(batch)).checkpoint(eager=True),
+        new_failures.withColumn("batch", F.lit(batch_name)).checkpoint(eager=True),
         posixpath.join(store.root, "failure_changes"),
         ["batch"],
     )
@@ -432,10 +502,7 @@ def delta_load(
         run_loads(spark, curated, plan, store, clock)
     except Exception as error:
         _log_and_raise(store, etl_name, run_id, f"delta load failed: {error}", clock)
-    rows = store.loaded_rows().where(
-        (F.col("etl_name") == F.lit(etl_name)) & (F.col("load_id") == F.lit(run_id))
-    )
-    return rows.select(*schemas.CURATED_COLUMNS)
+    return store.load_rows(etl_name, run_id)
 
 
 def _incremental_run_sql() -> str:
