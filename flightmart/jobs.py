@@ -16,7 +16,11 @@ from flightmart import schemas
 from flightmart.operators import quality
 from flightmart.plans import ledger as ledger_ops
 from flightmart.plans import backfill, load, reports, views
+from flightmart.functions import event_date
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
+from flightmart.plans.curate import join_airline as curate_join_airline
+from flightmart.plans.curate import join_destination as curate_join_destination
+from flightmart.plans.curate import join_origin as curate_join_origin
 from flightmart.sources import feed, sinks
 from flightmart.sources.queries import table_query_scan
 from flightmart.streaming import streams
@@ -493,3 +497,84 @@ def monthly_flights_upsert(
     return backfill.monthly_flights_upsert(
         spark, curated(spark, data_dir), new_run_dir(spark, "upsert"), mark
     )
+
+
+# --- single operators of the curation job ---------------------------------------
+
+
+def load_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier reference list with its fixed schema."""
+    return load_inputs(spark, data_dir)[1]
+
+
+def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport reference list with its fixed schema."""
+    return load_inputs(spark, data_dir)[2]
+
+
+def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights with their fixed schema and derived ``event_date``."""
+    return load_inputs(spark, data_dir)[0].withColumn("event_date", event_date())
+
+
+LOAD_AIRLINES_SQL = "SELECT * FROM airlines"
+LOAD_AIRPORTS_SQL = "SELECT * FROM airports"
+LOAD_FLIGHTS_SQL = "SELECT *, try(make_date(year, month, day)) AS event_date FROM flights"
+
+
+def after_mark(
+    spark: SparkSession, data_dir: str, mark: str | dt.date = reports.DEFAULT_LATE_MARK
+) -> DataFrame:
+    """Curated rows dated strictly after ``mark``."""
+    return curated(spark, data_dir, mark)
+
+
+def on_time_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.on_time_flights(curated(spark, data_dir))
+
+
+def delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delayed_flights(curated(spark, data_dir))
+
+
+def cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cancelled_flights(curated(spark, data_dir))
+
+
+def join_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with their carrier name in place of the carrier code."""
+    flights, airlines, _ = load_inputs(spark, data_dir)
+    columns = [c for c in schemas.FLIGHT_COLUMNS if c != "airline"] + ["airline_name"]
+    return curate_join_airline(flights, airlines).select(*columns)
+
+
+def _airport_columns(role: str) -> list[str]:
+    return schemas.FLIGHT_COLUMNS + [f"{role}_{s}" for s in schemas.ROLE_SUFFIXES]
+
+
+def join_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with their origin airport's details."""
+    flights, _, airports = load_inputs(spark, data_dir)
+    return curate_join_origin(flights, airports).select(*_airport_columns("origin_airport"))
+
+
+def join_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with their destination airport's details."""
+    flights, _, airports = load_inputs(spark, data_dir)
+    return curate_join_destination(flights, airports).select(
+        *_airport_columns("destination_airport")
+    )
+
+
+def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.join_aggregates(curated(spark, data_dir))
+
+
+def join_back_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows of the routes flown only once."""
+    return reports.once_flown_route_rows(curated(spark, data_dir))
+
+
+def rank_by_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed-flight counts per carrier, most first."""
+    return reports.delays_by_airline(curated(spark, data_dir))

@@ -68,6 +68,23 @@ def airport_role(airports: DataFrame, role: str) -> DataFrame:
     return role_projection(airports, "iata_code", role, columns)
 
 
+def join_airline(fact: DataFrame, airlines: DataFrame, broadcast_dim: bool = True) -> DataFrame:
+    """Adds ``airline_name`` by the exact carrier code and drops the code column."""
+    return enrich(fact, airline_names(airlines), "airline", broadcast_dim=broadcast_dim, drop_key=True)
+
+
+def join_origin(fact: DataFrame, airports: DataFrame, broadcast_dim: bool = True) -> DataFrame:
+    """Adds the origin airport's name, city, state, country and coordinates."""
+    return enrich(fact, airport_role(airports, "origin_airport"), "origin_airport", broadcast_dim)
+
+
+def join_destination(fact: DataFrame, airports: DataFrame, broadcast_dim: bool = True) -> DataFrame:
+    """Adds the destination airport's name, city, state, country and coordinates."""
+    return enrich(
+        fact, airport_role(airports, "destination_airport"), "destination_airport", broadcast_dim
+    )
+
+
 def curate_flights(
     flights: DataFrame,
     airlines: DataFrame,
@@ -85,14 +102,10 @@ def curate_flights(
     """
     fact = flights.select(*schemas.FLIGHT_COLUMNS).withColumn("event_date", event_date())
     fact = after_mark(fact, mark)
-    carriers = airline_names(airlines)
-    origins = airport_role(airports, "origin_airport")
-    destinations = airport_role(airports, "destination_airport")
     small_carriers, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
-    joined = enrich(fact, carriers, "airline", broadcast_dim=small_carriers, drop_key=True)
-    joined = joined.withColumn("total_delay", total_delay())
-    joined = enrich(joined, origins, "origin_airport", broadcast_dim=small_airports)
-    joined = enrich(joined, destinations, "destination_airport", broadcast_dim=small_airports)
+    joined = join_airline(fact, airlines, small_carriers).withColumn("total_delay", total_delay())
+    joined = join_origin(joined, airports, small_airports)
+    joined = join_destination(joined, airports, small_airports)
     return joined.select(*schemas.CURATED_COLUMNS)
 
 
@@ -118,3 +131,23 @@ def _curated_select_sql() -> str:
 # DuckDB statement giving the curated table with no mark, over tables named
 # flights, airlines and airports.
 CURATED_FLIGHTS_SQL = _curated_select_sql()
+
+
+# DuckDB statements giving each single reference-list join of the flights.
+JOIN_AIRLINE_SQL = (
+    f"SELECT {', '.join('f.' + c for c in schemas.FLIGHT_COLUMNS if c != 'airline')}, "
+    "trim(a.airline, ' ') AS airline_name FROM flights f JOIN airlines a ON f.airline = a.iata_code"
+)
+
+
+def _airport_join_sql(role: str) -> str:
+    cols = ", ".join(f"f.{c}" for c in schemas.FLIGHT_COLUMNS)
+    attrs = ", ".join(f"p.{a} AS {role}_{a}" for a in schemas.AIRPORT_ATTRIBUTES)
+    return (
+        f"SELECT {cols}, trim(p.airport, ' ') AS {role}_name, {attrs} "
+        f"FROM flights f JOIN airports p ON f.{role} = p.iata_code"
+    )
+
+
+JOIN_ORIGIN_SQL = _airport_join_sql("origin_airport")
+JOIN_DESTINATION_SQL = _airport_join_sql("destination_airport")

@@ -30,6 +30,30 @@ def _count(predicate=None):
     return F.count(F.lit(1)) if predicate is None else F.count_if(predicate)
 
 
+# --- row filters ------------------------------------------------------------
+
+
+def on_time_flights(curated: DataFrame) -> DataFrame:
+    """Curated rows that arrived on time (arrival delay of zero or less)."""
+    return curated.where(is_on_time())
+
+
+def delayed_flights(curated: DataFrame) -> DataFrame:
+    """Curated rows with a positive total delay; a row can also be on time."""
+    return curated.where(is_delayed())
+
+
+def cancelled_flights(curated: DataFrame) -> DataFrame:
+    """Curated rows with a cancellation reason, empty text included; the
+    cancelled flag is not consulted."""
+    return curated.where(F.col("cancellation_reason").isNotNull())
+
+
+ON_TIME_FLIGHTS_SQL = over_curated("SELECT * FROM curated WHERE arrival_delay <= 0")
+DELAYED_FLIGHTS_SQL = over_curated("SELECT * FROM curated WHERE total_delay > 0")
+CANCELLED_FLIGHTS_SQL = over_curated("SELECT * FROM curated WHERE cancellation_reason IS NOT NULL")
+
+
 # --- the five published reports ------------------------------------------------
 
 
@@ -70,18 +94,25 @@ ON_TIME_RATIO_SQL = over_curated(
 )
 
 
+def rank_by_count(counts: DataFrame, count: str, name: str) -> DataFrame:
+    """Rows ordered by ``count``, largest first, ties by ``name``; no limit."""
+    return counts.orderBy(F.desc(count), F.asc(name))
+
+
 def delays_by_airline(curated: DataFrame) -> DataFrame:
     """Delayed flights (positive total delay) per carrier, most first.
 
     Ties are ordered by name. Carriers with no delayed flight are absent.
     """
     counted = (
-        curated.where(is_delayed())
+        delayed_flights(curated)
         .groupBy("airline_name")
         .agg(_count().alias("delayed_flights_count"))
     )
-    return counted.select("delayed_flights_count", "airline_name").orderBy(
-        F.desc("delayed_flights_count"), F.asc("airline_name")
+    return rank_by_count(
+        counted.select("delayed_flights_count", "airline_name"),
+        "delayed_flights_count",
+        "airline_name",
     )
 
 
@@ -136,6 +167,44 @@ ROUTES_FLOWN_ONCE_SQL = over_curated(
 )
 
 
+def join_back_routes(curated: DataFrame, routes: DataFrame) -> DataFrame:
+    """Curated rows of the given (origin, destination) routes."""
+    keys = routes.select("origin_airport", "destination_airport")
+    joined = curated.join(keys, ["origin_airport", "destination_airport"], "left_semi")
+    return joined.select(*curated.columns)
+
+
+def once_flown_route_rows(curated: DataFrame) -> DataFrame:
+    """The curated rows of once-flown routes, found by joining the routes back."""
+    return join_back_routes(curated, routes_flown_once(curated))
+
+
+ONCE_FLOWN_ROUTE_ROWS_SQL = over_curated(
+    "SELECT c.* FROM curated c WHERE (c.origin_airport, c.destination_airport) IN ("
+    "SELECT (origin_airport, destination_airport) FROM curated "
+    "GROUP BY origin_airport, destination_airport HAVING count(*) = 1)"
+)
+
+
+def join_aggregates(curated: DataFrame) -> DataFrame:
+    """Each carrier's total flights paired with its on-time flights, as the
+    published on-time report builds them: two aggregates joined by name.
+
+    Carriers with no on-time flight are absent, as in the inner join.
+    """
+    totals = curated.groupBy("airline_name").agg(_count().alias("total_count"))
+    on_time = on_time_flights(curated).groupBy("airline_name").agg(_count().alias("ontime_count"))
+    return totals.join(on_time, "airline_name")
+
+
+JOIN_AGGREGATES_SQL = over_curated(
+    "SELECT t.airline_name, t.total_count, o.ontime_count FROM "
+    "(SELECT airline_name, CAST(count(*) AS BIGINT) AS total_count FROM curated GROUP BY airline_name) t "
+    "JOIN (SELECT airline_name, CAST(count(*) AS BIGINT) AS ontime_count FROM curated "
+    "WHERE arrival_delay <= 0 GROUP BY airline_name) o ON t.airline_name = o.airline_name"
+)
+
+
 def once_flown_route_flights(curated: DataFrame) -> DataFrame:
     """The single flight of each once-flown route, with carrier, date and aircraft.
 
