@@ -264,13 +264,15 @@ def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) ->
     turns that into an equality join on the mark, so the cost grows with
     days plus runs, never with rows times runs.
     """
-    totals = batch.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count("event_date").alias("dated"),
+    per_day = batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    is_dated = F.col("event_date").isNotNull()
+    totals = per_day.agg(
+        F.sum("_n").alias("all_rows"),
+        F.sum(F.when(is_dated, F.col("_n"))).alias("dated"),
         F.min("event_date").alias("first"),
         F.max("event_date").alias("last"),
     ).first()
-    all_rows, dated, first, last = totals
+    all_rows, dated, first, last = (totals[0] or 0), (totals[1] or 0), totals[2], totals[3]
     full = runs.where(F.col("mode") == "full").select(
         "etl_name",
         "run_id",
@@ -283,9 +285,7 @@ def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) ->
             "etl_name", "run_id", F.lit(0).cast("long").alias("_rows"), F.lit(None).cast("date").alias("_last")
         )
         return full.unionByName(empty)
-    daily = batch.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    daily = per_day.where(is_dated)
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("event_date")
     )
