@@ -187,9 +187,9 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
 
 LEDGER_SUMMARY_SQL = (
     "SELECT etl_name, CAST(count(*) AS BIGINT) AS runs, "
-    "CAST(count_if(is_active = 'N') AS BIGINT) AS closed, "
-    "CAST(count_if(is_active = 'Y' AND skip_execution = 'N') AS BIGINT) AS pending, "
-    "CAST(count_if(skip_execution = 'Y') AS BIGINT) AS skipped, "
+    "CAST(count(*) FILTER (WHERE is_active = 'N') AS BIGINT) AS closed, "
+    "CAST(count(*) FILTER (WHERE is_active = 'Y' AND skip_execution = 'N') AS BIGINT) AS pending, "
+    "CAST(count(*) FILTER (WHERE skip_execution = 'Y') AS BIGINT) AS skipped, "
     "max(CASE WHEN regexp_full_match(filter_col1_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN try_strptime(filter_col1_value, '%Y-%m-%d')::DATE END) AS latest_mark, "
     "max(run_date) AS last_run_date FROM run_history GROUP BY etl_name"

@@ -89,8 +89,8 @@ def on_time_ratio(curated: DataFrame, year: int | None = None) -> DataFrame:
 
 
 ON_TIME_RATIO_SQL = over_curated(
-    "SELECT count_if(arrival_delay <= 0) / count(*) AS ontime_percnt, airline_name "
-    "FROM curated GROUP BY airline_name HAVING count_if(arrival_delay <= 0) > 0"
+    "SELECT count(*) FILTER (WHERE arrival_delay <= 0) / count(*) AS ontime_percnt, airline_name "
+    "FROM curated GROUP BY airline_name HAVING count(*) FILTER (WHERE arrival_delay <= 0) > 0"
 )
 
 
@@ -303,8 +303,8 @@ def on_time_ratio_by_year(curated: DataFrame) -> DataFrame:
 
 
 ON_TIME_RATIO_BY_YEAR_SQL = over_curated(
-    "SELECT year, airline_name, count_if(arrival_delay <= 0) / count(*) AS ontime_percnt "
-    "FROM curated GROUP BY year, airline_name HAVING count_if(arrival_delay <= 0) > 0"
+    "SELECT year, airline_name, count(*) FILTER (WHERE arrival_delay <= 0) / count(*) AS ontime_percnt "
+    "FROM curated GROUP BY year, airline_name HAVING count(*) FILTER (WHERE arrival_delay <= 0) > 0"
 )
 
 
@@ -320,9 +320,9 @@ def monthly_on_time_ratio(curated: DataFrame) -> DataFrame:
 
 MONTHLY_ON_TIME_RATIO_SQL = over_curated(
     "SELECT year, month, airline_name, CAST(count(*) AS BIGINT) AS flights, "
-    "CAST(count_if(arrival_delay <= 0) AS BIGINT) AS on_time, "
-    "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed, "
-    "count_if(arrival_delay <= 0) / count(*) AS ontime_percnt "
+    "CAST(count(*) FILTER (WHERE arrival_delay <= 0) AS BIGINT) AS on_time, "
+    "CAST(count(*) FILTER (WHERE total_delay > 0) AS BIGINT) AS delayed, "
+    "count(*) FILTER (WHERE arrival_delay <= 0) / count(*) AS ontime_percnt "
     "FROM curated GROUP BY year, month, airline_name"
 )
 
@@ -338,7 +338,7 @@ def delays_by_origin_airport(curated: DataFrame) -> DataFrame:
 
 DELAYS_BY_ORIGIN_AIRPORT_SQL = over_curated(
     "SELECT origin_airport_name, CAST(count(*) AS BIGINT) AS flights, "
-    "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed_flights, "
+    "CAST(count(*) FILTER (WHERE total_delay > 0) AS BIGINT) AS delayed_flights, "
     "avg(total_delay) AS avg_total_delay FROM curated GROUP BY origin_airport_name"
 )
 
@@ -390,7 +390,7 @@ def route_traffic(curated: DataFrame) -> DataFrame:
 
 ROUTE_TRAFFIC_SQL = over_curated(
     "SELECT origin_airport, destination_airport, CAST(count(*) AS BIGINT) AS flights, "
-    "CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled, "
+    "CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled, "
     "CAST(count(DISTINCT airline_name) AS BIGINT) AS airlines "
     "FROM curated GROUP BY origin_airport, destination_airport"
 )
@@ -443,9 +443,9 @@ def daily_flight_counts(curated: DataFrame) -> DataFrame:
 
 DAILY_FLIGHT_COUNTS_SQL = over_curated(
     "SELECT event_date, CAST(count(*) AS BIGINT) AS flights, "
-    "CAST(count_if(cancelled = 1) AS BIGINT) AS cancelled, "
-    "CAST(count_if(diverted = 1) AS BIGINT) AS diverted, "
-    "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed FROM curated GROUP BY event_date"
+    "CAST(count(*) FILTER (WHERE cancelled = 1) AS BIGINT) AS cancelled, "
+    "CAST(count(*) FILTER (WHERE diverted = 1) AS BIGINT) AS diverted, "
+    "CAST(count(*) FILTER (WHERE total_delay > 0) AS BIGINT) AS delayed FROM curated GROUP BY event_date"
 )
 
 _CAUSES = ["air_system_delay", "security_delay", "airline_delay", "late_aircraft_delay", "weather_delay"]

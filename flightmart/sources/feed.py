@@ -221,7 +221,7 @@ FEED_PARSE_ERRORS_SQL = (
 # DuckDB statement giving the per-file summary of feed_file_summary.
 FEED_FILE_SUMMARY_SQL = (
     "SELECT file_path, CAST(count(*) AS BIGINT) AS lines, "
-    "CAST(count_if(line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS BIGINT) AS data_rows, "
+    "CAST(count(*) FILTER (WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> '') AS BIGINT) AS data_rows, "
     "bool_or(CASE WHEN line_no = 1 THEN starts_with(line, chr(65279)) END) AS header_has_bom, "
     "bool_or(CASE WHEN line_no = 1 THEN lower(regexp_replace(regexp_replace(line, '\\r$', ''), "
     f"'^' || chr(65279), '')) = '{_EXPECTED_HEADER}' END) AS header_ok "

@@ -243,6 +243,6 @@ def run_watermarked_daily_counts(
 # DuckDB statement giving the final daily delay counts over whole tables.
 DAILY_DELAYS_SQL = reports.over_curated(
     "SELECT event_date, airline_name, CAST(count(*) AS BIGINT) AS flights, "
-    "CAST(count_if(total_delay > 0) AS BIGINT) AS delayed FROM curated "
+    "CAST(count(*) FILTER (WHERE total_delay > 0) AS BIGINT) AS delayed FROM curated "
     "WHERE event_date IS NOT NULL GROUP BY event_date, airline_name"
 )
