@@ -5,10 +5,11 @@
 * Stateless jobs (feed ingest, curation) append to a Parquet file sink,
   whose commit log makes every micro-batch land exactly once, also when a
   batch is replayed after a restart.
-* Running counts keep their groups in the checkpointed state store and
-  publish the full result of each trigger as a snapshot partition through
-  ``foreachBatch``; a replayed batch rewrites its own snapshot, and readers
-  take the newest one.
+* Running counts keep their groups in the checkpointed state store. Each
+  trigger emits only the groups it changed (update mode), and
+  ``foreachBatch`` replaces those groups in the stored report, rewriting only
+  the month partitions they fall in. Counts are absolute, so a replayed
+  batch writes the same values again.
 * The watermarked daily count closes each day once the event-time
   watermark passes it, emits it once, and drops rows that arrive later.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from flightmart import schemas
 from flightmart.functions import is_delayed
@@ -65,41 +67,68 @@ def append_to_table(
     return _start(writer, available_now)
 
 
-def publish_snapshots(
-    stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keeps the complete result of a streaming aggregate as snapshots.
+def upsert_changed_groups(
+    spark: SparkSession,
+    changed: DataFrame,
+    folder: str,
+    keys: list[str],
+    partition_by: list[str],
+    schema: T.StructType,
+) -> None:
+    """Replaces the stored rows of the groups in ``changed`` (matched on
+    ``keys``, NULL equal to NULL) and adds new groups, rewriting only the
+    ``partition_by`` partitions those groups fall in.
 
-    Each trigger writes the whole current result to ``folder/batch=<id>``;
-    replaying a batch after a restart rewrites that same partition.
+    The counts are absolute running totals, so applying the same changed
+    groups twice, as a replayed micro-batch does, gives the same table.
     """
+    changed = changed.select(*schema.fieldNames()).checkpoint(eager=True)
+    try:
+        stored = spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+            raise
+        stored = spark.createDataFrame([], schema)
+    touched = changed.select(*partition_by).distinct()
+    in_touched = stored.join(touched, partition_by, "left_semi")
+    same = None
+    for k in keys:
+        cond = in_touched[k].eqNullSafe(changed[k])
+        same = cond if same is None else same & cond
+    kept = in_touched.join(changed, same, "left_anti")
+    merged = kept.unionByName(changed).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
+
+
+def publish_changes(
+    stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    keys: list[str],
+    partition_by: list[str],
+    schema: T.StructType,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keeps a streaming aggregate's result as a table partitioned by
+    ``partition_by``: each trigger emits only the groups it changed (update
+    mode) and rewrites only the partitions they fall in."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(folder)
-        )
+        upsert_changed_groups(batch.sparkSession, batch, folder, keys, partition_by, schema)
 
     writer = (
-        stream.writeStream.outputMode("complete")
+        stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, available_now)
 
 
-def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The newest snapshot written by :func:`publish_snapshots`."""
-    snapshots = spark.read.schema(
-        T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    ).parquet(folder)
-    newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == F.lit(newest)).select(*schema.fieldNames())
-
-
 # --- stream transformations ---------------------------------------------------
 
 
@@ -206,25 +235,44 @@ WATERMARKED_DAILY = T.StructType(
 )
 
 
-def _run_snapshots(spark, flights_path, airlines, airports, root, aggregate, schema, **options):
+def _run_report(spark, flights_path, airlines, airports, root, aggregate, schema, keys, parts, **options):
     table, checkpoint = _paths(root)
     flights = read_stream(spark, flights_path, schemas.FLIGHTS, **options)
     stream = aggregate(curate_stream(flights, airlines, airports))
-    publish_snapshots(stream, table, checkpoint).awaitTermination()
-    return latest_snapshot(spark, table, schema)
+    publish_changes(stream, table, checkpoint, keys, parts, schema).awaitTermination()
+    shown = [c for c in schema.fieldNames() if not c.startswith("_")]
+    return spark.read.schema(schema).parquet(table).select(*shown)
 
 
 def run_monthly_counts(spark, flights_path, airlines, airports, root, **options) -> DataFrame:
-    """Streams flights into the running monthly report; returns its newest snapshot."""
-    return _run_snapshots(
-        spark, flights_path, airlines, airports, root, monthly_counts, MONTHLY_COUNTS, **options
+    """Streams flights into the running monthly report, kept partitioned by
+    year and month; returns the report."""
+    keys = ["year", "month", "airline_name", "origin_airport_name"]
+    return _run_report(
+        spark, flights_path, airlines, airports, root, monthly_counts, MONTHLY_COUNTS,
+        keys, ["year", "month"], **options,
+    )
+
+
+def _daily_delays_by_month(curated: DataFrame) -> DataFrame:
+    counts = daily_delay_counts(curated)
+    return counts.select(
+        "*",
+        F.year("event_date").alias("_year"),
+        F.month("event_date").alias("_month"),
     )
 
 
 def run_daily_delays(spark, flights_path, airlines, airports, root, **options) -> DataFrame:
-    """Streams flights into running daily delay counts; returns the newest snapshot."""
-    return _run_snapshots(
-        spark, flights_path, airlines, airports, root, daily_delay_counts, DAILY_DELAYS, **options
+    """Streams flights into running daily delay counts, kept partitioned by
+    month; returns the counts."""
+    stored = T.StructType(
+        DAILY_DELAYS.fields
+        + [T.StructField("_year", T.IntegerType()), T.StructField("_month", T.IntegerType())]
+    )
+    return _run_report(
+        spark, flights_path, airlines, airports, root, _daily_delays_by_month, stored,
+        ["event_date", "airline_name"], ["_year", "_month"], **options,
     )
 
 

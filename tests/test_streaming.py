@@ -98,3 +98,26 @@ def test_watermark_closes_days_once(spark, sf001, scratch_dir):
 def test_stream_jobs_on_tables(spark, sf001):
     assert _multiset(jobs.stream_curate_flights(spark, sf001)) == _multiset(jobs.curated(spark, sf001))
     assert jobs.stream_feed_ingest(spark, sf001).schema == schemas.FEED_ROWS
+
+
+def test_upsert_replaces_groups_and_survives_replay(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "report")
+    keys = ["year", "month", "airline_name", "origin_airport_name"]
+    schema = streams.MONTHLY_COUNTS
+
+    def upsert(rows):
+        changed = spark.createDataFrame(rows, schema)
+        streams.upsert_changed_groups(spark, changed, folder, keys, ["year", "month"], schema)
+
+    upsert([(1, 2016, 1, "A", "X"), (2, 2016, 2, "A", "X"), (3, 2016, 1, "A", None)])
+    february = os.path.join(folder, "year=2016", "month=2")
+    before = sorted(os.listdir(february))
+    second = [(5, 2016, 1, "A", "X"), (1, 2016, 1, "B", "Y"), (4, 2016, 1, "A", None)]
+    upsert(second)
+    upsert(second)
+    stored = _multiset(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()))
+    assert stored == sorted(
+        [(5, 2016, 1, "A", "X"), (1, 2016, 1, "B", "Y"), (4, 2016, 1, "A", None), (2, 2016, 2, "A", "X")],
+        key=repr,
+    )
+    assert sorted(os.listdir(february)) == before
