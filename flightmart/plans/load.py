@@ -280,7 +280,7 @@ def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) ->
         F.lit(last).cast("date").alias("_last"),
     )
     deltas = runs.where(F.col("mode") == "delta")
-    if last is None:
+    if last is None or deltas.limit(1).count() == 0:
         empty = deltas.select(
             "etl_name", "run_id", F.lit(0).cast("long").alias("_rows"), F.lit(None).cast("date").alias("_last")
         )
@@ -372,15 +372,19 @@ def run_loads(
     _write_version(outcomes, posixpath.join(store.root, "cycles"), ["version"])
     outcomes = store.cycles().where(F.col("version") == version)
 
-    batch_name = f"cycle-{version:012d}"
-    log_before = store.failure_log(without_batch=batch_name)
-    failures = outcomes.where(F.col("status") == "failed").select("etl_name", "run_id", "message")
-    new_failures = failure_rows(log_before, failures, clock, start_id=max_id(log_before))
-    _write_version(
-        new_failures.withColumn("batch", F.lit(batch_name)).checkpoint(eager=True),
-        posixpath.join(store.root, "failure_changes"),
-        ["batch"],
-    )
+    refused = outcomes.agg(F.count_if(F.col("status") == "failed")).first()[0]
+    if refused:
+        batch_name = f"cycle-{version:012d}"
+        log_before = store.failure_log(without_batch=batch_name)
+        failures = outcomes.where(F.col("status") == "failed").select(
+            "etl_name", "run_id", "message"
+        )
+        new_failures = failure_rows(log_before, failures, clock, start_id=max_id(log_before))
+        _write_version(
+            new_failures.withColumn("batch", F.lit(batch_name)).checkpoint(eager=True),
+            posixpath.join(store.root, "failure_changes"),
+            ["batch"],
+        )
 
     ledger = store.ledger()
     loaded = outcomes.where(F.col("status") == "loaded")
