@@ -18,7 +18,12 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A data folder under TEST_DATA_DIR; tests of a folder that is not
+    there (such as the small ``odd`` copy) are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +38,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
