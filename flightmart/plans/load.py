@@ -36,7 +36,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from flightmart import schemas
 from flightmart.functions import parse_iso_date
@@ -49,6 +48,7 @@ from flightmart.plans.ledger import (
     max_id,
     successor_rows,
 )
+from flightmart.sources.tables import read_table_or_empty
 from flightmart.workspace import shared_dir
 
 # Largest number of committed loads, or of calendar days, sent whole to
@@ -77,15 +77,6 @@ class LoadError(RuntimeError):
     """A load that was refused or failed; it has been logged before raising."""
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _write_version(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -132,7 +123,7 @@ class LoadStore:
         return posixpath.join(self.root, name)
 
     def _changes(self, name: str, schema: T.StructType, key=_VERSION) -> DataFrame:
-        return _read_or_empty(self.spark, self._path(name), T.StructType(schema.fields + [key]))
+        return read_table_or_empty(self.spark, self._path(name), T.StructType(schema.fields + [key]))
 
     def ledger_changes(self) -> DataFrame:
         return self._changes("ledger_changes", schemas.LEDGER)
@@ -161,7 +152,7 @@ class LoadStore:
 
     def batches(self) -> DataFrame:
         """Every batch any cycle wrote, with its ``version``."""
-        return _read_or_empty(self.spark, self._path("batches"), _BATCH_ROWS)
+        return read_table_or_empty(self.spark, self._path("batches"), _BATCH_ROWS)
 
     def committed_loads(self) -> DataFrame:
         """(``etl_name``, ``load_id``, ``version``, ``mode``, ``mark_in``) of the

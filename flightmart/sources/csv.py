@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from flightmart import schemas
 from flightmart.functions import event_date
+from flightmart.sources.tables import is_missing_path_error
 
 
 def csv_scan(
@@ -61,12 +62,6 @@ def load_flights_csv(spark: SparkSession, path: str, quoting: bool = False) -> D
     )
 
 
-def is_missing_path_error(error: Exception) -> bool:
-    return isinstance(error, AnalysisException) and (
-        "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
-    )
-
-
 def csv_scan_or_empty(
     spark: SparkSession,
     path: str | list[str],

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from flightmart import schemas
 
@@ -26,6 +27,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def is_missing_path_error(error: Exception) -> bool:
+    """True for the error Spark raises when a source path does not exist."""
+    text = str(error)
+    return isinstance(error, AnalysisException) and (
+        "PATH_NOT_FOUND" in text or "Path does not exist" in text
+    )
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet at ``path`` with ``schema``, or a typed empty table when
+    nothing has been written there yet (for tables a job creates itself)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if is_missing_path_error(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.FLIGHTS)
 

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from flightmart import schemas
 from flightmart.functions import is_delayed
 from flightmart.plans import reports
 from flightmart.plans.curate import curate_flights
 from flightmart.sources.feed import flight_feed_scan
+from flightmart.sources.tables import read_table_or_empty
 
 
 def read_stream(
@@ -83,12 +83,7 @@ def upsert_changed_groups(
     groups twice, as a replayed micro-batch does, gives the same table.
     """
     changed = changed.select(*schema.fieldNames()).checkpoint(eager=True)
-    try:
-        stored = spark.read.schema(schema).parquet(folder)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-        stored = spark.createDataFrame([], schema)
+    stored = read_table_or_empty(spark, folder, schema)
     touched = changed.select(*partition_by).distinct()
     in_touched = stored.join(touched, partition_by, "left_semi")
     same = None
