@@ -72,3 +72,21 @@ ALL_JOBS = [
 def test_no_python_in_plans(spark, sf01, job):
     plan = _plan(job(spark, sf01))
     assert not re.search(r"PythonUDF|EvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
+
+
+def test_large_dimensions_fall_back_to_shuffle_joins(spark, sf001):
+    from flightmart.plans.curate import curate_flights
+
+    flights, airlines, airports = jobs.load_inputs(spark, sf001)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_cap = curate_flights(flights, airlines, airports, broadcast_rows=10)
+        plan = _plan(small_cap)
+        assert _operators(plan, "BroadcastHashJoin") == 0
+        assert _operators(plan, "SortMergeJoin") == 3
+        rows = sorted((tuple(r) for r in small_cap.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    broadcast = sorted((tuple(r) for r in jobs.curated(spark, sf001).collect()), key=repr)
+    assert rows == broadcast
