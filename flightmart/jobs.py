@@ -52,6 +52,7 @@ def curated(spark: SparkSession, data_dir: str, mark: str | dt.date | None = Non
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed file lines with their fixed schema."""
     return read_landed_lines(spark, table_path(data_dir, "landed_lines"))
 
 
@@ -59,102 +60,126 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated flights table, no mark."""
     return curated(spark, data_dir)
 
 
 def monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per year, month, carrier and origin airport."""
     return reports.monthly_flights(curated(spark, data_dir))
 
 
 def on_time_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of flights that arrived on time."""
     return reports.on_time_ratio(curated(spark, data_dir))
 
 
 def on_time_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-time share per year and carrier."""
     return reports.on_time_ratio_by_year(curated(spark, data_dir))
 
 
 def monthly_on_time_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flights, on-time and delayed flights and on-time share per carrier."""
     return reports.monthly_on_time_ratio(curated(spark, data_dir))
 
 
 def delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed flights per carrier, most first."""
     return reports.delays_by_airline(curated(spark, data_dir))
 
 
 def most_delayed_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier or carriers with the most delayed flights."""
     return reports.most_delayed_airline(curated(spark, data_dir))
 
 
 def cancellations_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per reason in words and origin airport."""
     return reports.cancellations_by_airport(curated(spark, data_dir))
 
 
 def cancellations_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier and reason, with their share of its flights."""
     return reports.cancellations_by_airline(curated(spark, data_dir))
 
 
 def routes_flown_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed routes with exactly one curated flight."""
     return reports.routes_flown_once(curated(spark, data_dir))
 
 
 def once_flown_route_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single flight of each once-flown route."""
     return reports.once_flown_route_flights(curated(spark, data_dir))
 
 
 def unique_routes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Once-flown routes per carrier that operated them."""
     return reports.unique_routes_by_airline(curated(spark, data_dir))
 
 
 def most_unique_routes_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier or carriers with the most once-flown routes."""
     return reports.most_unique_routes_airline(curated(spark, data_dir))
 
 
 def delays_by_origin_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, delayed departures and mean total delay per origin airport."""
     return reports.delays_by_origin_airport(curated(spark, data_dir))
 
 
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and distinct carriers per directed route."""
     return reports.route_traffic(curated(spark, data_dir))
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per airport code."""
     return reports.airport_traffic(curated(spark, data_dir))
 
 
 def daily_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations, diversions and delays per event date."""
     return reports.daily_flight_counts(curated(spark, data_dir))
 
 
 def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per cause, summed per carrier."""
     return reports.delay_causes_by_airline(curated(spark, data_dir))
 
 
 def delay_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival, departure and total delay of each curated flight."""
     return reports.delay_projection(curated(spark, data_dir))
 
 
 def cancelled_flights_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights with their reason in words."""
     return reports.cancelled_flights_labeled(curated(spark, data_dir))
 
 
 def late_rows_skipped(
     spark: SparkSession, data_dir: str, mark: str | dt.date = reports.DEFAULT_LATE_MARK
 ) -> DataFrame:
+    """Per date, the curated rows a delta past ``mark`` leaves out."""
     return reports.late_rows_skipped(curated(spark, data_dir), mark)
 
 
 def max_event_date(
     spark: SparkSession, data_dir: str, mark: str | dt.date | None = None
 ) -> DataFrame:
+    """The latest event date of the curated rows past ``mark``."""
     return reports.max_event_date(curated(spark, data_dir, mark))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile arrival delay per carrier."""
     return reports.approx_delay_quantiles(curated(spark, data_dir))
 
 
 def approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and estimated distinct aircraft per carrier."""
     return reports.approx_distinct_tails(curated(spark, data_dir))
 
 
@@ -162,15 +187,18 @@ def approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights curation drops, with the codes that failed to match."""
     return quality.unmatched_flights(*load_inputs(spark, data_dir))
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several codes and codes listed twice in the reference lists."""
     _, airlines, airports = load_inputs(spark, data_dir)
     return quality.dimension_conflicts(airlines, airports)
 
 
 def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows received more than once, with their copies."""
     flights, _, _ = load_inputs(spark, data_dir)
     return quality.duplicate_flight_rows(flights)
 
@@ -179,18 +207,22 @@ def duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight rows from the landed lines, quoting off."""
     return feed.flight_feed_scan(landed_lines(spark, data_dir))
 
 
 def flight_feed_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight rows from the landed lines, double-quote quoting."""
     return feed.flight_feed_scan_quoted(landed_lines(spark, data_dir))
 
 
 def feed_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that do not fit the flight schema."""
     return feed.feed_parse_errors(landed_lines(spark, data_dir))
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, data rows and header checks per landed file."""
     return feed.feed_file_summary(landed_lines(spark, data_dir))
 
 
@@ -219,10 +251,12 @@ def scan_or_empty(
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run ledger with its fixed schema."""
     return read_ledger(spark, table_path(data_dir, "run_history"))
 
 
 def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure log with its fixed schema."""
     return read_failure_log(spark, table_path(data_dir, "exception_log"))
 
 
@@ -231,6 +265,7 @@ def _now() -> dt.datetime:
 
 
 def ledger_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the pending run to execute next."""
     return ledger_ops.ledger_pending(run_history(spark, data_dir))
 
 
@@ -274,18 +309,22 @@ def failure_log(
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, closed, pending and skipped counts, latest mark and last run per job."""
     return ledger_ops.ledger_summary(run_history(spark, data_dir))
 
 
 def conflicting_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs with more than one pending run."""
     return ledger_ops.conflicting_pending_runs(run_history(spark, data_dir))
 
 
 def invalid_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows a load cycle cannot act on, with the rule each breaks."""
     return ledger_ops.invalid_ledger_rows(run_history(spark, data_dir))
 
 
 def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures, first and last failure time and latest message per job."""
     return ledger_ops.failure_summary(exception_log(spark, data_dir))
 
 
@@ -364,6 +403,7 @@ CONFORM_TO_TABLE_SQL = (
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows in the declared target layout."""
     return sinks.conform_to_table(curated(spark, data_dir))
 
 
@@ -391,6 +431,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the five report views and gives each one's row count."""
     return views.report_view_counts(spark, curated(spark, data_dir))
 
 
@@ -530,14 +571,17 @@ def after_mark(
 
 
 def on_time_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated flights that arrived on time."""
     return reports.on_time_flights(curated(spark, data_dir))
 
 
 def delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated flights with a positive total delay."""
     return reports.delayed_flights(curated(spark, data_dir))
 
 
 def cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated flights with a cancellation reason."""
     return reports.cancelled_flights(curated(spark, data_dir))
 
 
@@ -567,6 +611,7 @@ def join_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and on-time flights per carrier, from two aggregates joined."""
     return reports.join_aggregates(curated(spark, data_dir))
 
 
