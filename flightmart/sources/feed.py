@@ -23,11 +23,13 @@ _EXPECTED_HEADER = ",".join(schemas.FLIGHT_COLUMNS)
 _FIELD_COUNT = len(schemas.FLIGHT_FIELDS)
 # A record that certainly fits the schema under quoting off: 31 fields, each
 # integer field empty or a sign and at most nine significant digits. Lines
-# that do not match are checked field by field.
+# that do not match are checked field by field. Each field is an atomic group
+# or possessive run, so a line that fails to match is rejected in linear
+# time instead of retrying every way to split runs of zeros.
 _SAFE_RECORD = (
     "^"
     + ",".join(
-        "(?:[+-]?0*[0-9]{1,9})?" if dtype == T.IntegerType() else "[^,]*"
+        "(?>[+-]?0*[0-9]{1,9})?" if dtype == T.IntegerType() else "[^,]*+"
         for _, dtype in schemas.FLIGHT_FIELDS
     )
     + "\\z"

@@ -123,3 +123,17 @@ def test_one_file_scan_or_empty(spark, sf01):
     assert empty.count() == 0 and empty.schema == schemas.FEED_ROWS
     with pytest.raises(FileNotFoundError):
         feed.feed_file_scan(spark, lines, "no/such/file.csv")
+
+
+def test_parse_check_is_linear_on_zero_padded_lines(spark):
+    import time
+
+    # Made-up line: every integer field zero-padded and one field too many,
+    # the shape that makes a backtracking pattern retry every split.
+    fields = ["0000000001" if c in schemas.FLIGHT_INT_COLUMNS else "X" for c in schemas.FLIGHT_COLUMNS]
+    line = ",".join(fields + ["extra"])
+    lines = _lines(spark, [("z", 1, HEADER), ("z", 2, line)])
+    start = time.perf_counter()
+    errors = feed.feed_parse_errors(lines).collect()
+    assert time.perf_counter() - start < 30
+    assert [(r["line_no"], r["n_fields"], r["bad_columns"]) for r in errors] == [(2, 32, [])]
