@@ -246,7 +246,9 @@ def plan_runs(pending: DataFrame) -> DataFrame:
     )
 
 
-def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) -> DataFrame:
+def _rows_after_marks(
+    spark: SparkSession, batch: DataFrame, runs: DataFrame, has_deltas: bool = True
+) -> DataFrame:
     """Per valid run (``etl_name``, ``run_id``, ``mode``, ``mark_in``): the
     number of batch rows it loads and the latest date among them.
 
@@ -271,7 +273,7 @@ def _rows_after_marks(spark: SparkSession, batch: DataFrame, runs: DataFrame) ->
         F.lit(last).cast("date").alias("_last"),
     )
     deltas = runs.where(F.col("mode") == "delta")
-    if last is None or deltas.limit(1).count() == 0:
+    if last is None or not has_deltas:
         empty = deltas.select(
             "etl_name", "run_id", F.lit(0).cast("long").alias("_rows"), F.lit(None).cast("date").alias("_last")
         )
@@ -329,10 +331,13 @@ def run_loads(
     # table it is rewriting.
     plan = plan.checkpoint(eager=True)
     valid = plan.where(F.col("error").isNull())
-    need = valid.agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.max((F.col("mode") == "full").cast("int")).alias("any_full"),
-        F.min("mark_in").alias("first_mark"),
+    ok = F.col("error").isNull()
+    need = plan.agg(
+        F.count_if(ok).alias("runs"),
+        F.count_if(ok & (F.col("mode") == "full")).alias("any_full"),
+        F.count_if(ok & (F.col("mode") == "delta")).alias("deltas"),
+        F.min(F.when(ok, F.col("mark_in"))).alias("first_mark"),
+        F.count_if(~ok).alias("refused"),
     ).first()
     if need["runs"] > 0:
         rows = curated if need["any_full"] else after_mark(curated, need["first_mark"])
@@ -345,7 +350,9 @@ def run_loads(
             ["version"],
         )
     batch = store.batches().where(F.col("version") == F.lit(version))
-    counted = _rows_after_marks(spark, batch, valid.select("etl_name", "run_id", "mode", "mark_in"))
+    counted = _rows_after_marks(
+        spark, batch, valid.select("etl_name", "run_id", "mode", "mark_in"), need["deltas"] > 0
+    )
     failed = F.col("error").isNotNull()
     outcomes = plan.join(counted, ["etl_name", "run_id"], "left").select(
         "etl_name",
@@ -363,8 +370,7 @@ def run_loads(
     _write_version(outcomes, posixpath.join(store.root, "cycles"), ["version"])
     outcomes = store.cycles().where(F.col("version") == version)
 
-    refused = outcomes.agg(F.count_if(F.col("status") == "failed")).first()[0]
-    if refused:
+    if need["refused"]:
         batch_name = f"cycle-{version:012d}"
         log_before = store.failure_log(without_batch=batch_name)
         failures = outcomes.where(F.col("status") == "failed").select(
