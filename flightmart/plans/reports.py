@@ -175,8 +175,21 @@ def join_back_routes(curated: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def once_flown_route_rows(curated: DataFrame) -> DataFrame:
-    """The curated rows of once-flown routes, found by joining the routes back."""
-    return join_back_routes(curated, routes_flown_once(curated))
+    """The curated rows of once-flown routes.
+
+    Equal to joining the once-flown routes back to the fact
+    (:func:`join_back_routes`), but each such route has exactly one row, so
+    the row is carried through the route aggregate itself. The fact is never
+    shuffled by route, and a hub route holding a large share of the rows is
+    reduced to one partial row per task.
+    """
+    others = [c for c in curated.columns if c not in ("origin_airport", "destination_airport")]
+    routes = (
+        curated.groupBy("origin_airport", "destination_airport")
+        .agg(_count().alias("_n"), F.min(F.struct(*others)).alias("_row"))
+        .where(F.col("_n") == 1)
+    )
+    return routes.select("origin_airport", "destination_airport", "_row.*").select(*curated.columns)
 
 
 ONCE_FLOWN_ROUTE_ROWS_SQL = over_curated(

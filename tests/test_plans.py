@@ -35,11 +35,19 @@ def test_mark_reaches_the_scan(spark, sf01):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.on_time_ratio, jobs.unique_routes_by_airline, jobs.cancellations_by_airline]
+    "job",
+    [
+        jobs.on_time_ratio,
+        jobs.unique_routes_by_airline,
+        jobs.cancellations_by_airline,
+        jobs.join_back_routes,
+        jobs.once_flown_route_flights,
+    ],
 )
 def test_reports_scan_flights_once(spark, sf01, job):
     plan = _plan(job(spark, sf01))
     assert len(re.findall(r"flights\.parquet", plan)) == 1
+    assert _operators(plan, "SortMergeJoin") == 0
 
 
 def test_on_time_ratio_reads_only_needed_columns(spark, sf01):
