@@ -156,7 +156,11 @@ def daily_delay_counts(curated: DataFrame) -> DataFrame:
 def watermarked_daily_counts(curated: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Flights per day and carrier, each day closed and emitted once the
     event-time watermark (latest date seen less ``lateness``) passes its
-    end; rows for a closed day are dropped. The state holds open days only."""
+    end; rows for a closed day are dropped. The state holds open days only.
+
+    Spark drops a row as late against the watermark the previous
+    micro-batch ended with, so a row counts as too late once the watermark
+    passed its day at least one batch before the row arrived."""
     timed = curated.where(F.col("event_date").isNotNull()).withColumn(
         "event_time", F.col("event_date").cast("timestamp")
     )

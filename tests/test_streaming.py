@@ -121,3 +121,36 @@ def test_upsert_replaces_groups_and_survives_replay(spark, scratch_dir):
         key=repr,
     )
     assert sorted(os.listdir(february)) == before
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, sf001, scratch_dir):
+    import time
+
+    import pyarrow.compute as pc
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(sf001, "flights.parquet"))
+    recent = table.filter(pc.and_(pc.equal(table["year"], 2017), pc.equal(table["month"], 12)))
+    old = table.filter(
+        pc.and_(pc.equal(table["year"], 2016), pc.and_(pc.equal(table["month"], 1), pc.less(table["day"], 8)))
+    )
+    assert recent.num_rows > 0 and old.num_rows > 0
+    # The watermark a batch drops late rows by is the one the batch before it
+    # ended with, so the old rows arrive two batches after the recent ones.
+    half = recent.num_rows // 2
+    for i, part in enumerate([recent.slice(0, half), recent.slice(half), old]):
+        pq.write_table(part, os.path.join(landing, f"part-{i:03d}.parquet"))
+        time.sleep(1.1)
+    _, airlines, airports = jobs.load_inputs(spark, sf001)
+    closed = streams.run_watermarked_daily_counts(
+        spark, landing, airlines, airports, os.path.join(scratch_dir, "out"),
+        lateness="1 day", files_per_trigger=1,
+    )
+    days = {r["event_date"] for r in closed.collect()}
+    assert days and all(d.year == 2017 and d.month == 12 for d in days)
+    exact = {
+        (r["event_date"], r["airline_name"]): r["flights"]
+        for r in streams.daily_delay_counts(jobs.curated(spark, sf001)).collect()
+    }
+    assert all(r["flights"] == exact[(r["event_date"], r["airline_name"])] for r in closed.collect())
