@@ -356,8 +356,9 @@ def incremental_run(
 def full_load(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     """A full load of the first pending job (by name), into a fresh store."""
     store = new_store(spark, data_dir)
-    job = _first_pending_job(store)
-    return load.full_load(spark, curated(spark, data_dir), store, job, clock or _now())
+    first = ledger_ops.ledger_pending(store.ledger()).orderBy("etl_name").limit(1).collect()
+    job, run = (first[0]["etl_name"], first[0]) if first else (None, None)
+    return load.full_load(spark, curated(spark, data_dir), store, job, clock or _now(), run)
 
 
 def delta_load(

@@ -446,12 +446,18 @@ def _pending_run(store: LoadStore, etl_name: str):
 
 
 def full_load(
-    spark: SparkSession, curated: DataFrame, store: LoadStore, etl_name: str, clock: dt.datetime
+    spark: SparkSession,
+    curated: DataFrame,
+    store: LoadStore,
+    etl_name: str,
+    clock: dt.datetime,
+    run=None,
 ) -> DataFrame:
     """Replaces the job's target with every curated row, whatever mark the
     ledger holds, closes the job's pending run and opens the next one.
+    ``run`` is the job's pending ledger row when the caller already has it.
     Returns the job's target as read back."""
-    run = _pending_run(store, etl_name)
+    run = run if run is not None else _pending_run(store, etl_name)
     if run is None:
         _log_and_raise(store, etl_name, None, f"no pending run for {etl_name}", clock)
     plan = spark.createDataFrame(
