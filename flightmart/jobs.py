@@ -341,7 +341,8 @@ def new_store(spark: SparkSession, data_dir: str, root: str | None = None) -> lo
     )
 
 
-def _first_pending_job(store: load.LoadStore) -> str:
+def first_pending_job(store: load.LoadStore) -> str:
+    """The first job, by name, with a pending run in the store's ledger."""
     return ledger_ops.ledger_pending(store.ledger()).agg(F.min("etl_name")).first()[0]
 
 

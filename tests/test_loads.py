@@ -99,7 +99,7 @@ def test_cycle_replays_after_stop(spark, sf001, scratch_dir, monkeypatch, stop_a
 def test_full_load_replaces_and_opens_delta(spark, sf001, scratch_dir):
     store = _store(spark, sf001, scratch_dir)
     curated = jobs.curated(spark, sf001)
-    job = jobs._first_pending_job(store)
+    job = jobs.first_pending_job(store)
     first = load.full_load(spark, curated, store, job, CLOCK)
     assert _multiset(first) == _multiset(curated)
     # A second full load of the successor run replaces, it does not add.
@@ -113,7 +113,7 @@ def test_full_load_replaces_and_opens_delta(spark, sf001, scratch_dir):
 def test_delta_load_retry_and_refusals(spark, sf001, scratch_dir):
     store = _store(spark, sf001, scratch_dir)
     curated = jobs.curated(spark, sf001)
-    job = jobs._first_pending_job(store)
+    job = jobs.first_pending_job(store)
     run_id = jobs.ledger_ops.ledger_pending(store.ledger()).where(F.col("etl_name") == job).first()["id"]
     rows = load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK, load_id=run_id)
     expected = _multiset(jobs.curated(spark, sf001, "2017-06-30"))
