@@ -285,8 +285,9 @@ def _confirm(documents: DataFrame, clusters: DataFrame, words: int, percent: int
     bins = max(1, math.ceil(placed.count() / BLOCK))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # Candidates may be a large part of all documents, so they are never broadcast.
     dealt = (
-        documents.join(placed.withColumnRenamed("node", "doc_id"), "doc_id")
+        documents.join(placed.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
         .withColumn("node", F.col("doc_id"))
         .withColumn("own", own)
         .select("doc_id", "text", "blocks", "own", F.col("component").alias("cluster"), other.alias("other"))
