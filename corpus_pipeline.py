@@ -34,15 +34,15 @@ def without_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     smallest id."""
     groups = near_duplicates(docs)
     extra = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws documents until every source has its weight in words. A document
     that is taken several times becomes as many rows."""
-    mixed = mixing.mix(
-        judged(spark, sf_dir, docs), mixing.words(F.col("text")), quality=F.col("sampling_weight")
-    )
+    # Counted before the join, so that choosing documents moves no texts.
+    counted = docs.withColumn("_words", mixing.words(F.col("text")))
+    mixed = mixing.mix(judged(spark, sf_dir, counted), F.col("_words"), quality=F.col("sampling_weight"))
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return mixed.withColumn("_copy", copies).select(docs.columns)
 

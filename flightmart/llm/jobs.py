@@ -109,7 +109,7 @@ def judged(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
     )
     weight = F.when(F.col("_quality") > 0.5, GOOD).when(F.col("_quality") < 0.5, BAD).otherwise(1.0)
     return (
-        documents.join(labels, F.col("doc_id") == F.col("_judged"), "left")
+        documents.join(labels.hint("merge"), F.col("doc_id") == F.col("_judged"), "left")
         .withColumn("sampling_weight", weight)
         .drop("_judged", "_quality")
     )

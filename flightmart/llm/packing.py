@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import numbered, stored
+from flightmart.llm.staging import numbered
 
 # Buckets, and tokens a padded batch may hold.
 BUCKETS = 16
@@ -70,11 +70,11 @@ def pack(
     batch holds as many documents as fit ``batch_tokens`` at their padded
     length, and one if a single document is longer. Empty texts go to the
     shortest bucket. ``order`` names columns that tell documents apart;
-    repeated rows are placed one by one. No rows give no rows.
+    repeated rows are placed one by one. No rows give no rows. ``documents``
+    is read twice and must give the same rows each time, as a table does.
     """
-    measured = stored(
-        documents.drop("padded_length", "batch", "place").withColumn("_length", F.coalesce(length, F.lit(0)).cast("long")),
-        "measured",
+    measured = documents.drop("padded_length", "batch", "place").withColumn(
+        "_length", F.coalesce(length, F.lit(0)).cast("long")
     )
     histogram = (
         measured.select(F.greatest(_counted_as(F.col("_length")), F.lit(1)).alias("bound"))
