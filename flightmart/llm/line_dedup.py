@@ -81,4 +81,4 @@ def html_lines(html: Column) -> Column:
     """The visible text of raw HTML, one line per element."""
     hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
     bare = F.regexp_replace(F.regexp_replace(html, hidden, "\n"), r"<[^>]*>", "\n")
-    return F.trim(F.regexp_replace(bare, r"\s*\n\s*", "\n"))
+    return F.trim(F.regexp_replace(bare, r"\s*\n\s*", "\n"), F.lit(" \n"))
