@@ -8,12 +8,14 @@ wrap take DataFrames and column arguments and work on any source.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart import schemas
 from flightmart.operators import quality
+from flightmart.operators.dimensions import fits_broadcast
 from flightmart.plans import ledger as ledger_ops
 from flightmart.plans import backfill, load, reports, views
 from flightmart.functions import event_date
@@ -31,6 +33,7 @@ from flightmart.sources.tables import (
     read_flights,
     read_landed_lines,
     read_ledger,
+    read_table,
     table_path,
 )
 from flightmart.workspace import new_run_dir
@@ -69,9 +72,9 @@ def monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_flights(curated(spark, data_dir))
 
 
-def on_time_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's share of flights that arrived on time."""
-    return reports.on_time_ratio(curated(spark, data_dir))
+def on_time_ratio(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Each carrier's share of flights that arrived on time, in one year if given."""
+    return reports.on_time_ratio(curated(spark, data_dir), year)
 
 
 def on_time_ratio_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +190,8 @@ def approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights curation drops, with the codes that failed to match."""
-    return quality.unmatched_flights(*load_inputs(spark, data_dir))
+    """Quarantines the flights curation drops, with the codes that failed to match."""
+    return _kept_apart(spark, quality.unmatched_flights(*load_inputs(spark, data_dir)), "unmatched-flights")
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +219,16 @@ def flight_feed_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.flight_feed_scan_quoted(landed_lines(spark, data_dir))
 
 
+def _kept_apart(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """Stores rows a load leaves out as a table of their own and reads it."""
+    target = new_run_dir(spark, label)
+    sinks.table_overwrite(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def feed_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that do not fit the flight schema."""
-    return feed.feed_parse_errors(landed_lines(spark, data_dir))
+    """Quarantines the landed lines that do not fit the flight schema."""
+    return _kept_apart(spark, feed.feed_parse_errors(landed_lines(spark, data_dir)), "misfit-lines")
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,37 +285,40 @@ def ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_ops.ledger_close(ledger, ledger_ops.ledger_pending(ledger))
 
 
-def next_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(``etl_name``, ``mark``) each pending run would leave after loading:
-    the latest curated date past its mark, else its old mark; refused runs
-    are left out."""
-    plan = load.plan_runs(ledger_ops.ledger_pending(run_history(spark, data_dir)))
-    last_day = curated(spark, data_dir).agg(F.max("event_date")).first()[0]
-    last = F.lit(last_day).cast("date")
-    later = last.isNotNull() & (F.col("mark_in").isNull() | (last > F.col("mark_in")))
-    return plan.where(F.col("error").isNull()).select(
-        "etl_name", F.when(later, last).otherwise(F.col("mark_in")).alias("mark")
-    )
-
-
 def ledger_open(
     spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
 ) -> DataFrame:
-    """Successor rows for every pending run, carrying the mark loading it would leave."""
+    """Appends the next pending run of every finished job to a copy of the
+    ledger and returns the appended rows. A job the ledger lacks gets a
+    full-load seed row, whatever mark it reports."""
     ledger = run_history(spark, data_dir)
-    return ledger_ops.ledger_open(ledger, next_marks(spark, data_dir), clock or _now())
+    finished = read_table(spark, table_path(data_dir, "finished_runs"), schemas.FINISHED_RUNS)
+    known = ledger.select("etl_name").distinct()
+    target = new_run_dir(spark, "ledger")
+    sinks.table_overwrite(ledger, target)
+    stored = spark.read.schema(schemas.LEDGER).parquet(target)
+    last = ledger_ops.max_id(stored)
+    opened = ledger_ops.ledger_open(
+        ledger,
+        finished.join(known, "etl_name", "left_semi"),
+        clock or _now(),
+        finished.select("etl_name"),
+    )
+    sinks.table_append(opened, target)
+    return spark.read.schema(schemas.LEDGER).parquet(target).where(F.col("id") > last)
 
 
 def failure_log(
     spark: SparkSession, data_dir: str, clock: dt.datetime | None = None
 ) -> DataFrame:
-    """The failure log after logging every pending run a cycle would refuse
-    (a delta without a valid filter column or mark)."""
-    plan = load.plan_runs(ledger_ops.ledger_pending(run_history(spark, data_dir)))
-    failures = plan.where(F.col("error").isNotNull()).select(
-        "etl_name", "run_id", F.col("error").alias("message")
-    )
-    return ledger_ops.failure_log_append(exception_log(spark, data_dir), failures, clock or _now())
+    """Appends the failures not yet logged to a copy of the failure log and
+    returns the whole log."""
+    log = exception_log(spark, data_dir)
+    failures = read_table(spark, table_path(data_dir, "failed_runs"), schemas.FAILED_RUNS)
+    target = new_run_dir(spark, "failure-log")
+    sinks.table_overwrite(log, target)
+    sinks.table_append(ledger_ops.failure_rows(log, failures, clock or _now()), target)
+    return spark.read.schema(schemas.FAILURE_LOG).parquet(target)
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +364,24 @@ def incremental_run(
 ) -> DataFrame:
     """One load cycle for every job with a pending run, into a fresh store."""
     store = new_store(spark, data_dir)
-    return load.incremental_run(spark, curated(spark, data_dir), store, clock or _now())
+    return load.incremental_run(spark, lambda: curated(spark, data_dir), store, clock or _now())
+
+
+def missing_source_cycle(
+    spark: SparkSession, data_dir: str, clock: dt.datetime = dt.datetime(2019, 1, 1)
+) -> DataFrame:
+    """What a load cycle logs whose flights cannot be opened: one failure per
+    pending run. Ledger and targets stay as they were."""
+    store = new_store(spark, data_dir)
+    _, airlines, airports = load_inputs(spark, data_dir)
+    missing = posixpath.join(store.root, "no-such-source")
+    try:
+        load.incremental_run(
+            spark, lambda: curate_flights(read_flights(spark, missing), airlines, airports), store, clock
+        )
+    except load.LoadError:
+        return store.failure_changes().select(*schemas.FAILURE_LOG_COLUMNS)
+    raise AssertionError("a cycle without its source must fail")
 
 
 def full_load(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
@@ -359,7 +389,7 @@ def full_load(spark: SparkSession, data_dir: str, clock: dt.datetime | None = No
     store = new_store(spark, data_dir)
     first = ledger_ops.ledger_pending(store.ledger()).orderBy("etl_name").limit(1).collect()
     job, run = (first[0]["etl_name"], first[0]) if first else (None, None)
-    return load.full_load(spark, curated(spark, data_dir), store, job, clock or _now(), run)
+    return load.full_load(spark, lambda: curated(spark, data_dir), store, job, clock or _now(), run)
 
 
 def delta_load(
@@ -367,9 +397,11 @@ def delta_load(
     data_dir: str,
     mark: str | dt.date = reports.DEFAULT_LATE_MARK,
     clock: dt.datetime | None = None,
+    load_id: int | None = None,
 ) -> DataFrame:
     """A delta past ``mark`` for the first pending job whose filter column is
-    EVENT_DATE, into a fresh store; returns the rows it loaded."""
+    EVENT_DATE, or for its run ``load_id``, into a fresh store; returns the
+    rows it loaded."""
     store = new_store(spark, data_dir)
     pending = ledger_ops.ledger_pending(store.ledger())
     job = (
@@ -377,7 +409,9 @@ def delta_load(
         .agg(F.min("etl_name"))
         .first()[0]
     )
-    return load.delta_load(spark, curated(spark, data_dir), store, job, mark, clock or _now())
+    return load.delta_load(
+        spark, lambda: curated(spark, data_dir), store, job, mark, clock or _now(), load_id
+    )
 
 
 # DuckDB statement giving delta_load's rows with its default mark.
@@ -437,19 +471,22 @@ def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.report_view_counts(spark, curated(spark, data_dir))
 
 
-# The on-time report as report readers send it: two aggregates joined.
-ON_TIME_REPORT_QUERY = (
-    "WITH total_flights AS (SELECT count(1) AS total_count, airline_name "
-    "FROM airline_aggregated GROUP BY airline_name), "
-    "on_time_flights AS (SELECT count(1) AS ontime_count, airline_name "
-    "FROM airline_aggregated WHERE arrival_delay <= 0 GROUP BY airline_name) "
-    "SELECT otf.ontime_count / tf.total_count AS ontime_percnt, tf.airline_name "
-    "FROM total_flights tf JOIN on_time_flights otf ON tf.airline_name = otf.airline_name"
+# Delayed departures by the state they leave from, worst first.
+DELAYS_BY_STATE_QUERY = (
+    "SELECT origin_airport_state AS state, count(*) AS departures, "
+    "count_if(departure_delay > 0) AS late_departures "
+    "FROM airline_aggregated WHERE cancelled = 0 GROUP BY ALL ORDER BY late_departures DESC, state"
+)
+# DuckDB statement giving the same rows over the input tables.
+DELAYS_BY_STATE_SQL = reports.over_curated(
+    "SELECT origin_airport_state AS state, CAST(count(*) AS BIGINT) AS departures, "
+    "CAST(count(*) FILTER (WHERE departure_delay > 0) AS BIGINT) AS late_departures "
+    "FROM curated WHERE cancelled = 0 GROUP BY origin_airport_state"
 )
 
 
 def table_query_scan_job(
-    spark: SparkSession, data_dir: str, query: str = ON_TIME_REPORT_QUERY
+    spark: SparkSession, data_dir: str, query: str = DELAYS_BY_STATE_QUERY
 ) -> DataFrame:
     """Runs query text over the loaded tables and the curated table, which
     is registered as ``airline_aggregated``."""
@@ -466,19 +503,24 @@ def table_query_scan_job(
 # --- streams ----------------------------------------------------------------------
 
 
+def _stream_path(data_dir: str, name: str) -> str:
+    """A table as a stream's source. A stream cannot read a single file by
+    its path; as a glob, the path stands for one file or a folder of them."""
+    return posixpath.join(data_dir, f"{{{name}.parquet}}")
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the landed lines into a typed flights table; returns the table."""
     return streams.run_feed_ingest(
         spark,
-        data_dir,
+        _stream_path(data_dir, "landed_lines"),
         new_run_dir(spark, "stream-feed"),
-        file_filter="landed_lines.parquet",
     )
 
 
 def _stream_inputs(spark: SparkSession, data_dir: str):
     _, airlines, airports = load_inputs(spark, data_dir)
-    return data_dir, airlines, airports
+    return _stream_path(data_dir, "flights"), airlines, airports
 
 
 def stream_curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,7 +529,6 @@ def stream_curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         *_stream_inputs(spark, data_dir),
         new_run_dir(spark, "stream-curate"),
-        file_filter="flights.parquet",
     )
 
 
@@ -497,7 +538,6 @@ def stream_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         *_stream_inputs(spark, data_dir),
         new_run_dir(spark, "stream-monthly"),
-        file_filter="flights.parquet",
     )
 
 
@@ -507,7 +547,6 @@ def stream_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         *_stream_inputs(spark, data_dir),
         new_run_dir(spark, "stream-daily"),
-        file_filter="flights.parquet",
     )
 
 
@@ -517,7 +556,6 @@ def stream_watermarked_daily_counts(spark: SparkSession, data_dir: str) -> DataF
         spark,
         *_stream_inputs(spark, data_dir),
         new_run_dir(spark, "stream-watermark"),
-        file_filter="flights.parquet",
     )
 
 
@@ -529,7 +567,7 @@ def monthly_backfill(
 ) -> DataFrame:
     """Backfills a fresh curated target month by month; one row per cycle."""
     return backfill.monthly_backfill(
-        spark, curated(spark, data_dir), new_run_dir(spark, "backfill"), clock or _now()
+        spark, *load_inputs(spark, data_dir), new_run_dir(spark, "backfill"), clock or _now()
     )
 
 
@@ -591,7 +629,7 @@ def join_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their carrier name in place of the carrier code."""
     flights, airlines, _ = load_inputs(spark, data_dir)
     columns = [c for c in schemas.FLIGHT_COLUMNS if c != "airline"] + ["airline_name"]
-    return curate_join_airline(flights, airlines).select(*columns)
+    return curate_join_airline(flights, airlines, fits_broadcast(airlines)).select(*columns)
 
 
 def _airport_columns(role: str) -> list[str]:
@@ -601,15 +639,15 @@ def _airport_columns(role: str) -> list[str]:
 def join_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their origin airport's details."""
     flights, _, airports = load_inputs(spark, data_dir)
-    return curate_join_origin(flights, airports).select(*_airport_columns("origin_airport"))
+    joined = curate_join_origin(flights, airports, fits_broadcast(airports))
+    return joined.select(*_airport_columns("origin_airport"))
 
 
 def join_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their destination airport's details."""
     flights, _, airports = load_inputs(spark, data_dir)
-    return curate_join_destination(flights, airports).select(
-        *_airport_columns("destination_airport")
-    )
+    joined = curate_join_destination(flights, airports, fits_broadcast(airports))
+    return joined.select(*_airport_columns("destination_airport"))
 
 
 def join_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ A global ``row_number()`` window would move every row into a single
 partition. Instead rows are range-partitioned by the ordering columns,
 numbered within each partition, and shifted by the row counts of the
 partitions before them; only one count per partition reaches a single task.
-Inputs proven small by a bounded count are numbered directly.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs of at most this many rows are numbered in a single task.
-SMALL_ROWS = 10_000
+from flightmart.workspace import shared_dir
 
 
 def assign_ids(
@@ -29,15 +27,20 @@ def assign_ids(
     ``start`` is typically the current maximum id of the table the rows
     join. The order columns should identify rows uniquely for the numbering
     to repeat exactly on a rerun.
+
+    The partitioned rows are checkpointed before they are counted. Range
+    bounds come from a sample, so partitioning twice, once for the counts and
+    once for the rows, could give an id to two rows.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     base = F.lit(int(start)).cast("long")
-    if partitions is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
-        # Proven small: numbering in one task is cheaper than three stages.
-        numbered = df.withColumn("_pos", F.row_number().over(Window.orderBy(*order_cols)))
-        return numbered.withColumn(id_column, (base + F.col("_pos")).cast("long")).drop("_pos")
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     within = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     )

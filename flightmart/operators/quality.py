@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart import schemas
+from flightmart.operators.dimensions import bounded_broadcast
 from flightmart.functions import strip_spaces
 from flightmart.operators.dimensions import DEFAULT_BROADCAST_ROWS, all_fit_broadcast
 
@@ -117,10 +118,17 @@ DIMENSION_CONFLICTS_SQL = (
 
 def duplicate_rows(df: DataFrame, columns: list[str], count_column: str = "copies") -> DataFrame:
     """Distinct rows over ``columns`` that occur two or more times, with their
-    number of copies. NULL equals NULL. Repeats are counted per task before
-    the shuffle, so heavily repeated rows do not pile up in one task."""
+    number of copies. NULL equals NULL.
+
+    Most rows are distinct, so row hashes are counted first and only rows
+    whose hash repeats are compared in full. Repeats are counted per task
+    before each shuffle, so heavily repeated rows do not pile up in one task.
+    """
+    row_hash = F.xxhash64(*columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    suspects = df.withColumn("_hash", row_hash).join(bounded_broadcast(repeated), "_hash", "left_semi")
     return (
-        df.groupBy(*columns)
+        suspects.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias(count_column))
         .where(F.col(count_column) >= 2)
     )

@@ -1,13 +1,10 @@
 """Month-by-month backfill of the curated target, and merging a delta's
 counts into a stored monthly report.
 
-Backfill: flights are offered as (year, month) batches in calendar order;
-cycle 1 is a full load of its batch and each later cycle a delta over its
-own batch past the mark the previous cycle left. A cycle's outgoing mark is
-the latest date loaded so far, which is the running maximum of the batches'
-latest dates, so every cycle's input mark follows from one aggregate over
-the months. All cycles' rows then go out in one write partitioned by cycle
-run, and the ledger gets one closed run per cycle plus the pending next one.
+Backfill: flights are offered as (year, month) batches in calendar order.
+Each batch is one load cycle: its rows past the mark are appended to the
+target, the next mark is read from what was written, and the ledger gets the
+closed run and its successor.
 """
 
 from __future__ import annotations
@@ -15,129 +12,87 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightmart import schemas
-from flightmart.operators.dimensions import bounded_broadcast
-from flightmart.operators.ids import assign_ids
 from flightmart.plans import reports
-from flightmart.plans.curate import CURATED_FLIGHTS_SQL, after_mark, parse_mark
-
-# Most calendar months a backfill sends whole to every executor (a century).
-MONTHS_BROADCAST_ROWS = 1200
-
+from flightmart.plans.curate import CURATED_FLIGHTS_SQL, after_mark, curate_flights, parse_mark
+from flightmart.sources import sinks
+from flightmart.workspace import shared_dir
+
+BACKFILL_JOB = "monthly-backfill"
+CYCLES = T.StructType(
+    [
+        T.StructField("cycle", T.IntegerType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("mark_in", T.DateType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("mark_out", T.DateType()),
+    ]
+)
 
-def backfill_cycles(curated: DataFrame) -> DataFrame:
-    """One row per (year, month) batch in calendar order: ``cycle``,
-    ``year``, ``month``, ``mark_in`` (NULL for cycle 1) and ``mark_out``.
 
-    The months table is an aggregate of the fact (one row per month), so the
-    calendar-ordered window over it handles a bounded number of rows.
-    """
-    months = curated.groupBy("year", "month").agg(F.max("event_date").alias("_last"))
-    order = Window.orderBy("year", "month")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cycles = months.select(
-        F.row_number().over(order).cast("int").alias("cycle"),
-        "year",
-        "month",
-        F.max("_last").over(so_far).alias("mark_out"),
-    )
-    return cycles.select(
-        "cycle",
-        "year",
-        "month",
-        F.lag("mark_out").over(Window.orderBy("cycle")).alias("mark_in"),
-        "mark_out",
-    )
+def _ledger_row(run_id: int, mark: dt.date | None, active: str, clock: dt.datetime) -> tuple:
+    full = "Y" if mark is None else "N"
+    value = mark.isoformat() if mark else None
+    return (run_id, BACKFILL_JOB, "N", full, active, clock, schemas.MARK_COLUMN, value, None, None)
 
 
 def monthly_backfill(
-    spark: SparkSession, curated: DataFrame, root: str, clock: dt.datetime
+    spark: SparkSession,
+    flights: DataFrame,
+    airlines: DataFrame,
+    airports: DataFrame,
+    root: str,
+    clock: dt.datetime,
 ) -> DataFrame:
-    """Backfills a curated target under ``root`` month by month.
+    """Loads a fresh curated target month by month.
+
+    A month is one cycle, also if all its flights drop. While no date has been
+    loaded, a cycle takes all curated rows of its month, undated ones included;
+    later ones take those dated after the latest date loaded so far. The filter
+    on year and month reaches the scan, so flights are read about once overall.
 
     Returns one row per cycle: ``cycle, year, month, mark_in, rows_loaded,
-    mark_out``; ``rows_loaded`` is counted from the rows written. The target
-    is ``root/target`` partitioned by ``load_id`` (the cycle's ledger id) and
-    the ledger ``root/ledger``.
+    mark_out``, counted from the rows written. The target is ``root/target``,
+    partitioned by ``load_id`` (the cycle's ledger id). The ledger is
+    ``root/ledger``: each cycle adds its closed run, the last one also the run
+    that is pending next.
     """
-    cycles = backfill_cycles(curated).checkpoint(eager=True)
-    runs = assign_ids(cycles, ["cycle"], 0, id_column="load_id").checkpoint(eager=True)
-    side = bounded_broadcast(runs, MONTHS_BROADCAST_ROWS)
-    loads = curated.join(side, ["year", "month"]).where(
-        (F.col("cycle") == 1) | (F.col("event_date") > F.col("mark_in"))
-    )
-    target = posixpath.join(root, "target")
-    (
-        loads.select(*schemas.CURATED_COLUMNS, "load_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(target)
-    )
-    written = (
-        spark.read.parquet(target)
-        .groupBy("load_id")
-        .agg(F.count(F.lit(1)).alias("rows_loaded"))
-    )
-    outcome = runs.join(written, "load_id", "left").select(
-        "cycle",
-        "year",
-        "month",
-        "mark_in",
-        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-        "mark_out",
-        "load_id",
-    )
-    outcome = outcome.checkpoint(eager=True)
-    first = F.col("cycle") == 1
-    closed = outcome.select(
-        F.col("load_id").alias("id"),
-        F.lit("monthly-backfill").alias("etl_name"),
-        F.lit("N").alias("skip_execution"),
-        F.when(first, F.lit("Y")).otherwise(F.lit("N")).alias("full_load"),
-        F.lit("N").alias("is_active"),
-        F.lit(clock).cast("timestamp").alias("run_date"),
-        F.lit(schemas.MARK_COLUMN).alias("filter_col1_name"),
-        F.when(first, F.lit(None)).otherwise(F.date_format("mark_in", "yyyy-MM-dd")).alias(
-            "filter_col1_value"
-        ),
-        F.lit(None).cast("string").alias("filter_col2_name"),
-        F.lit(None).cast("string").alias("filter_col2_value"),
-    )
-    last = outcome.agg(F.max_by("mark_out", "cycle"), F.max("load_id")).first()
-    successor = spark.createDataFrame(
-        [
-            (
-                (last[1] or 0) + 1,
-                "monthly-backfill",
-                "N",
-                "Y" if last[0] is None else "N",
-                "Y",
-                clock,
-                schemas.MARK_COLUMN,
-                last[0].isoformat() if last[0] is not None else None,
-                None,
-                None,
-            )
-        ],
-        schemas.LEDGER,
-    )
-    closed.unionByName(successor).write.mode("overwrite").parquet(posixpath.join(root, "ledger"))
-    return outcome.drop("load_id")
+    curated = curate_flights(flights, airlines, airports)
+    target, ledger = posixpath.join(root, "target"), posixpath.join(root, "ledger")
+    # One row per calendar month, however many flights there are.
+    months = flights.select("year", "month").distinct().orderBy("year", "month").collect()
+    cycles, mark = [], None
+    for cycle, (year, month) in enumerate(months, start=1):
+        batch = curated.where(F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+        load = posixpath.join(target, f"load_id={cycle}")
+        sinks.table_overwrite(after_mark(batch, mark), load)
+        loaded, last = (
+            spark.read.schema(schemas.CURATED).parquet(load).agg(F.count(F.lit(1)), F.max("event_date")).first()
+        )
+        cycles.append((cycle, year, month, mark, loaded, last or mark))
+        closed = spark.createDataFrame([_ledger_row(cycle, mark, "N", clock)], schemas.LEDGER)
+        sinks.table_append(closed, ledger)
+        mark = last or mark
+    pending = spark.createDataFrame([_ledger_row(len(months) + 1, mark, "Y", clock)], schemas.LEDGER)
+    sinks.table_append(pending, ledger)
+    return spark.createDataFrame(cycles, CYCLES)
 
 
 MONTHLY_BACKFILL_SQL = (
     f"WITH curated AS ({CURATED_FLIGHTS_SQL}), "
-    "m AS (SELECT year, month, max(event_date) AS last FROM curated GROUP BY year, month), "
+    "m AS (SELECT b.year, b.month, (SELECT max(event_date) FROM curated c WHERE c.year = b.year "
+    "AND c.month = b.month) AS last FROM (SELECT DISTINCT year, month FROM flights) b), "
     "c AS (SELECT CAST(row_number() OVER (ORDER BY year, month) AS INTEGER) AS cycle, year, month, "
     "max(last) OVER (ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
     "AS mark_out FROM m), "
     "d AS (SELECT cycle, year, month, lag(mark_out) OVER (ORDER BY cycle) AS mark_in, mark_out FROM c) "
     "SELECT cycle, year, month, mark_in, (SELECT count(*) FROM curated x WHERE x.year = d.year "
-    "AND x.month = d.month AND (d.cycle = 1 OR x.event_date > d.mark_in))::BIGINT AS rows_loaded, "
+    "AND x.month = d.month AND (d.mark_in IS NULL OR x.event_date > d.mark_in))::BIGINT AS rows_loaded, "
     "mark_out FROM d"
 )
 
@@ -173,16 +128,21 @@ def monthly_flights_upsert(
     """Stores the monthly report over rows up to ``mark`` (and undated rows),
     then merges the counts of the delta past ``mark`` into it.
 
-    Parquet has no in-place update, so the merged report is written as the
-    report's next version; only report-sized data is shuffled, never the
-    rows already counted. Returns the merged report as read back.
+    The report is partitioned by month, and the merge rewrites only the months
+    the delta has rows in. Only report-sized data is shuffled, never the rows
+    already counted. Returns the merged report as read back.
     """
     day = parse_mark(mark)
+    shared_dir(spark)
     report = posixpath.join(root, "monthly_flights")
     earlier = curated.where(F.col("event_date").isNull() | (F.col("event_date") <= F.lit(day)))
-    reports.monthly_flights(earlier).write.mode("overwrite").parquet(posixpath.join(report, "v1"))
-    stored = spark.read.parquet(posixpath.join(report, "v1"))
-    delta = reports.monthly_flights(after_mark(curated, day))
-    merged = merge_counts(stored, delta, _MONTHLY_KEYS, "flight_count")
-    merged.write.mode("overwrite").parquet(posixpath.join(report, "v2"))
-    return spark.read.parquet(posixpath.join(report, "v2")).select("flight_count", *_MONTHLY_KEYS)
+    months = ["year", "month"]
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    sinks.table_overwrite(reports.monthly_flights(earlier), report, partition_by=months)
+    delta = reports.monthly_flights(after_mark(curated, day)).checkpoint(eager=True)
+    stored = spark.read.schema(delta.schema).parquet(report)
+    touched = stored.join(delta.select(*months).distinct(), months, "left_semi")
+    # Fixed first: the write replaces the partitions that the merge reads.
+    merged = merge_counts(touched, delta, _MONTHLY_KEYS, "flight_count").checkpoint(eager=True)
+    sinks.table_overwrite(merged, report, partition_by=months, options=dynamic)
+    return spark.read.schema(delta.schema).parquet(report).select("flight_count", *_MONTHLY_KEYS)

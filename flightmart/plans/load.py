@@ -24,13 +24,15 @@ last by writing its ledger version. Until that commit nothing it wrote is
 visible: a job's target is read through the loads the ledger has closed,
 from the job's latest full load on. A stop between any two writes leaves the
 same runs pending, and rerunning rewrites the same partitions with the same
-ids. Batches no committed load names are left in place for a later cleanup.
+ids. Batches no committed load names stay in place;
+``LoadStore.unused_batches`` lists them for a cleanup.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -157,30 +159,40 @@ class LoadStore:
     def committed_loads(self) -> DataFrame:
         """(``etl_name``, ``load_id``, ``version``, ``mode``, ``mark_in``) of the
         loads that make up each job's target: runs the ledger closed as
-        loaded (the newest load of a run replayed later), from the job's
-        latest full load on."""
-        closed = self.ledger().where(F.col("is_active") == "N").select(
-            "etl_name", F.col("id").alias("run_id")
+        loaded, from the job's latest full load on. A run that was replayed
+        counts by its newest load, but keeps the place in which it was first
+        closed, so replaying an old delta never adds it to a later full load."""
+        closed = (
+            self.ledger_changes()
+            .where(F.col("is_active") == "N")
+            .groupBy("etl_name", F.col("id").alias("run_id"))
+            .agg(F.min("version").alias("_closed"))
         )
         loaded = (
             self.cycles()
             .where(F.col("status") == "loaded")
-            .join(closed, ["etl_name", "run_id"], "left_semi")
             .groupBy("etl_name", "run_id")
             .agg(F.max_by(F.struct("version", "mode", "mark_in"), "version").alias("_load"))
             .select("etl_name", "run_id", "_load.*")
+            .join(closed, ["etl_name", "run_id"])
         )
         base = (
             loaded.where(F.col("mode") == "full")
             .groupBy("etl_name")
-            .agg(F.max("version").alias("_base"))
+            .agg(F.max("_closed").alias("_base"))
         )
         return (
             loaded.join(base, "etl_name", "left")
-            .where(F.col("_base").isNull() | (F.col("version") >= F.col("_base")))
+            .where(F.col("_base").isNull() | (F.col("_closed") >= F.col("_base")))
             .select("etl_name", F.col("run_id").alias("load_id"), "version", "mode", "mark_in")
         )
 
+    def unused_batches(self) -> DataFrame:
+        """``version`` of every stored batch that no job's target reads any
+        more; their folders may be deleted while no cycle runs."""
+        written = self.batches().select("version").distinct()
+        return written.join(self.committed_loads().select("version"), "version", "left_anti")
+
     def _read_loads(self, loads: DataFrame) -> DataFrame:
         side = bounded_broadcast(loads, LOADS_BROADCAST_ROWS)
         return _loaded_part(self.batches().join(side, "version"))
@@ -252,10 +264,10 @@ def _rows_after_marks(
     """Per valid run (``etl_name``, ``run_id``, ``mode``, ``mark_in``): the
     number of batch rows it loads and the latest date among them.
 
-    Rows after a mark are the dated rows less those on or before it. A dense
-    calendar of cumulative daily counts, one row per day of the batch's span,
-    turns that into an equality join on the mark, so the cost grows with
-    days plus runs, never with rows times runs.
+    Rows after a mark are the dated rows less those on or before it. Cumulative
+    counts over the days and marks that occur turn that into an equality join
+    on the mark, so the cost grows with days plus runs, never with rows times
+    runs.
     """
     per_day = batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     is_dated = F.col("event_date").isNotNull()
@@ -279,16 +291,17 @@ def _rows_after_marks(
         )
         return full.unionByName(empty)
     daily = per_day.where(is_dated)
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("event_date")
+    # Only days and marks that occur: one mistyped year adds one row, not an era.
+    points = daily.select("event_date", "_n").unionByName(
+        deltas.where(F.col("mark_in").isNotNull()).select(
+            F.col("mark_in").alias("event_date"), F.lit(0).cast("long").alias("_n")
+        )
     )
     upto = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     calendar = (
-        days.join(daily, "event_date", "left")
-        .select(
-            F.col("event_date").alias("mark_in"),
-            F.sum(F.coalesce("_n", F.lit(0))).over(upto).alias("_on_or_before"),
-        )
+        points.groupBy("event_date")
+        .agg(F.sum("_n").alias("_n"))
+        .select(F.col("event_date").alias("mark_in"), F.sum("_n").over(upto).alias("_on_or_before"))
     )
     joined = deltas.join(bounded_broadcast(calendar, LOADS_BROADCAST_ROWS), "mark_in", "left")
     mark = F.col("mark_in")
@@ -390,12 +403,16 @@ def run_loads(
         .withColumn("is_active", F.lit("N"))
         .select(*schemas.LEDGER_COLUMNS)
     )
+    # A run that is loaded again keeps the successor it has.
+    open_runs = ledger.where(F.col("is_active") != "N").select("etl_name", F.col("id").alias("run_id"))
     successors = successor_rows(
         ledger,
-        loaded.select("etl_name", F.col("mark_out").alias("mark")),
+        loaded.join(open_runs, ["etl_name", "run_id"], "left_semi").select(
+            "etl_name", F.col("mark_out").alias("mark")
+        ),
         clock,
         start_id=max_id(ledger),
-    )
+    ).unionByName(_moved_marks(ledger, loaded))
     _write_version(
         closes.unionByName(successors)
         .withColumn("version", F.lit(version).cast("long"))
@@ -406,35 +423,90 @@ def run_loads(
     return outcomes.select(*CYCLE_COLUMNS)
 
 
+def _moved_marks(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Pending successors of runs that were loaded again, with the mark the
+    new load leaves. A successor follows the job's last closed run; where
+    later runs have closed since, the pending mark is theirs and stays."""
+    last = (
+        ledger.where(F.col("is_active") == "N").groupBy("etl_name").agg(F.max("id").alias("run_id"))
+    )
+    again = loaded.join(last, ["etl_name", "run_id"], "left_semi").select(
+        "etl_name", "run_id", F.col("mark_out").alias("_mark")
+    )
+    moved = (
+        ledger_pending(ledger)
+        .join(again, "etl_name")
+        .where((F.col("id") > F.col("run_id")) & F.col("_mark").isNotNull())
+        .withColumn("full_load", F.lit("N"))
+        .withColumn("filter_col1_name", F.lit(schemas.MARK_COLUMN))
+        .withColumn("filter_col1_value", F.date_format("_mark", "yyyy-MM-dd"))
+    )
+    return moved.select(*schemas.LEDGER_COLUMNS)
+
+
+# Curated rows, or a function that opens their source. A function is called
+# inside the load, so that a source which cannot be read is logged as well.
+Source = DataFrame | Callable[[], DataFrame]
+
+
+def _opened(source: Source) -> DataFrame:
+    return source() if callable(source) else source
+
+
 def incremental_run(
     spark: SparkSession,
-    curated: DataFrame,
+    curated: Source,
     store: LoadStore,
     clock: dt.datetime,
 ) -> DataFrame:
     """One ledger-driven cycle for every job with a pending run: full or
     delta load, close the run, open the next, log refusals. Returns one row
     per job: ``etl_name, run_id, mode, mark_in, rows_loaded, mark_out,
-    status``. Jobs with nothing pending do nothing."""
-    plan = plan_runs(ledger_pending(store.ledger()))
-    return run_loads(spark, curated, plan, store, clock)
+    status``. Jobs with nothing pending do nothing.
+
+    If the cycle fails as a whole, every pending run gets a failure-log row
+    (one row with run id 0 if the ledger cannot be read either), ledger and
+    targets stay as they were, and a :class:`LoadError` is raised.
+    """
+    pending = None
+    try:
+        pending = ledger_pending(store.ledger())
+        return run_loads(spark, _opened(curated), plan_runs(pending), store, clock)
+    except Exception as error:
+        message = f"load cycle failed: {error}"
+        if pending is None:
+            _log_and_raise(store, "incremental-run", None, message, clock)
+        runs = pending.select("etl_name", F.col("id").alias("run_id"), F.lit(message).alias("message"))
+        _log_failures(store, runs, clock)
+        raise LoadError(message) from error
 
 
-def _log_and_raise(store: LoadStore, etl_name: str, run_id: int | None, message: str, clock) -> None:
+def _log_failures(store: LoadStore, failures: DataFrame, clock: dt.datetime) -> None:
+    """Appends (``etl_name``, ``run_id``, ``message``) to the failure log."""
+    shared_dir(store.spark)
     log_before = store.failure_log()
     start = max_id(log_before)
-    failure = store.spark.createDataFrame(
-        [(etl_name, run_id, message)], "etl_name string, run_id long, message string"
-    )
-    rows = failure_rows(log_before, failure, clock, start_id=start)
+    rows = failure_rows(log_before, failures, clock, start_id=start)
     _write_version(
         rows.withColumn("batch", F.lit(f"refusal-{start + 1:012d}")).checkpoint(eager=True),
         posixpath.join(store.root, "failure_changes"),
         ["batch"],
     )
+
+
+def _log_and_raise(store: LoadStore, etl_name: str, run_id: int | None, message: str, clock) -> None:
+    failure = store.spark.createDataFrame(
+        [(etl_name, run_id, message)], "etl_name string, run_id long, message string"
+    )
+    _log_failures(store, failure, clock)
     raise LoadError(message)
 
 
+def _run_by_id(store: LoadStore, etl_name: str, run_id: int):
+    """The job's ledger row with this id, or None."""
+    return store.ledger().where((F.col("etl_name") == F.lit(etl_name)) & (F.col("id") == F.lit(run_id))).first()
+
+
 def _pending_run(store: LoadStore, etl_name: str):
     rows = (
         ledger_pending(store.ledger())
@@ -447,7 +519,7 @@ def _pending_run(store: LoadStore, etl_name: str):
 
 def full_load(
     spark: SparkSession,
-    curated: DataFrame,
+    curated: Source,
     store: LoadStore,
     etl_name: str,
     clock: dt.datetime,
@@ -465,7 +537,7 @@ def full_load(
         "etl_name string, run_id long, mode string, mark_in date, error string",
     )
     try:
-        run_loads(spark, curated, plan, store, clock)
+        run_loads(spark, _opened(curated), plan, store, clock)
     except Exception as error:
         _log_and_raise(store, etl_name, run["id"], f"full load failed: {error}", clock)
     return store.job_target(etl_name)
@@ -473,7 +545,7 @@ def full_load(
 
 def delta_load(
     spark: SparkSession,
-    curated: DataFrame,
+    curated: Source,
     store: LoadStore,
     etl_name: str,
     mark: str | dt.date,
@@ -485,18 +557,22 @@ def delta_load(
     with the latest loaded date (the old mark when nothing loaded).
 
     The mark and the run's filter column are checked before anything is
-    written; a refusal is logged and raised. ``load_id`` defaults to the
-    pending run's id. Returns the rows this load wrote, as read back.
+    written; a refusal is logged and raised. ``load_id`` names the run to load
+    and defaults to the job's pending one. A run that is already closed is
+    loaded again: its rows are replaced, and it gets no second successor. An id
+    the job's ledger lacks is refused. Returns the rows this load wrote, as
+    read back.
     """
-    run = _pending_run(store, etl_name)
-    run_id = load_id if load_id is not None else (run["id"] if run is not None else None)
+    run = _pending_run(store, etl_name) if load_id is None else _run_by_id(store, etl_name, load_id)
+    run_id = load_id if run is None else run["id"]
     try:
         day = parse_mark(mark if not isinstance(mark, str) else mark)
         if day is None:
             raise ValueError("a delta load needs a mark")
         column = run["filter_col1_name"] if run is not None else None
         if run is None:
-            raise ValueError(f"no pending run for {etl_name}")
+            named = "pending run" if load_id is None else f"run {load_id}"
+            raise ValueError(f"no {named} for {etl_name}")
         if column is None or column.upper() != schemas.MARK_COLUMN:
             raise ValueError(f"delta filter column is not EVENT_DATE: {column}")
     except ValueError as error:
@@ -506,7 +582,7 @@ def delta_load(
         "etl_name string, run_id long, mode string, mark_in date, error string",
     )
     try:
-        run_loads(spark, curated, plan, store, clock)
+        run_loads(spark, _opened(curated), plan, store, clock)
     except Exception as error:
         _log_and_raise(store, etl_name, run_id, f"delta load failed: {error}", clock)
     return store.load_rows(etl_name, run_id)

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import cancellation_label, is_delayed, is_on_time
+from flightmart.operators.dimensions import bounded_broadcast
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
 
 
@@ -169,27 +170,18 @@ ROUTES_FLOWN_ONCE_SQL = over_curated(
 
 def join_back_routes(curated: DataFrame, routes: DataFrame) -> DataFrame:
     """Curated rows of the given (origin, destination) routes."""
-    keys = routes.select("origin_airport", "destination_airport")
-    joined = curated.join(keys, ["origin_airport", "destination_airport"], "left_semi")
+    joined = curated.join(routes, ["origin_airport", "destination_airport"], "left_semi")
     return joined.select(*curated.columns)
 
 
 def once_flown_route_rows(curated: DataFrame) -> DataFrame:
     """The curated rows of once-flown routes.
 
-    Equal to joining the once-flown routes back to the fact
-    (:func:`join_back_routes`), but each such route has exactly one row, so
-    the row is carried through the route aggregate itself. The fact is never
-    shuffled by route, and a hub route holding a large share of the rows is
-    reduced to one partial row per task.
+    Routes are counted with a hash aggregate, which a hub route enters as one
+    partial count per task. The once-flown ones go back to the fact as a
+    broadcast if they prove few enough.
     """
-    others = [c for c in curated.columns if c not in ("origin_airport", "destination_airport")]
-    routes = (
-        curated.groupBy("origin_airport", "destination_airport")
-        .agg(_count().alias("_n"), F.min(F.struct(*others)).alias("_row"))
-        .where(F.col("_n") == 1)
-    )
-    return routes.select("origin_airport", "destination_airport", "_row.*").select(*curated.columns)
+    return join_back_routes(curated, bounded_broadcast(routes_flown_once(curated)))
 
 
 ONCE_FLOWN_ROUTE_ROWS_SQL = over_curated(
@@ -200,11 +192,8 @@ ONCE_FLOWN_ROUTE_ROWS_SQL = over_curated(
 
 
 def join_aggregates(curated: DataFrame) -> DataFrame:
-    """Each carrier's total flights paired with its on-time flights, as the
-    published on-time report builds them: two aggregates joined by name.
-
-    Carriers with no on-time flight are absent, as in the inner join.
-    """
+    """All flights and on-time flights of each carrier, counted apart and
+    joined by name. Carriers with no on-time flight are absent."""
     totals = curated.groupBy("airline_name").agg(_count().alias("total_count"))
     on_time = on_time_flights(curated).groupBy("airline_name").agg(_count().alias("ontime_count"))
     return totals.join(on_time, "airline_name")
@@ -219,18 +208,16 @@ JOIN_AGGREGATES_SQL = over_curated(
 
 
 def once_flown_route_flights(curated: DataFrame) -> DataFrame:
-    """The single flight of each once-flown route, with carrier, date and aircraft.
-
-    The route count and the flight's own columns come from the same
-    aggregate, so the fact is scanned once and never joined back to itself.
-    """
-    detail = F.struct("airline_name", "event_date", "flight_number", "tail_number", "cancelled")
-    routes = (
-        curated.groupBy("origin_airport", "destination_airport")
-        .agg(_count().alias("n"), F.min(detail).alias("flight"))
-        .where(F.col("n") == 1)
+    """The single flight of each once-flown route, with carrier, date and aircraft."""
+    return once_flown_route_rows(curated).select(
+        "origin_airport",
+        "destination_airport",
+        "airline_name",
+        "event_date",
+        "flight_number",
+        "tail_number",
+        "cancelled",
     )
-    return routes.select("origin_airport", "destination_airport", "flight.*")
 
 
 ONCE_FLOWN_ROUTE_FLIGHTS_SQL = over_curated(
@@ -244,13 +231,16 @@ ONCE_FLOWN_ROUTE_FLIGHTS_SQL = over_curated(
 def unique_routes_by_airline(curated: DataFrame) -> DataFrame:
     """Once-flown routes per carrier whose single flight it operated.
 
-    The carrier of a once-flown route is carried through the route aggregate
-    (its only row's name), which gives the same rows as joining the routes
-    back to the fact, with one scan.
+    Flights are first counted by route and carrier with a hash aggregate. The
+    carrier of a once-flown route is then read off that much smaller table,
+    with one scan of the fact.
     """
+    flown = curated.groupBy("origin_airport", "destination_airport", "airline_name").agg(
+        _count().alias("n")
+    )
     routes = (
-        curated.groupBy("origin_airport", "destination_airport")
-        .agg(_count().alias("n"), F.min("airline_name").alias("airline_name"))
+        flown.groupBy("origin_airport", "destination_airport")
+        .agg(F.sum("n").alias("n"), F.min("airline_name").alias("airline_name"))
         .where(F.col("n") == 1)
     )
     return (
@@ -410,26 +400,31 @@ ROUTE_TRAFFIC_SQL = over_curated(
 
 
 def airport_traffic(curated: DataFrame) -> DataFrame:
-    """Departures and arrivals per airport code seen in the curated table."""
-    departures = curated.select(
-        F.col("origin_airport").alias("airport_code"),
-        F.col("origin_airport_name").alias("airport_name"),
-        F.lit(1).alias("_dep"),
-        F.lit(0).alias("_arr"),
-    )
-    arrivals = curated.select(
-        F.col("destination_airport").alias("airport_code"),
-        F.col("destination_airport_name").alias("airport_name"),
-        F.lit(0).alias("_dep"),
-        F.lit(1).alias("_arr"),
-    )
+    """Departures and arrivals per airport code seen in the curated table.
+
+    Flights are counted once, by route. Each route's count then goes to its
+    two airports.
+    """
+    roles = ("origin_airport", "destination_airport")
+    routes = curated.groupBy(*roles, *(f"{role}_name" for role in roles)).agg(_count().alias("n"))
+    none = F.lit(0).cast("long")
+
+    def end(role: str, departures: Column, arrivals: Column) -> Column:
+        return F.struct(
+            F.col(role).alias("airport_code"),
+            F.col(f"{role}_name").alias("airport_name"),
+            departures.alias("departures"),
+            arrivals.alias("arrivals"),
+        )
+
+    ends = F.array(end(roles[0], F.col("n"), none), end(roles[1], none, F.col("n")))
     return (
-        departures.unionByName(arrivals)
+        routes.select(F.inline(ends))
         .groupBy("airport_code")
         .agg(
             F.max("airport_name").alias("airport_name"),
-            F.sum("_dep").cast("long").alias("departures"),
-            F.sum("_arr").cast("long").alias("arrivals"),
+            F.sum("departures").alias("departures"),
+            F.sum("arrivals").alias("arrivals"),
         )
     )
 

@@ -119,6 +119,13 @@ FAILURE_LOG = T.StructType(
 )
 FAILURE_LOG_COLUMNS = [f.name for f in FAILURE_LOG.fields]
 
+# Jobs whose load has just finished, with the latest date loaded, and failures
+# that are not in the failure log yet.
+FINISHED_RUNS = T.StructType([T.StructField("etl_name", _STR), T.StructField("mark", T.DateType())])
+FAILED_RUNS = T.StructType(
+    [T.StructField("etl_name", _STR), T.StructField("run_id", T.LongType()), T.StructField("message", _STR)]
+)
+
 # Width the failure log pads job names to, as its CHAR(60) column does.
 FAILURE_LOG_NAME_WIDTH = 60
 

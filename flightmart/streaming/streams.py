@@ -7,9 +7,10 @@
   batch is replayed after a restart.
 * Running counts keep their groups in the checkpointed state store. Each
   trigger emits only the groups it changed (update mode), and
-  ``foreachBatch`` replaces those groups in the stored report, rewriting only
-  the month partitions they fall in. Counts are absolute, so a replayed
-  batch writes the same values again.
+  ``foreachBatch`` stores them as a version of their own. A group's newest
+  version is its current count. Nothing that an earlier trigger wrote is
+  touched, so a stop in the middle of a write loses nothing, and a replayed
+  trigger writes its own version again.
 * The watermarked daily count closes each day once the event-time
   watermark passes it, emits it once, and drops rows that arrive later.
 """
@@ -36,15 +37,12 @@ def read_stream(
     path: str,
     schema: T.StructType,
     files_per_trigger: int | None = None,
-    file_filter: str | None = None,
 ) -> DataFrame:
-    """A stream of the rows of Parquet files arriving in folder ``path``,
-    optionally only files whose names match the glob ``file_filter``."""
+    """A stream of the rows of Parquet files arriving in folder ``path``, or
+    in whatever files and folders a glob ``path`` matches."""
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     return reader.load(path)
 
 
@@ -67,58 +65,30 @@ def append_to_table(
     return _start(writer, available_now)
 
 
-def upsert_changed_groups(
-    spark: SparkSession,
-    changed: DataFrame,
-    folder: str,
-    keys: list[str],
-    partition_by: list[str],
-    schema: T.StructType,
-) -> None:
-    """Replaces the stored rows of the groups in ``changed`` (matched on
-    ``keys``, NULL equal to NULL) and adds new groups, rewriting only the
-    ``partition_by`` partitions those groups fall in.
-
-    The counts are absolute running totals, so applying the same changed
-    groups twice, as a replayed micro-batch does, gives the same table.
-    """
-    changed = changed.select(*schema.fieldNames()).checkpoint(eager=True)
-    stored = read_table_or_empty(spark, folder, schema)
-    touched = changed.select(*partition_by).distinct()
-    in_touched = stored.join(touched, partition_by, "left_semi")
-    same = None
-    for k in keys:
-        cond = in_touched[k].eqNullSafe(changed[k])
-        same = cond if same is None else same & cond
-    kept = in_touched.join(changed, same, "left_anti")
-    merged = kept.unionByName(changed).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(folder)
+def store_changed_groups(changed: DataFrame, folder: str, version: int) -> None:
+    """Stores the groups a trigger changed as version ``version`` of the
+    report in ``folder``, replacing only what an earlier try of it left."""
+    changed.write.mode("overwrite").parquet(posixpath.join(folder, f"version={version}"))
+
+
+def newest_groups(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The report in ``folder``: each group's newest stored version."""
+    stored = read_table_or_empty(
+        spark, folder, T.StructType([*schema.fields, T.StructField("version", T.LongType())])
     )
+    counts = [c for c in schema.fieldNames() if c not in keys]
+    newest = F.max_by(F.struct(*counts), "version").alias("_newest")
+    return stored.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*schema.fieldNames())
 
 
 def publish_changes(
-    stream: DataFrame,
-    folder: str,
-    checkpoint: str,
-    keys: list[str],
-    partition_by: list[str],
-    schema: T.StructType,
-    available_now: bool = True,
+    stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps a streaming aggregate's result as a table partitioned by
-    ``partition_by``: each trigger emits only the groups it changed (update
-    mode) and rewrites only the partitions they fall in."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_changed_groups(batch.sparkSession, batch, folder, keys, partition_by, schema)
-
+    """Keeps a streaming aggregate's result in ``folder``; each trigger
+    writes only the groups it changed (see :func:`newest_groups`)."""
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, version: store_changed_groups(batch, folder, version))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, available_now)
@@ -217,6 +187,7 @@ MONTHLY_COUNTS = T.StructType(
         T.StructField("origin_airport_name", T.StringType()),
     ]
 )
+MONTHLY_KEYS = ["year", "month", "airline_name", "origin_airport_name"]
 DAILY_DELAYS = T.StructType(
     [
         T.StructField("event_date", T.DateType()),
@@ -234,44 +205,26 @@ WATERMARKED_DAILY = T.StructType(
 )
 
 
-def _run_report(spark, flights_path, airlines, airports, root, aggregate, schema, keys, parts, **options):
+def _run_report(spark, flights_path, airlines, airports, root, aggregate, schema, keys, **options):
     table, checkpoint = _paths(root)
     flights = read_stream(spark, flights_path, schemas.FLIGHTS, **options)
     stream = aggregate(curate_stream(flights, airlines, airports))
-    publish_changes(stream, table, checkpoint, keys, parts, schema).awaitTermination()
-    shown = [c for c in schema.fieldNames() if not c.startswith("_")]
-    return spark.read.schema(schema).parquet(table).select(*shown)
+    publish_changes(stream, table, checkpoint).awaitTermination()
+    return newest_groups(spark, table, keys, schema)
 
 
 def run_monthly_counts(spark, flights_path, airlines, airports, root, **options) -> DataFrame:
-    """Streams flights into the running monthly report, kept partitioned by
-    year and month; returns the report."""
-    keys = ["year", "month", "airline_name", "origin_airport_name"]
+    """Streams flights into the running monthly report and returns it."""
     return _run_report(
-        spark, flights_path, airlines, airports, root, monthly_counts, MONTHLY_COUNTS,
-        keys, ["year", "month"], **options,
-    )
-
-
-def _daily_delays_by_month(curated: DataFrame) -> DataFrame:
-    counts = daily_delay_counts(curated)
-    return counts.select(
-        "*",
-        F.year("event_date").alias("_year"),
-        F.month("event_date").alias("_month"),
+        spark, flights_path, airlines, airports, root, monthly_counts, MONTHLY_COUNTS, MONTHLY_KEYS, **options
     )
 
 
 def run_daily_delays(spark, flights_path, airlines, airports, root, **options) -> DataFrame:
-    """Streams flights into running daily delay counts, kept partitioned by
-    month; returns the counts."""
-    stored = T.StructType(
-        DAILY_DELAYS.fields
-        + [T.StructField("_year", T.IntegerType()), T.StructField("_month", T.IntegerType())]
-    )
+    """Streams flights into running daily delay counts and returns them."""
     return _run_report(
-        spark, flights_path, airlines, airports, root, _daily_delays_by_month, stored,
-        ["event_date", "airline_name"], ["_year", "_month"], **options,
+        spark, flights_path, airlines, airports, root, daily_delay_counts, DAILY_DELAYS,
+        ["event_date", "airline_name"], **options,
     )
 
 

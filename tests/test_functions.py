@@ -89,3 +89,8 @@ def test_event_date_delay_trim_and_labels(spark):
 def test_strip_keeps_inner_and_other_spaces(spark):
     df = spark.createDataFrame([(" a  b ",), ("x\u00a0",)], "s string")
     assert [r[0] for r in df.select(strip_spaces(F.col("s"))).collect()] == ["a  b", "x\u00a0"]
+
+
+def test_strict_int_refuses_a_trailing_line_break(spark):
+    got = spark.sql("SELECT stack(3, '1', '1\\r', '1\\n') AS v").select(strict_int("v")).collect()
+    assert [r[0] for r in got] == [1, None, None]

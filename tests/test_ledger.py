@@ -85,9 +85,10 @@ def test_failure_log_appends(spark, sf01):
     log = jobs.exception_log(spark, sf01)
     after = jobs.failure_log(spark, sf01, CLOCK)
     before_rows = log.count()
+    assert after.count() == before_rows + spark.read.parquet(f"{sf01}/failed_runs.parquet").count()
     new = after.where(F.col("id") > log.agg(F.max("id")).first()[0]).collect()
     assert after.count() == before_rows + len(new) and len(new) > 0
-    assert all(len(r["etl_name"]) == 60 and r["date_time"] == CLOCK for r in new)
+    assert all(len(r["etl_name"]) >= 60 and r["date_time"] == CLOCK for r in new)
     assert log.exceptAll(after).count() == 0
     # A name longer than the log's width stays whole; a missing run id is 0.
     failures = spark.createDataFrame(
@@ -104,3 +105,14 @@ def test_assign_ids_is_dense_and_ordered(spark):
     rows = assign_ids(df, ["k"], 41, partitions=6).collect()
     by_key = sorted((r["k"], r["id"]) for r in rows)
     assert [i for _, i in by_key] == list(range(42, 1042))
+
+
+def test_assign_ids_never_repeats_an_id(spark):
+    """Many rows, a column the order leaves out, and no shared exchanges."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 300_000, 1, 8).select(F.xxhash64("id").alias("k"), F.rand(3).alias("other"))
+        found = assign_ids(df, ["k"], 0).agg(F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert tuple(found) == (300_000, 1, 300_000)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightmart import jobs, schemas
 from flightmart.plans import load, views
-from flightmart.plans.curate import CURATED_FLIGHTS_SQL
+from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.sources import sinks
 
 CLOCK = dt.datetime(2018, 1, 2, 3, 4, 5)
@@ -65,8 +65,8 @@ def test_cycle_state_after_one_run(spark, sf001, scratch_dir):
             assert store.job_target(name).count() == run["rows_loaded"]
 
 
-class _Stop(Exception):
-    pass
+class _Stop(BaseException):
+    """The process ends: no error handling runs."""
 
 
 @pytest.mark.parametrize("stop_after", [1, 2, 3])
@@ -120,6 +120,14 @@ def test_delta_load_retry_and_refusals(spark, sf001, scratch_dir):
     assert _multiset(rows) == expected
     retried = load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK, load_id=run_id)
     assert _multiset(retried) == expected
+    pending = store.ledger().where((F.col("etl_name") == job) & (F.col("run_date") == CLOCK)).collect()
+    assert len(pending) == 1 and pending[0]["is_active"] == "Y"
+    assert _multiset(store.job_target(job)) == expected
+    # Another mark for the same run replaces its rows and moves the pending mark.
+    load.delta_load(spark, curated.where("event_date <= '2017-10-01'"), store, job, "2017-08-31", CLOCK, run_id)
+    assert store.job_target(job).agg(F.min("event_date")).first()[0] > dt.date(2017, 8, 31)
+    moved = store.ledger().where(F.col("id") == pending[0]["id"]).first()
+    assert moved["filter_col1_value"] == "2017-10-01"
     log_before = store.failure_log().count()
     for bad in ["2017/06/30", "2017-02-30", "", " 2017-06-30", "2017-06-30 00:00:00"]:
         with pytest.raises(load.LoadError):
@@ -127,6 +135,46 @@ def test_delta_load_retry_and_refusals(spark, sf001, scratch_dir):
     assert store.failure_log().count() == log_before + 5
 
 
+def test_replayed_delta_stays_before_a_later_full_load(spark, sf001, scratch_dir):
+    store = _store(spark, sf001, scratch_dir)
+    curated = jobs.curated(spark, sf001)
+    job = jobs.first_pending_job(store)
+    run_id = jobs.ledger_ops.ledger_pending(store.ledger()).where(F.col("etl_name") == job).first()["id"]
+    load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK)
+    load.full_load(spark, curated, store, job, CLOCK)
+    load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK, load_id=run_id)
+    assert _multiset(store.job_target(job)) == _multiset(curated)
+    # The first delta's batch was replaced by its replay; neither is read.
+    assert {r["version"] for r in store.unused_batches().collect()} == {1, 3}
+
+
+def test_unknown_load_id_is_refused(spark, sf001, scratch_dir):
+    store = _store(spark, sf001, scratch_dir)
+    job = jobs.first_pending_job(store)
+    with pytest.raises(load.LoadError, match="no run 987654321"):
+        load.delta_load(spark, jobs.curated(spark, sf001), store, job, "2017-06-30", CLOCK, 987654321)
+    assert store.batches().count() == 0
+
+
+def test_unreadable_source_is_logged(spark, sf001, scratch_dir):
+    store = _store(spark, sf001, scratch_dir)
+    before, ledger = store.failure_log().count(), _multiset(store.ledger())
+    job = jobs.first_pending_job(store)
+    missing = os.path.join(scratch_dir, "nowhere")
+    with pytest.raises(load.LoadError):
+        load.full_load(spark, lambda: jobs.curated(spark, missing), store, job, CLOCK)
+    assert store.failure_log().count() == before + 1
+    assert _multiset(store.ledger()) == ledger and store.job_target(job).count() == 0
+
+
+def test_missing_source_cycle_logs_every_pending_run(spark, sf001):
+    logged = jobs.missing_source_cycle(spark, sf001).collect()
+    pending = jobs.ledger_pending(spark, sf001).collect()
+    assert sorted(r["run_id"] for r in logged) == sorted(r["id"] for r in pending)
+    top = jobs.exception_log(spark, sf001).agg(F.max("id")).first()[0]
+    assert min(r["id"] for r in logged) == top + 1 and all(r["exception_message"] for r in logged)
+
+
 def test_missing_source_raises_before_writing(spark, sf001, scratch_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         jobs.curated(spark, os.path.join(scratch_dir, "nowhere"))
@@ -164,33 +212,38 @@ def test_report_views(spark, sf01):
     ]
 
 
-def test_query_scan_matches_report(spark, sf01):
-    from flightmart.plans.reports import ON_TIME_RATIO_SQL
-
-    assert_same_rows(jobs.table_query_scan_job(spark, sf01), ON_TIME_RATIO_SQL, sf01)
+def test_query_scan_counts_late_departures_by_state(spark, sf01):
+    assert_same_rows(jobs.table_query_scan_job(spark, sf01), jobs.DELAYS_BY_STATE_SQL, sf01)
 
 
 def test_full_load_job_equals_curated(spark, sf001):
     assert_same_rows(jobs.full_load(spark, sf001, CLOCK), CURATED_FLIGHTS_SQL, sf001)
 
 
-def test_monthly_backfill(spark, sf01, scratch_dir):
+def test_monthly_backfill(spark, sf001, scratch_dir):
     from flightmart.plans import backfill
 
+    flights, airlines, airports = jobs.load_inputs(spark, sf001)
+    # In one month no flight has a carrier the reference list knows.
+    months = (F.col("year") == 2016) & (F.col("month") <= 4)
+    unknown = F.when(F.col("month") == 2, F.lit("??")).otherwise(F.col("airline"))
+    flights = flights.where(months).withColumn("airline", unknown)
     root = os.path.join(scratch_dir, "backfill")
-    outcome = backfill.monthly_backfill(spark, jobs.curated(spark, sf01), root, CLOCK)
-    assert_same_rows(outcome, backfill.MONTHLY_BACKFILL_SQL, sf01)
-    target = spark.read.parquet(os.path.join(root, "target")).drop("load_id")
-    curated = jobs.curated(spark, sf01)
-    first = outcome.where("cycle = 1").first()
-    expected = curated.where(
-        F.col("event_date").isNotNull()
-        | ((F.col("year") == first["year"]) & (F.col("month") == first["month"]))
-    )
+    cycles = backfill.monthly_backfill(spark, flights, airlines, airports, root, CLOCK).collect()
+    assert [(c["cycle"], c["month"]) for c in cycles] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert cycles[1]["rows_loaded"] == 0 and cycles[1]["mark_out"] == cycles[0]["mark_out"]
+    curated = curate_flights(flights, airlines, airports)
+    expected = curated.where("event_date IS NOT NULL OR month = 1")
+    target = spark.read.parquet(os.path.join(root, "target"))
     assert _multiset(target.select(*schemas.CURATED_COLUMNS)) == _multiset(expected)
     ledger = spark.read.parquet(os.path.join(root, "ledger"))
-    assert ledger.count() == outcome.count() + 1
-    assert ledger.where("is_active = 'Y'").count() == 1
+    assert ledger.count() == 5 and ledger.where("is_active = 'Y'").count() == 1
+
+
+def test_monthly_backfill_job(spark, sf001):
+    from flightmart.plans import backfill
+
+    assert_same_rows(jobs.monthly_backfill(spark, sf001, CLOCK), backfill.MONTHLY_BACKFILL_SQL, sf001)
 
 
 def test_monthly_flights_upsert(spark, sf01):

@@ -40,8 +40,7 @@ def test_mark_reaches_the_scan(spark, sf01):
         jobs.on_time_ratio,
         jobs.unique_routes_by_airline,
         jobs.cancellations_by_airline,
-        jobs.join_back_routes,
-        jobs.once_flown_route_flights,
+        jobs.airport_traffic,
     ],
 )
 def test_reports_scan_flights_once(spark, sf01, job):
@@ -50,6 +49,12 @@ def test_reports_scan_flights_once(spark, sf01, job):
     assert _operators(plan, "SortMergeJoin") == 0
 
 
+@pytest.mark.parametrize("job", [jobs.join_back_routes, jobs.once_flown_route_flights])
+def test_route_rows_are_neither_sorted_nor_shuffled(spark, sf01, job):
+    plan = _plan(job(spark, sf01))
+    assert _operators(plan, "SortAggregate") == 0 and _operators(plan, "SortMergeJoin") == 0
+
+
 def test_on_time_ratio_reads_only_needed_columns(spark, sf01):
     plan = _plan(jobs.on_time_ratio(spark, sf01))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

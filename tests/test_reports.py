@@ -53,3 +53,9 @@ def test_delays_ranked_most_first(spark, sf01):
     assert_same_rows(
         jobs.delays_by_airline(spark, sf01), reports.DELAYS_BY_AIRLINE_SQL, sf01, ordered=True
     )
+
+
+def test_on_time_ratio_of_one_year(spark, sf001):
+    one = {r["airline_name"]: r["ontime_percnt"] for r in jobs.on_time_ratio(spark, sf001, 2016).collect()}
+    every = jobs.on_time_ratio_by_year(spark, sf001).where("year = 2016").collect()
+    assert one == {r["airline_name"]: r["ontime_percnt"] for r in every} and one

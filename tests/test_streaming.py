@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from flightmart import jobs, schemas
@@ -95,32 +96,46 @@ def test_watermark_closes_days_once(spark, sf001, scratch_dir):
     assert closed.where(F.col("event_date").isNull()).count() == 0
 
 
-def test_stream_jobs_on_tables(spark, sf001):
-    assert _multiset(jobs.stream_curate_flights(spark, sf001)) == _multiset(jobs.curated(spark, sf001))
-    assert jobs.stream_feed_ingest(spark, sf001).schema == schemas.FEED_ROWS
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001, tmp_path_factory):
+    """The small tables, with flights and landed lines as folders of files."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ("airlines", "airports"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    for name in ("flights", "landed_lines"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
 
 
-def test_upsert_replaces_groups_and_survives_replay(spark, scratch_dir):
+@pytest.mark.parametrize("layout", ["sf001", "folder_tables"])
+def test_stream_jobs_on_tables(spark, request, layout):
+    path = request.getfixturevalue(layout)
+    curated = jobs.curated(spark, path)
+    assert _multiset(jobs.stream_curate_flights(spark, path)) == _multiset(curated)
+    assert _multiset(jobs.stream_feed_ingest(spark, path)) == _multiset(jobs.flight_feed_scan(spark, path))
+    assert _multiset(jobs.stream_monthly_flights(spark, path)) == _multiset(reports.monthly_flights(curated))
+    assert _multiset(jobs.stream_daily_delays(spark, path)) == _multiset(streams.daily_delay_counts(curated))
+    assert jobs.stream_watermarked_daily_counts(spark, path).count() > 0
+
+
+def test_stored_groups_survive_a_stop_during_a_write(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "report")
-    keys = ["year", "month", "airline_name", "origin_airport_name"]
     schema = streams.MONTHLY_COUNTS
 
-    def upsert(rows):
-        changed = spark.createDataFrame(rows, schema)
-        streams.upsert_changed_groups(spark, changed, folder, keys, ["year", "month"], schema)
-
-    upsert([(1, 2016, 1, "A", "X"), (2, 2016, 2, "A", "X"), (3, 2016, 1, "A", None)])
-    february = os.path.join(folder, "year=2016", "month=2")
-    before = sorted(os.listdir(february))
-    second = [(5, 2016, 1, "A", "X"), (1, 2016, 1, "B", "Y"), (4, 2016, 1, "A", None)]
-    upsert(second)
-    upsert(second)
-    stored = _multiset(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()))
-    assert stored == sorted(
-        [(5, 2016, 1, "A", "X"), (1, 2016, 1, "B", "Y"), (4, 2016, 1, "A", None), (2, 2016, 2, "A", "X")],
-        key=repr,
-    )
-    assert sorted(os.listdir(february)) == before
+    def store(version, rows):
+        streams.store_changed_groups(spark.createDataFrame(rows, schema), folder, version)
+
+    store(0, [(1, 2016, 1, "A", "X"), (2, 2016, 2, "A", "X"), (3, 2016, 1, "A", None)])
+    second = [(5, 2016, 1, "A", "X"), (1, 2016, 1, "B", "Y")]
+    store(1, second)
+    # A commit that stopped half-way: the version's files are gone.
+    half_written = os.path.join(folder, "version=1")
+    for name in os.listdir(half_written):
+        os.remove(os.path.join(half_written, name))
+    store(1, second)
+    stored = streams.newest_groups(spark, folder, streams.MONTHLY_KEYS, schema)
+    assert _multiset(stored) == sorted([*second, (3, 2016, 1, "A", None), (2, 2016, 2, "A", "X")], key=repr)
 
 
 def test_watermark_drops_rows_that_arrive_too_late(spark, sf001, scratch_dir):
