@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -72,6 +73,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core: threads for every few words only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         parsed = json.loads(definition)
         split = parsed["pre_tokenizer"] or {}
         self.tokenizer = Tokenizer.from_str(definition)
@@ -98,10 +101,13 @@ class Encoder:
             first, *rest = text.split(" ")
             pieces = [first, *(" " + piece for piece in rest)]
             new = list(set(pieces) - self.known.keys())
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(pieces))
-            self.known.update(zip(new, self._ids(new), strict=True))
-            out.append(b"".join(map(self.known.__getitem__, pieces)))
+            encoded = dict(zip(new, self._ids(new), strict=True))
+            if len(self.known) < REMEMBERED:
+                self.known |= encoded
+                encoded = self.known
+            else:  # common words came early; rare ones are not worth the memory
+                encoded |= {piece: self.known[piece] for piece in set(pieces) - encoded.keys()}
+            out.append(b"".join(map(encoded.__getitem__, pieces)))
         return out
 
 

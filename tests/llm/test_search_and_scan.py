@@ -58,7 +58,7 @@ def test_license_detections(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     phrases = {"under the mit license": "mit", "cc by nc": "nc"}
     found = {r["doc_id"]: r for r in find_licenses(frame, phrases).collect()}
-    words = {i: len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t or "")) for i, t in enumerate(texts)}
+    words = {i: len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())) for i, t in enumerate(texts)}
     assert {i: r["n_words"] for i, r in found.items()} == words
     listed = {i: [(d["label"], d["first"]) for d in r["detections"] if d["phrase"]] for i, r in found.items()}
     assert listed[0] == [("mit", 1), ("nc", 5), ("nc", 8)] and len(listed[6]) == 30_000
