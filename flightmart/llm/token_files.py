@@ -100,7 +100,7 @@ class Encoder:
                 continue
             first, *rest = text.split(" ")
             pieces = [first, *(" " + piece for piece in rest)]
-            new = list(set(pieces) - self.known.keys())
+            new = [piece for piece in set(pieces) if piece not in self.known]
             encoded = dict(zip(new, self._ids(new), strict=True))
             if len(self.known) < REMEMBERED:
                 self.known |= encoded
