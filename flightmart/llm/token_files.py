@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -68,8 +69,9 @@ class Encoder:
 
     With a byte-level tokenizer of the usual split pattern, no token crosses a
     single space that follows a word, so the pieces between such spaces can be
-    encoded once each. Texts with runs of spaces or special tokens, and other
-    tokenizers, are encoded as a whole. Both ways give the same ids.
+    encoded once each. Texts with longer runs of white space around a space, or
+    with special tokens, and other tokenizers, are encoded as a whole. Both ways
+    give the same ids.
     """
 
     def __init__(self, definition: str):
@@ -84,30 +86,52 @@ class Encoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space", True)
         )
-        self.whole = ["  ", *(token["content"] for token in parsed["added_tokens"])]
+        # Runs of white space that hold a space, other than one before a word,
+        # may become tokens that cross it.
+        special = [re.escape(token["content"]) for token in parsed["added_tokens"]]
+        self.whole = re.compile("|".join(["  ", r"\s \s", r"\s \Z", *special]))
+        # Whether a token starts with a space, which byte-level vocabularies write as this letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
+        # Ids of words that follow a space, with that space.
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word after a space. Words without white space at
+        their ends are encoded as one text, in which the tokens that start with
+        a space begin the words."""
+        plain = [word for word in words if word and word.strip() == word]
+        ids = self._ids("".join([" " + word for word in plain]))
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) != len(plain):
+            plain = []
+        data, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        encoded = {word: data[a:b] for word, a, b in zip(plain, ends, ends[1:], strict=False)}
+        if len(encoded) < len(words):
+            encoded |= {word: self._ids(" " + word).tobytes() for word in words if word not in encoded}
+        return encoded
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian unsigned 32-bit."""
         out: list[bytes] = []
         for text in texts:
-            if not self.separable or any(w in text for w in self.whole):
-                out.extend(self._ids([text]))
+            if not self.separable or self.whole.search(text):
+                out.append(self._ids(text).tobytes())
                 continue
-            first, *rest = text.split(" ")
-            pieces = [first, *(" " + piece for piece in rest)]
-            new = [piece for piece in set(pieces) if piece not in self.known]
-            encoded = dict(zip(new, self._ids(new), strict=True))
+            first, *words = text.split(" ")
+            distinct = set(words)
+            new = distinct.difference(self.known)
+            encoded = self._word_ids(list(new))
             if len(self.known) < REMEMBERED:
                 self.known |= encoded
                 encoded = self.known
             else:  # common words came early; rare ones are not worth the memory
-                encoded |= {piece: self.known[piece] for piece in set(pieces) - encoded.keys()}
-            out.append(b"".join(map(encoded.__getitem__, pieces)))
+                encoded |= {word: self.known[word] for word in distinct - new}
+            out.append(self._ids(first).tobytes() + b"".join(map(encoded.__getitem__, words)))
         return out
 
 
