@@ -96,7 +96,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page without its site's boilerplate."""
     pages = read(spark, folder, "pages").select("page_id", "url", line_dedup.html_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate(pages, F.lower(F.try_parse_url("url", F.lit("HOST"))))
+    # Written once: the texts are read twice, and parsing HTML costs most.
+    return line_dedup.drop_boilerplate(stored(pages, "visible_text"), F.lower(F.try_parse_url("url", F.lit("HOST"))))
 
 
 def judged(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
