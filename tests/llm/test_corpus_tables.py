@@ -129,6 +129,8 @@ def tokenizer_file():
 def test_token_files_round_trip(spark, scratch_dir, tokenizer_file):
     # Made-up texts with everything that could shift a token boundary.
     texts = ["a b  c", " x ", "it's\n\n  ok ", None, "", "<|endoftext|> end", "é  ü 日本", "word " * 60_000, "tab\t x", "same", "same"]
+    # White space that is not a plain space may join with spaces into one token.
+    texts += ["a \u00a0 \u00a0 b", "\n \n x\n", "end\n ", "\u3000 a\u00a0 b \u00a0"]
     rows = [(90 - i, t, 1) for i, t in enumerate(texts)] + [(5, "repeated id", 1), (5, "again", 1), (None, "no id", 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, part int")
     path = os.path.join(scratch_dir, "tokens")
