@@ -9,7 +9,9 @@ r / positions bits in some byte, so probing near byte values retrieves every
 code within the radius. Inner products in double precision rank what is found.
 
 The radius is learned, too: on a bounded sample it is the distance that
-covers the wanted share of true neighbours.
+covers the wanted share of true neighbours. A query that lies apart from dense
+groups may have too few vectors within it; such queries are compared with every
+vector instead.
 """
 
 from __future__ import annotations
@@ -105,11 +107,12 @@ class MultiIndex:
 
 def _search(hashers: dict[int, Hasher], keep: int):
     def search(queries: pa.Table, indexed: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        out: list[tuple[np.ndarray, ...]] = []
         if len(queries) and len(indexed):
             asked, held = matrix(queries["vector"]), matrix(indexed["vector"])
             hasher = hashers.get(held.shape[1])
             ids, numbers = indexed["class"].to_numpy(), queries["class"].to_numpy()
+            copies = indexed["copies"].to_numpy()
             index = MultiIndex(hasher.codes(held)) if hasher else None
             for number, vector, code in zip(numbers, asked, hasher.codes(asked) if hasher else asked, strict=True):
                 rows = index.within(code, hasher.radius) if hasher else np.arange(len(held))
@@ -118,13 +121,14 @@ def _search(hashers: dict[int, Hasher], keep: int):
                     least = np.partition(scores, -keep)[-keep]
                     rows, scores = rows[scores >= least], scores[scores >= least]
                 best = np.lexsort((ids[rows], -scores))[:keep]
-                out.append((np.full(len(best), number), ids[rows[best]], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0)] * 3
+                out.append((np.full(len(best), number), ids[rows[best]], copies[rows[best]], scores[best]))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0)] * 4
         return pa.table(
             {
                 "query": pa.array(columns[0].astype(np.int64)),
                 "class": pa.array(columns[1].astype(np.int64)),
-                "score": pa.array(columns[2]),
+                "copies": pa.array(columns[2].astype(np.int64)),
+                "score": pa.array(columns[3]),
             }
         )
 
@@ -142,7 +146,7 @@ def nearest(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (inner
     product of the original vectors in double precision), ties to the smaller
-    id. Fewer rows come back only where fewer are within reach. A query never
+    id. Fewer rows come back only where there are fewer other ids. A query never
     finds its own id. Other input columns are ignored.
 
     Vectors that are null, zero, or hold null or non-finite components take no
@@ -160,22 +164,48 @@ def nearest(
     members = stored(
         held.withColumn("copy", F.row_number().over(copies.orderBy("vec_id")))
         .where(F.col("copy") <= neighbours + 1)
-        .withColumn("class", F.min("vec_id").over(copies)),
+        .withColumn("class", F.min("vec_id").over(copies))
+        .withColumn("copies", F.count("*").over(copies)),
         "indexed",
     )
-    indexed = members.where("copy = 1").select("class", "vector", F.size("vector").alias("width"))
+    indexed = members.where("copy = 1").select("class", "copies", "vector", F.size("vector").alias("width"))
     query_classes = stored(asked.groupBy("vector").agg(F.min("vec_id").alias("class")), "queries")
     hashers = _fitted(indexed, neighbours)
 
-    context = vectors.sparkSession.sparkContext
+    near = _best_classes(query_classes, indexed, hashers, neighbours)
+    # One id more than wanted, as a query's own may be among those found.
+    enough = F.col("reached") > neighbours
+    settled = near.where(enough).select(F.col("query").alias("class")).distinct()
+    short = stored(query_classes.join(settled, "class", "left_anti"), "short_queries")
+    listed = near.where(enough).unionByName(_best_classes(short, indexed, {}, neighbours))
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        asked.join(query_classes, "vector")
+        .select(F.col("vec_id").alias("query_id"), F.col("class").alias("query"))
+        .join(listed, "query")
+        .join(members.select("class", "vec_id"), "class")
+        .where("query_id != vec_id")
+        .withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= neighbours)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
+def _best_classes(queries: DataFrame, indexed: DataFrame, hashers: dict[int, Hasher], neighbours: int) -> DataFrame:
+    """The best classes of ``indexed`` for each query, one more than
+    ``neighbours``, and ``reached``, how many ids they stand for.
+
+    Vectors of a length that has no hasher are all compared.
+    """
+    context = indexed.sparkSession.sparkContext
     total = indexed.count()
     index_blocks = max(1, math.ceil(total / INDEX_BLOCK), min(context.defaultParallelism, total // LEAST_BLOCK))
-    query_blocks = max(1, math.ceil(query_classes.count() / QUERY_BLOCK))
+    query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     own = lambda blocks: F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int")
     meet = ["width", "index_block", "query_block"]
     found = (
-        query_classes.select("class", "vector", F.size("vector").alias("width"))
+        queries.select("class", "vector", F.size("vector").alias("width"))
         .withColumn("query_block", own(query_blocks))
         .withColumn("index_block", every(index_blocks))
         .groupBy(*meet)
@@ -184,24 +214,16 @@ def nearest(
             .withColumn("query_block", every(query_blocks))
             .groupBy(*meet)
         )
-        .applyInArrow(_search(hashers, neighbours + 1), "query long, class long, score double")
+        .applyInArrow(_search(hashers, neighbours + 1), "query long, class long, copies long, score double")
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "class")
-    listed = stored(
-        found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours + 1).drop("place"),
+    return stored(
+        found.withColumn("place", F.row_number().over(best))
+        .where(F.col("place") <= neighbours + 1)
+        .drop("place")
+        .withColumn("reached", F.sum("copies").over(Window.partitionBy("query"))),
         "found",
     )
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        asked.join(query_classes, "vector")
-        .select(F.col("vec_id").alias("query_id"), F.col("class").alias("query"))
-        .join(listed, "query")
-        .join(members.select("class", "vec_id"), "class")
-        .where("query_id != vec_id")
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= neighbours)
-        .select("query_id", "rank", "vec_id", "score")
-    )
 
 
 def _fitted(indexed: DataFrame, neighbours: int) -> dict[int, Hasher]:

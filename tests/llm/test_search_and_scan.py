@@ -44,6 +44,24 @@ def test_search_recall_ties_and_odd_vectors(spark):
     assert nearest(frame.limit(0), frame).count() == 0 and nearest(frame, frame.limit(0)).count() == 0
 
 
+def test_lone_vectors_beside_dense_groups_find_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    groups = np.repeat(rng.standard_normal((60, 64)), 50, axis=0)
+    held = np.vstack([groups + 0.05 * rng.standard_normal(groups.shape), rng.standard_normal((30, 64))])
+    held /= np.linalg.norm(held, axis=1, keepdims=True)
+    rows = [(i, v) for i, v in enumerate(held.tolist())] + [(4000 + i, [float(i), 1.0, 0.0]) for i in range(5)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(frame.where("vec_id >= 3000 or vec_id % 50 = 0"), frame).toPandas()
+    ranks = found.groupby("query_id")["rank"].apply(sorted)
+    assert all(ranks[i] == list(range(1, 21)) for i in [*range(0, 3000, 50), *range(3000, 3030)])
+    assert all(ranks[i] == [1, 2, 3, 4] for i in range(4000, 4005))  # as many as there are
+    hits = 0
+    for query in range(3000, 3030):
+        order = [i for i in np.argsort(-(held @ held[query])) if i != query][:20]
+        hits += len(set(order) & set(found.vec_id[found.query_id == query]))
+    assert hits / 600 >= 0.95
+
+
 def test_license_detections(spark):
     # Made-up notices.
     texts = [
