@@ -2,10 +2,12 @@
 
 Vectors are compared within their label. Identical vectors are one class, so
 copies cost nothing however many there are. Spherical k-means, fitted on a
-bounded sample, gives each class a home cell. A class also visits those
-lower-numbered cells whose border it is close to, so a pair that a border
-separates still meets, exactly once. Every (label, cell) is cut into blocks of
-bounded size, and each pair of blocks is one matrix product in one task.
+bounded sample, gives each class a home cell. A class also visits every
+lower-numbered cell that a vector within the threshold's angle can belong to,
+so a pair that a border separates still meets, exactly once. Every (label, cell)
+is cut into blocks of bounded size, and each pair of blocks is one matrix product
+in one task. Blocks of guests meet only blocks of residents, so that cells never
+cost more than comparing all pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ from flightmart.llm.staging import sampled, stored
 FIT_ROWS = 20_000
 CELL_ROWS = 16_384
 MOST_CELLS = 1024
-# Standard deviations of a threshold pair's difference, projected on the line
-# between two centres, within which a vector counts as close to the border.
-BORDER = 5.0
+# Allowance for rounding when a vector's distance from a border is compared.
+ROUNDING = 1e-6
 # Vectors of a block; two blocks meet in a task.
 BLOCK = 1024
 
@@ -68,13 +69,21 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.nd
 
 def visited(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Home cell of each unit vector, and a matrix of the lower-numbered
-    cells it visits: those a vector at the threshold's angle may belong to."""
+    cells it visits: those a vector within the threshold's angle may belong to.
+
+    Let d be the difference of another cell's centre and the home's, and m the
+    margin by which the vector v prefers its home, so that v.d = -m. A vector at
+    the threshold t is t v + sqrt(1 - t^2) u, with u orthogonal to v, and u.d is
+    at most the length of d's part orthogonal to v, sqrt(d.d - m^2). It can
+    prefer the other cell only if t m <= sqrt(1 - t^2) sqrt(d.d - m^2), which is
+    the same as m <= sqrt(1 - t^2) |d|. Closer vectors have a smaller bound.
+    """
     near = vectors @ centres.T
     home = near.argmax(1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    spread = BORDER * math.sqrt((1 - threshold**2) / vectors.shape[1])
+    reach = math.sqrt(1 - min(max(threshold, 0), 1) ** 2)
     margin = near[np.arange(len(near)), home][:, None] - near
-    visits = threshold * margin <= spread * apart[home]
+    visits = margin <= reach * apart[home] + ROUNDING
     return home, visits & (np.arange(len(centres)) < home[:, None])
 
 
@@ -151,9 +160,7 @@ def near_duplicate_vectors(
     them. Rows with a null id represent no group, have a null
     component and are kept. No rows give no rows.
 
-    Cosines are exact. Which pairs meet is all but certain, not proven: a pair
-    at the threshold is missed if its difference points along the line between
-    two centres with more than ``BORDER`` standard deviations.
+    Cosines are exact, and every pair at the threshold or above it is compared.
     """
     rows = stored(
         embeddings.select(
@@ -185,11 +192,16 @@ def near_duplicate_vectors(
         "cells",
     )
     place = ["label", "width", "cell"]
-    blocks = placed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    filled = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    blocks = placed.groupBy(*place).agg(filled(F.col("home")).alias("homes"), filled(~F.col("home")).alias("guests"))
+    # Blocks of residents come first.
+    guest_block = F.col("homes") + F.pmod(F.xxhash64("class"), F.greatest("guests", F.lit(1)))
     dealt = (
         placed.join(stored(blocks, "blocks"), place)
-        .withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("homes > 0")
+        .withColumn("own", F.when(F.col("home"), F.pmod(F.xxhash64("class"), F.col("homes"))).otherwise(guest_block).cast("int"))
+        .withColumn("met", F.col("homes") + F.when(F.col("home"), F.col("guests")).otherwise(0))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
     )

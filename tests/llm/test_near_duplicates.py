@@ -114,3 +114,18 @@ def test_vectors_match_every_pair(spark, monkeypatch, cell_rows):
     for i, row in found.items():
         assert (row["n_links"], row["component_id"]) == (sum(i in pair for pair in linked), roots[i]), i
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_no_pair_is_lost_between_cells_where_few_directions_vary(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
+    rng = np.random.default_rng(12)
+    spread = 1 / np.arange(1, 257)
+    vectors = embedding_dedup.unit(rng.standard_normal((800, 256)) * spread)
+    aside = rng.standard_normal(vectors.shape) * spread
+    aside = embedding_dedup.unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
+    vectors = np.vstack([vectors, 0.94 * vectors + np.sqrt(1 - 0.94**2) * aside])
+    linked = (vectors @ vectors.T >= 0.93).sum(1) - 1
+    frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(frame).collect()}
+    assert [found[i] for i in range(len(vectors))] == linked.tolist()
