@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 class Rule(NamedTuple):
     """Rules earlier in the list win. ``needs`` are words a text must contain
-    before ``pattern`` is tried; ``confidence`` is how sure a match is."""
+    before ``pattern`` is tried, so every match must contain them; ``gpl*`` is
+    any word that begins with gpl. ``confidence`` is how sure a match is."""
 
     label: str
     pattern: str
@@ -23,26 +24,26 @@ class Rule(NamedTuple):
 # look for first, pattern.
 SENTENCES = [
     ("mit", "permission charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit-0", "permission charge", r"granted free of charge to any person .{0,400}without restriction .{0,200}furnished to do so the software is provided"),
+    ("mit-0", "charge restriction", r"granted free of charge to any person .{0,400}without restriction .{0,200}furnished to do so the software is provided"),
     ("isc", "permission fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd-2-clause", "redistributions binary", r"redistributions in binary form must reproduce the above copyright notice .{0,200}provided with the distribution this software is provided"),
     ("bsd-3-clause", "endorse promote", r"neither the names? of .{1,120} may be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising acknowledgement", r"all advertising materials mentioning features or use of this software must display the following acknowledgement"),
-    ("apache-2", "apache compliance", r"you may not use this file except in compliance with the license .{0,120}apache org licenses license 2 0"),
-    ("apache-2", "apache contributor", r"apache license version 2 0 january 2004"),
+    ("apache-2", "compliance licenses", r"you may not use this file except in compliance with the license .{0,120}apache org licenses license 2 0"),
+    ("apache-2", "apache january", r"apache license version 2 0 january 2004"),
     ("gpl", "gnu redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("lgpl", "gnu redistribute", r"you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
     ("agpl", "gnu affero", r"you can redistribute it and or modify it under the terms of the gnu affero general public license"),
-    ("mpl-2", "mozilla obtain", r"subject to the terms of the mozilla public license v(?:ersion)? ?2 0"),
-    ("epl-2", "eclipse accompanying", r"made available under the terms of the eclipse public license v? ?2 0"),
+    ("mpl-2", "mozilla subject", r"subject to the terms of the mozilla public license v(?:ersion)? ?2 0"),
+    ("epl-2", "eclipse available", r"made available under the terms of the eclipse public license v? ?2 0"),
     ("unlicense", "unencumbered domain", r"this is free and unencumbered software released into the public domain"),
     ("wtfpl", "fuck want", r"you just do what the fuck you want to"),
-    ("zlib", "misrepresented altered", r"the origin of this software must not be misrepresented"),
-    ("boost-1", "boost accompanying", r"distributed under the boost software license version 1 0"),
+    ("zlib", "misrepresented origin", r"the origin of this software must not be misrepresented"),
+    ("boost-1", "boost distributed", r"distributed under the boost software license version 1 0"),
     ("cc0", "affirmer waives", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
-    ("ofl-1.1", "font reserved", r"this font software is licensed under the sil open font license version 1 1"),
-    ("postgresql", "permission agreement", r"without fee and without a written agreement is hereby granted"),
-    ("ms-pl", "microsoft accept", r"this license governs use of the accompanying software if you use the software you accept this license"),
+    ("ofl-1.1", "font sil", r"this font software is licensed under the sil open font license version 1 1"),
+    ("postgresql", "fee agreement", r"without fee and without a written agreement is hereby granted"),
+    ("ms-pl", "governs accept", r"this license governs use of the accompanying software if you use the software you accept this license"),
     ("proprietary", "reserved rights", r"all rights reserved(?: worldwide)?"),
     ("proprietary", "confidential proprietary", r"(?:confidential and proprietary|proprietary and confidential)"),
     ("public-domain", "public domain", r"(?:placed|released|dedicated) (?:in|into|to) the public domain"),
@@ -50,7 +51,7 @@ SENTENCES = [
 
 # Licences by name: label, a word to look for first, pattern of the name.
 NAMES = [
-    ("mit-0", "0", r"mit (?:no attribution|0)"),
+    ("mit-0", "mit", r"mit (?:no attribution|0)"),
     ("mit", "mit", r"mit"),
     ("x11", "x11", r"x11"),
     ("isc", "isc", r"isc"),
@@ -59,23 +60,23 @@ NAMES = [
     ("bsd-2-clause", "bsd", r"(?:2 clause bsd|bsd 2 clause|simplified bsd)"),
     ("bsd-0-clause", "0bsd", r"0bsd"),
     ("bsd", "bsd", r"bsd"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version| v)? ?1 1"),
+    ("apache-2", "apache*", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
+    ("apache-1.1", "apache*", r"apache(?: software)?(?: license)?(?: version| v)? ?1 1"),
     ("apache", "apache", r"apache(?: software)?"),
-    ("agpl-3", "agpl", r"agpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3", "agpl*", r"agpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("agpl-3", "affero", r"gnu affero general public(?: license)?(?: version| v)? ?3"),
-    ("lgpl-2.1", "lgpl", r"lgpl ?(?:v|version )?2 1(?: only| or later)?"),
-    ("lgpl-3", "lgpl", r"lgpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl*", r"lgpl ?(?:v|version )?2 1(?: only| or later)?"),
+    ("lgpl-3", "lgpl*", r"lgpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("lgpl", "lesser", r"gnu lesser general public"),
-    ("gpl-2", "gpl", r"gpl ?(?:v|version )?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3", "gpl", r"gpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2", "gpl*", r"gpl ?(?:v|version )?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gpl*", r"gpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("gpl-2", "gnu", r"gnu general public license(?: version| v)? ?2"),
     ("gpl-3", "gnu", r"gnu general public license(?: version| v)? ?3"),
     ("gpl", "gnu", r"gnu (?:general public|gpl)"),
     ("gfdl", "documentation", r"gnu free documentation"),
     ("mpl-1.1", "mozilla", r"mozilla public(?: license)?(?: version| v)? ?1 1"),
     ("mpl-2", "mozilla", r"mozilla public(?: license)?(?: version| v)? ?2(?: 0)?"),
-    ("mpl-2", "mpl", r"mpl(?: version| v)? ?2(?: 0)?"),
+    ("mpl-2", "mpl*", r"mpl(?: version| v)? ?2(?: 0)?"),
     ("epl-1", "eclipse", r"eclipse public(?: license)?(?: version| v)? ?1(?: 0)?"),
     ("epl-2", "eclipse", r"eclipse public(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("cddl-1", "cddl", r"cddl(?: version| v)?(?: 1(?: 0)?)?"),

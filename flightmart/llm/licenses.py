@@ -53,6 +53,8 @@ def scanner(rules: Sequence[Rule], phrases: Mapping[str, str]) -> Callable[[str
         needs = frozenset(word.encode() for word in others)
         by_keyword[first.encode()].append((place, needs, _matcher(rule.pattern), rule))
     keywords = frozenset(by_keyword)
+    # "gpl*" stands for every word that begins with gpl.
+    beginnings = [(w.encode(), f" {w[:-1]}".encode()) for w in {w for r in rules for w in r.needs} if w.endswith("*")]
 
     def scan(text: str | None) -> tuple[int, list[tuple]]:
         words = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
@@ -64,6 +66,7 @@ def scanner(rules: Sequence[Rule], phrases: Mapping[str, str]) -> Callable[[str
             for m in pattern.finditer(line)
         ]
         present = set(words)
+        present.update(keyword for keyword, literal in beginnings if literal in line)
         for keyword in keywords & present:
             for place, needs, pattern, rule in by_keyword[keyword]:
                 if needs <= present:

@@ -8,7 +8,8 @@ import re
 import numpy as np
 
 from flightmart.llm import language_id
-from flightmart.llm.licenses import find_licenses
+from flightmart.llm.license_rules import signature_rules
+from flightmart.llm.licenses import find_licenses, scanner
 from flightmart.llm.neighbours import MultiIndex, nearest
 
 
@@ -85,6 +86,32 @@ def test_license_detections(spark):
     assert kept[3] == kept[4] == kept[5] == set()
 
 
+def _example(rng, pattern):
+    """A text that a signature matches, with options taken at random."""
+    pattern = re.sub(r"\.\{\d+,\d+\}", "any words ", pattern).replace(r"\d", "4").replace("[sc]", "s")
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        chosen = rng.choice(group[1].split("|")) if not group[2] or rng.random() < 0.5 else ""
+        pattern = pattern[: group.start()] + str(chosen) + pattern[group.end() :]
+    return re.sub(r"(.)\?", lambda m: m[1] if rng.random() < 0.5 else "", pattern)
+
+
+def test_keywords_skip_no_rule_that_matches():
+    rng = np.random.default_rng(3)
+    rules = signature_rules()
+    quick = scanner(rules, {})
+    # A word that every text has, so that all patterns are tried.
+    full = scanner([rule._replace(needs=frozenset(["sample"])) for rule in rules], {})
+    for rule in rules:
+        for _ in range(8):
+            text = f"sample {_example(rng, rule.pattern)} end"
+            assert quick(text) == full(text), text
+            assert rule.label in {d[0] for d in full(text)[1]}, text
+    # Made-up notices.
+    notices = {"GPLv3": "gpl-3", "GPLv2": "gpl-2", "LGPLv3": "lgpl-3", "AGPLv3": "agpl-3", "Apache2": "apache-2", "MPL2": "mpl-2"}
+    for name, label in (notices | {"MIT No Attribution": "mit-0"}).items():
+        assert {d[0] for d in quick(f"Licensed under {name}.")[1] if d[5]} == {label}
+
+
 def _sentences(rng, letters, n):
     """Made-up words over an alphabet stand for a language."""
     return [" ".join("".join(rng.choice(list(letters), 5)) for _ in range(30)) for _ in range(n)]
