@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from flightmart.llm.staging import stored
 
 # Share of a site's pages above which a line is boilerplate, and the fewest
-# pages it must be on: on a small site, two pages are a large share.
+# pages it must be on: on a small site, two pages are a large share. A site with
+# few pages also loses lines that all of its pages but one have, if they are on
+# ALMOST_ALL or more.
 RATIO = 0.1
 LEAST_PAGES = 5
+ALMOST_ALL = 3
 
 
 def _hashed(line: Column) -> Column:
@@ -33,6 +36,9 @@ def drop_boilerplate(
     """``pages`` without the lines that more than ``ratio`` of the pages of
     their ``host`` contain, and ``lines_dropped``, how many each page lost.
 
+    A line must be on ``least_pages`` pages, or on all pages but one of a
+    smaller host, and then on ``ALMOST_ALL`` at least.
+
     Lines compare without outer spaces; blank lines always stay. Pages with a
     null host or null text are returned as they are. A page that holds nothing
     but boilerplate keeps its row with an empty text. Other columns stay.
@@ -59,8 +65,9 @@ def drop_boilerplate(
         distinct.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("found"))
-        .where(F.col("found") >= least_pages)
+        .where(F.col("found") >= min(least_pages, ALMOST_ALL))
         .join(totals, "host")
+        .where(F.col("found") >= F.least(F.lit(least_pages), F.greatest(F.lit(ALMOST_ALL), F.col("pages") - 1)))
         .where(F.col("found") > ratio * F.col("pages"))
         .groupBy(F.col("host").alias("_host"))
         .agg(F.collect_list("line").alias("_boilerplate"))

@@ -114,6 +114,14 @@ def test_site_boilerplate_goes(spark):
     assert line_dedup.drop_boilerplate(frame.limit(0), F.col("host")).count() == 0
 
 
+def test_small_sites_lose_lines_on_almost_all_pages(spark):
+    pages = [(h, f"Menu\n{'half' if i < n // 2 else 'rest'}\n{h} {i}") for h, n in {"three": 3, "four": 4}.items() for i in range(n)]
+    pages += [("four", "no menu")]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "host string, text string"), F.col("host"))
+    expected = [(h, t.removeprefix("Menu\n")) for h, t in pages]
+    assert sorted((r["host"], r["text"]) for r in found.collect()) == sorted(expected)
+
+
 def test_visible_lines_of_html(spark):
     html = "<html><style>p{}</style><p>One <b>two</b></p><!-- x --><script>var a='<p>';</script><li>three</li>"
     found = spark.createDataFrame([(html,), (None,)], "h string").select(line_dedup.html_lines(F.col("h"))).collect()
