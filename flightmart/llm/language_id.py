@@ -110,20 +110,23 @@ def learn(documents: DataFrame, text_column: str = "text", language_column: str
     """Trains a model on about ``FIT_ROWS`` labelled documents.
 
     Languages share the sample equally, so that rare ones are learned too;
-    which texts are taken depends on their hash. Rows without text or language
+    which texts are taken depends on their hash. A text counts once for each
+    language, however many copies there are. Rows without text or language
     are left out. Without any labelled row, the model knows no language.
     """
     labelled = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("key", F.xxhash64("text"))
+    distinct = labelled.select("key", "lang").distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return Model([], np.zeros((SLOTS, 0)), 0.0)
     languages = sorted(sizes)
     wanted = FIT_ROWS / len(sizes)
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, wanted / sizes[lang]))])
     chance = F.pmod(F.xxhash64("text", F.lit("learn")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.where(chance < shares[F.col("lang")]).limit(2 * FIT_ROWS)
+    sample = labelled.where(chance < shares[F.col("lang")]).groupBy("key", "lang").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -132,3 +132,15 @@ def test_languages_on_held_back_texts(spark):
     assert kept.columns == docs.columns and kept.count() == (~found.rejected).sum() >= 0.95 * len(tested)
     nothing = language_id.learn(frame.limit(0))
     assert {r["lang_pred"] for r in language_id.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "FIT_ROWS", 100)
+    learned = []
+    monkeypatch.setattr(language_id, "train", lambda counts, labels, languages: learned.append((counts, labels)))
+    rng = np.random.default_rng(7)
+    rows = [(t, lang) for lang, letters in {"aa": "abcde", "bb": "fghij"}.items() for t in _sentences(rng, letters, 50)]
+    copied = [(t, "aa") for t in _sentences(rng, "abcde", 5) for _ in range(200)]
+    language_id.learn(spark.createDataFrame(rows + copied, "text string, lang string"))
+    (counts, labels), = learned
+    assert len(np.unique(counts, axis=0)) == len(counts) and (labels == 1).sum() == 50 and (labels == 0).sum() > 35
