@@ -17,8 +17,9 @@ from flightmart.llm.staging import numbered
 # Buckets, and tokens a padded batch may hold.
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-# Lengths above this many are counted in steps of 1/128 of their power of two
-# at most, which bounds the histogram whatever the longest text.
+# Lengths of more bits are counted together in steps of at most 1/128 of their
+# size, which bounds the histogram whatever the longest text. The longest text
+# of a step stands for it, so no bucket is wider than its longest document.
 EXACT_BITS = 8
 
 
@@ -77,9 +78,9 @@ def pack(
         "_length", F.coalesce(length, F.lit(0)).cast("long")
     )
     histogram = (
-        measured.select(F.greatest(_counted_as(F.col("_length")), F.lit(1)).alias("bound"))
-        .groupBy("bound")
-        .count()
+        measured.select("_length", F.greatest(_counted_as(F.col("_length")), F.lit(1)).alias("step"))
+        .groupBy("step")
+        .agg(F.greatest(F.max("_length"), F.lit(1)).alias("bound"), F.count("*").alias("count"))
         .orderBy("bound")
         .toPandas()
     )

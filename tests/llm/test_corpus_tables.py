@@ -100,6 +100,13 @@ def test_batches_keep_the_token_budget(spark):
     assert packing.pack(frame.limit(0), F.col("n"), ["doc_id"]).count() == 0
 
 
+def test_buckets_are_as_wide_as_their_longest_document(spark):
+    frame = spark.createDataFrame([(i, n) for i, n in enumerate([0, 7, 300, 1001, 5003, 5005, 70_001])], "doc_id long, n long")
+    for buckets in (1, 3, 9):
+        longest = packing.pack(frame, F.col("n"), ["doc_id"], buckets).groupBy("padded_length").agg(F.max("n_tokens")).collect()
+        assert all(bound == length for bound, length in longest if bound > 1)
+
+
 def test_site_boilerplate_goes(spark):
     pages = [("a", f"Menu \nstory {i}\n\nshared {i % 10}", i) for i in range(60)]
     pages += [("b", "Menu\nonly here", 1), ("b", "Menu\nand here", 2), (None, "Menu\nx", 3), ("a", None, 4), ("a", "", 5)]
