@@ -23,8 +23,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the lines that a large share of a source's documents repeat.
-    ``n_chars`` follows the text where lines were dropped."""
-    cleaned = line_dedup.drop_boilerplate(docs, F.col("source"))
+    Documents without a source are a group of their own. ``n_chars`` follows
+    the text where lines were dropped."""
+    site = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
+    cleaned = line_dedup.drop_boilerplate(docs, site)
     length = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

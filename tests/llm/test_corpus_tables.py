@@ -170,6 +170,15 @@ def test_block_refuses_another_dictionary():
         token_files.Block(block, b"two")
 
 
+def test_pipeline_cleans_documents_without_a_source(spark):
+    import corpus_pipeline
+
+    rows = [(i, f"Subscribe now\nstory {i}", "en", source, 0) for i, source in enumerate([None] * 8 + [""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_boilerplate(spark, docs, "").collect()}
+    assert found == {i: f"story {i}" for i in range(8)} | {8: "Subscribe now\nstory 8"}
+
+
 def test_pipeline_stages(spark, sf001):
     import corpus_pipeline
 
