@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flightmart.llm import language_id, line_dedup, mixing, packing
 from flightmart.llm.jobs import judged
 from flightmart.llm.minhash_dedup import near_duplicates
+from flightmart.llm.staging import stored
 from flightmart.workspace import new_run_dir
 
 
@@ -33,10 +34,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the
-    smallest id."""
-    groups = near_duplicates(docs)
-    extra = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(extra.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    smallest id. Ids may be null or repeat, so rows go by a key of their own."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates(keyed, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    first = (
+        groups.join(keyed.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(smallest.alias("first"))
+        .select("first._row")
+    )
+    return keyed.join(first.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

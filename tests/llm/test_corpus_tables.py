@@ -179,6 +179,17 @@ def test_pipeline_cleans_documents_without_a_source(spark):
     assert found == {i: f"story {i}" for i in range(8)} | {8: "Subscribe now\nstory 8"}
 
 
+def test_pipeline_removes_copies_by_row(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{word}{i}" for i in range(20)) for word in ("one", "two", "three"))
+    # Ids repeat with other texts, with the same text, and are null.
+    rows = [(5, one), (3, one), (5, two), (7, three), (7, three), (None, three), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.without_duplicates(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(3, one), (5, two), (7, three), (None, None), (8, "")], key=str)
+
+
 def test_pipeline_stages(spark, sf001):
     import corpus_pipeline
 
