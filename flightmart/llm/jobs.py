@@ -16,6 +16,7 @@ from flightmart.llm.embedding_dedup import near_duplicate_vectors
 from flightmart.llm.minhash_dedup import near_duplicates
 from flightmart.llm.neighbours import nearest
 from flightmart.llm.staging import numbered, stored
+from flightmart.llm.token_counts import count_tokens
 from flightmart.llm.token_files import read_token_files, write_token_files
 from flightmart.workspace import new_run_dir
 
@@ -26,6 +27,8 @@ LICENSE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 SHARDS = 8
+# Documents with more tokens than this are marked.
+TOKEN_LIMIT = 2048
 # Of this many folds of documents, language identification never learns from
 # the one that it is measured on.
 FOLDS, HELD_OUT = 4, 2
@@ -150,3 +153,15 @@ def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None =
     path = new_run_dir(spark, "tokens")
     write_token_files(read(spark, folder, "documents"), path, tokenizer)
     return read_token_files(spark, path)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds ``TOKEN_LIMIT``.
+
+    ``tokenizer_folder`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read(spark, folder, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text"
+    )
+    return count_tokens(documents, tokenizer).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
