@@ -17,7 +17,7 @@ from flightmart import schemas
 from flightmart.operators import quality
 from flightmart.operators.dimensions import fits_broadcast
 from flightmart.plans import ledger as ledger_ops
-from flightmart.plans import backfill, load, reports, views
+from flightmart.plans import backfill, deliveries, landing, load, reports, rotations, views
 from flightmart.functions import event_date
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.plans.curate import join_airline as curate_join_airline
@@ -223,7 +223,7 @@ def _kept_apart(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     """Stores rows a load leaves out as a table of their own and reads it."""
     target = new_run_dir(spark, label)
     sinks.table_overwrite(rows, target)
-    return spark.read.schema(rows.schema).parquet(target)
+    return sinks.read_target(spark, target, rows.schema)
 
 
 def feed_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,16 +296,13 @@ def ledger_open(
     known = ledger.select("etl_name").distinct()
     target = new_run_dir(spark, "ledger")
     sinks.table_overwrite(ledger, target)
-    stored = spark.read.schema(schemas.LEDGER).parquet(target)
-    last = ledger_ops.max_id(stored)
     opened = ledger_ops.ledger_open(
         ledger,
         finished.join(known, "etl_name", "left_semi"),
         clock or _now(),
         finished.select("etl_name"),
     )
-    sinks.table_append(opened, target)
-    return spark.read.schema(schemas.LEDGER).parquet(target).where(F.col("id") > last)
+    return sinks.read_target(spark, target, schemas.LEDGER, folder=sinks.table_append(opened, target))
 
 
 def failure_log(
@@ -318,7 +315,7 @@ def failure_log(
     target = new_run_dir(spark, "failure-log")
     sinks.table_overwrite(log, target)
     sinks.table_append(ledger_ops.failure_rows(log, failures, clock or _now()), target)
-    return spark.read.schema(schemas.FAILURE_LOG).parquet(target)
+    return sinks.read_target(spark, target, schemas.FAILURE_LOG)
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +426,7 @@ def append_curated(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
     target = new_run_dir(spark, "append-curated")
     for _ in range(runs):
         sinks.table_append(curated(spark, data_dir), target)
-    return spark.read.schema(schemas.CURATED).parquet(target)
+    return sinks.read_target(spark, target, schemas.CURATED)
 
 
 # DuckDB statement giving the curated rows in the declared column order.
@@ -454,7 +451,7 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_run_dir(spark, "overwrite")
     sinks.table_overwrite(flights, target)
     sinks.table_overwrite(flights, target)
-    return spark.read.schema(schemas.FLIGHTS).parquet(target)
+    return sinks.read_target(spark, target, schemas.FLIGHTS)
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +460,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_run_dir(spark, "append")
     sinks.table_overwrite(flights, target)
     sinks.table_append(flights, target)
-    return spark.read.schema(schemas.FLIGHTS).parquet(target)
+    return sinks.read_target(spark, target, schemas.FLIGHTS)
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,6 +577,53 @@ def monthly_flights_upsert(
     )
 
 
+# --- deliveries and landed files ----------------------------------------------------
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    _, airlines, airports = load_inputs(spark, data_dir)
+    return read_table(spark, table_path(data_dir, "flight_deliveries"), schemas.DELIVERIES), airlines, airports
+
+
+def recover_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every delivery past its mark into a fresh target, then appends the
+    flights those loads left out; returns the appended rows."""
+    curated_deliveries = deliveries.curate_deliveries(*_deliveries(spark, data_dir))
+    target = new_run_dir(spark, "deliveries")
+    marks = _kept_apart(spark, deliveries.delivery_marks(curated_deliveries), "delivery-marks")
+    deliveries.load_deliveries(curated_deliveries, marks, target)
+    recovered = deliveries.recover_late_flights(spark, curated_deliveries, marks, target)
+    return recovered.select(*deliveries.RECOVERED_COLUMNS)
+
+
+def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all deliveries into a fresh target with one current row per
+    flight; returns the target."""
+    curated_deliveries = deliveries.curate_with_code(*_deliveries(spark, data_dir))
+    return deliveries.merge_arrived(spark, curated_deliveries, new_run_dir(spark, "merged-deliveries"))
+
+
+def load_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces a curated target with the flights of all landed files; returns
+    the target."""
+    _, airlines, airports = load_inputs(spark, data_dir)
+    target = new_run_dir(spark, "landed-feed")
+    landing.load_landed_feed(landed_lines(spark, data_dir), airlines, airports, target)
+    return sinks.read_target(spark, target, schemas.CURATED)
+
+
+def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landed line, counted per file."""
+    _, airlines, airports = load_inputs(spark, data_dir)
+    return landing.feed_load_audit(landed_lines(spark, data_dir), airlines, airports)
+
+
+def inherited_delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each carrier's late departures follow a late arrival of the
+    same aircraft."""
+    return rotations.inherited_delays_by_airline(curated(spark, data_dir))
+
+
 # --- single operators of the curation job ---------------------------------------
 
 

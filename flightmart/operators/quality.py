@@ -3,7 +3,9 @@ merge or multiply report rows, and fact rows received more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart import schemas
@@ -26,6 +28,26 @@ def _code_flag(
     return joined.withColumn(flag, F.col("_hit").isNull()).drop("_code", "_hit")
 
 
+# Flags of codes without a reference row, by the flight column they are about.
+CODE_FLAGS = {
+    "airline": "airline_unmatched",
+    "origin_airport": "origin_unmatched",
+    "destination_airport": "destination_unmatched",
+}
+
+
+def flag_codes(
+    rows: DataFrame, airlines: DataFrame, airports: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``rows`` with a flag for each of the three codes that curation joins by,
+    true where no reference code equals it."""
+    small_airlines, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
+    for column, flag in CODE_FLAGS.items():
+        codes, small = (airlines, small_airlines) if column == "airline" else (airports, small_airports)
+        rows = _code_flag(rows, codes, column, flag, small)
+    return rows
+
+
 def unmatched_flights(
     flights: DataFrame,
     airlines: DataFrame,
@@ -47,16 +69,9 @@ def unmatched_flights(
         "origin_airport",
         "destination_airport",
     ]
-    small_airlines, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
-    rows = flights.select(*keep)
-    rows = _code_flag(rows, airlines, "airline", "airline_unmatched", small_airlines)
-    rows = _code_flag(rows, airports, "origin_airport", "origin_unmatched", small_airports)
-    rows = _code_flag(
-        rows, airports, "destination_airport", "destination_unmatched", small_airports
-    )
-    return rows.where(
-        F.col("airline_unmatched") | F.col("origin_unmatched") | F.col("destination_unmatched")
-    ).select(*keep, "airline_unmatched", "origin_unmatched", "destination_unmatched")
+    flags = list(CODE_FLAGS.values())
+    rows = flag_codes(flights.select(*keep), airlines, airports, broadcast_rows)
+    return rows.where(reduce(Column.__or__, map(F.col, flags))).select(*keep, *flags)
 
 
 UNMATCHED_FLIGHTS_SQL = (

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from flightmart import schemas
 from flightmart.plans import reports
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, after_mark, curate_flights, parse_mark
-from flightmart.sources import sinks
 from flightmart.workspace import shared_dir
 
 BACKFILL_JOB = "monthly-backfill"
@@ -70,16 +69,16 @@ def monthly_backfill(
     for cycle, (year, month) in enumerate(months, start=1):
         batch = curated.where(F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
         load = posixpath.join(target, f"load_id={cycle}")
-        sinks.table_overwrite(after_mark(batch, mark), load)
+        after_mark(batch, mark).write.parquet(load)
         loaded, last = (
             spark.read.schema(schemas.CURATED).parquet(load).agg(F.count(F.lit(1)), F.max("event_date")).first()
         )
         cycles.append((cycle, year, month, mark, loaded, last or mark))
         closed = spark.createDataFrame([_ledger_row(cycle, mark, "N", clock)], schemas.LEDGER)
-        sinks.table_append(closed, ledger)
+        closed.write.mode("append").parquet(ledger)
         mark = last or mark
     pending = spark.createDataFrame([_ledger_row(len(months) + 1, mark, "Y", clock)], schemas.LEDGER)
-    sinks.table_append(pending, ledger)
+    pending.write.mode("append").parquet(ledger)
     return spark.createDataFrame(cycles, CYCLES)
 
 
@@ -137,12 +136,12 @@ def monthly_flights_upsert(
     report = posixpath.join(root, "monthly_flights")
     earlier = curated.where(F.col("event_date").isNull() | (F.col("event_date") <= F.lit(day)))
     months = ["year", "month"]
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    sinks.table_overwrite(reports.monthly_flights(earlier), report, partition_by=months)
+    reports.monthly_flights(earlier).write.partitionBy(*months).parquet(report)
     delta = reports.monthly_flights(after_mark(curated, day)).checkpoint(eager=True)
     stored = spark.read.schema(delta.schema).parquet(report)
     touched = stored.join(delta.select(*months).distinct(), months, "left_semi")
     # Fixed first: the write replaces the partitions that the merge reads.
     merged = merge_counts(touched, delta, _MONTHLY_KEYS, "flight_count").checkpoint(eager=True)
-    sinks.table_overwrite(merged, report, partition_by=months, options=dynamic)
+    dynamic = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dynamic.partitionBy(*months).parquet(report)
     return spark.read.schema(delta.schema).parquet(report).select("flight_count", *_MONTHLY_KEYS)

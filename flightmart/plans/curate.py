@@ -91,8 +91,9 @@ def curate_flights(
     airports: DataFrame,
     mark: str | dt.date | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 45-column curated table.
+    """The 45-column curated table, after the ``keep`` columns of ``flights``.
 
     One row per flight whose carrier code and both airport codes equal a
     reference code exactly (case and spaces count); other rows, NULL codes
@@ -100,13 +101,13 @@ def curate_flights(
     for an impossible date; ``total_delay`` is NULL when either delay is.
     The mark, if given, keeps only rows dated strictly after it.
     """
-    fact = flights.select(*schemas.FLIGHT_COLUMNS).withColumn("event_date", event_date())
+    fact = flights.select(*keep, *schemas.FLIGHT_COLUMNS).withColumn("event_date", event_date())
     fact = after_mark(fact, mark)
     small_carriers, small_airports = all_fit_broadcast([airlines, airports], broadcast_rows)
     joined = join_airline(fact, airlines, small_carriers).withColumn("total_delay", total_delay())
     joined = join_origin(joined, airports, small_airports)
     joined = join_destination(joined, airports, small_airports)
-    return joined.select(*schemas.CURATED_COLUMNS)
+    return joined.select(*keep, *schemas.CURATED_COLUMNS)
 
 
 def _curated_select_sql() -> str:

@@ -83,6 +83,14 @@ DECLARED_TARGET = _struct(
     [(name, dict(CURATED_FIELDS)[name]) for name in DECLARED_TARGET_COLUMNS]
 )
 
+# Flights with the delivery that brought them.
+DELIVERY_KEY_FIELDS: list[tuple[str, T.DataType]] = [
+    ("record_id", T.LongType()),
+    ("delivered_on", T.DateType()),
+]
+DELIVERIES = _struct(DELIVERY_KEY_FIELDS + FLIGHT_FIELDS)
+CURATED_DELIVERIES = _struct(DELIVERY_KEY_FIELDS + CURATED_FIELDS)
+
 # Typed rows read from landed flight files, keyed by their file and line.
 FEED_KEY_FIELDS: list[tuple[str, T.DataType]] = [
     ("file_path", _STR),

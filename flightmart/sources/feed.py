@@ -107,6 +107,18 @@ def flight_feed_scan_quoted(lines: DataFrame) -> DataFrame:
     return _with_event_date(typed)
 
 
+def _bad_columns(fields: Column) -> Column:
+    """Names of the integer columns whose field is neither empty nor a number."""
+    flags = []
+    for i, (name, dtype) in enumerate(schemas.FLIGHT_FIELDS):
+        if dtype != T.IntegerType():
+            continue
+        raw = F.get(fields, i)
+        bad = raw.isNotNull() & (raw != "") & ~F.coalesce(is_strict_int(raw), F.lit(False))
+        flags.append(F.when(bad, F.lit(name)))
+    return F.array_compact(F.array(*flags))
+
+
 def feed_parse_errors(lines: DataFrame) -> DataFrame:
     """Data lines that do not fit the 31-field schema under quoting off.
 
@@ -119,23 +131,35 @@ def feed_parse_errors(lines: DataFrame) -> DataFrame:
     fit, so the field-by-field check runs only on the few suspect lines.
     """
     fields = F.col("_fields")
-    flags = []
-    for i, (name, dtype) in enumerate(schemas.FLIGHT_FIELDS):
-        if dtype != T.IntegerType():
-            continue
-        raw = F.get(fields, i)
-        bad = raw.isNotNull() & (raw != "") & ~F.coalesce(is_strict_int(raw), F.lit(False))
-        flags.append(F.when(bad, F.lit(name)))
     suspects = data_lines(lines).where(~_record_text(F.col("line")).rlike(_SAFE_RECORD))
     checked = _split_fields(suspects).select(
         "file_path",
         "line_no",
         F.size(fields).cast("int").alias("n_fields"),
-        F.array_compact(F.array(*flags)).alias("bad_columns"),
+        _bad_columns(fields).alias("bad_columns"),
     )
     return checked.where((F.col("n_fields") != _FIELD_COUNT) | (F.size("bad_columns") > 0))
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every landed line, headers and empty lines included: ``file_path``,
+    ``is_data`` (it carries a record), ``misfit`` (:func:`feed_parse_errors` lists
+    it) and the typed flight columns that :func:`flight_feed_scan` reads from it,
+    with ``event_date``."""
+    fields, record = F.col("_fields"), _record_text(F.col("line"))
+    is_data = (F.col("line_no") != 1) & (record != "")
+    suspect = is_data & ~record.rlike(_SAFE_RECORD)
+    split = lines.select("file_path", is_data.alias("is_data"), suspect.alias("_suspect"), F.split(record, ",", -1).alias("_fields"))
+    wrong = (F.size(fields) != _FIELD_COUNT) | (F.size(_bad_columns(fields)) > 0)
+    typed = split.select(
+        "file_path",
+        "is_data",
+        F.when(F.col("_suspect"), wrong).otherwise(F.lit(False)).alias("misfit"),
+        *_typed([F.get(fields, i) for i in range(_FIELD_COUNT)]),
+    )
+    return _with_event_date(typed)
+
+
 def feed_file_summary(lines: DataFrame) -> DataFrame:
     """One row per landed file: line count, data rows and header checks.
 

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "flights",
+    "flight_deliveries",
     "airlines",
     "airports",
     "landed_lines",
