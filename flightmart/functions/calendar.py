@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,9 @@ def parse_iso_date(text: Column | str) -> Column:
     """
     t = _col(text)
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def as_utc(clock: dt.datetime) -> dt.datetime:
+    """``clock`` with its zone; one without a zone is in UTC, wherever the
+    program runs."""
+    return clock if clock.tzinfo else clock.replace(tzinfo=dt.timezone.utc)

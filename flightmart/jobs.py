@@ -271,7 +271,7 @@ def exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def ledger_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,9 +384,9 @@ def missing_source_cycle(
 def full_load(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None) -> DataFrame:
     """A full load of the first pending job (by name), into a fresh store."""
     store = new_store(spark, data_dir)
-    first = ledger_ops.ledger_pending(store.ledger()).orderBy("etl_name").limit(1).collect()
-    job, run = (first[0]["etl_name"], first[0]) if first else (None, None)
-    return load.full_load(spark, lambda: curated(spark, data_dir), store, job, clock or _now(), run)
+    return load.full_load(
+        spark, lambda: curated(spark, data_dir), store, first_pending_job(store), clock or _now()
+    )
 
 
 def delta_load(

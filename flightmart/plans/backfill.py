@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart import schemas
+from flightmart.functions import as_utc
 from flightmart.plans import reports
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, after_mark, curate_flights, parse_mark
 from flightmart.workspace import shared_dir
@@ -37,7 +38,7 @@ CYCLES = T.StructType(
 def _ledger_row(run_id: int, mark: dt.date | None, active: str, clock: dt.datetime) -> tuple:
     full = "Y" if mark is None else "N"
     value = mark.isoformat() if mark else None
-    return (run_id, BACKFILL_JOB, "N", full, active, clock, schemas.MARK_COLUMN, value, None, None)
+    return (run_id, BACKFILL_JOB, "N", full, active, as_utc(clock), schemas.MARK_COLUMN, value, None, None)
 
 
 def monthly_backfill(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart import schemas
-from flightmart.functions import parse_iso_date
+from flightmart.functions import as_utc, parse_iso_date
 from flightmart.operators.ids import assign_ids
 
 
@@ -116,7 +116,7 @@ def successor_rows(
         F.lit("N").alias("skip_execution"),
         "full_load",
         F.lit("Y").alias("is_active"),
-        F.lit(clock).cast("timestamp").alias("run_date"),
+        F.lit(as_utc(clock)).cast("timestamp").alias("run_date"),
         F.lit(schemas.MARK_COLUMN).alias("filter_col1_name"),
         "filter_col1_value",
         F.lit(None).cast("string").alias("filter_col2_name"),
@@ -157,7 +157,7 @@ def failure_rows(
         "id",
         "etl_name",
         "run_id",
-        F.lit(clock).cast("timestamp").alias("date_time"),
+        F.lit(as_utc(clock)).cast("timestamp").alias("date_time"),
         "exception_message",
     )
 

@@ -1,37 +1,40 @@
 """Loading the curated table: full and delta loads driven by the run ledger.
 
 Every job with a pending run is loaded in one cycle, and a cycle's cost does
-not grow with the number of jobs: the curated rows any run needs are written
-once, as the cycle's batch, and each run records which part of that batch it
-loaded (all of it for a full load, the rows dated after its mark for a
-delta). A job's target is the rows its committed loads name.
-
-Storage layout under one store folder (any Hadoop-compatible path):
-
-* ``batches/version=<n>/``: the curated rows cycle ``n`` wrote, sorted by
-  ``event_date`` within each file so that a load's date filter skips row
-  groups before its mark.
-* ``cycles/version=<n>/``: one row per run of cycle ``n``: mode, marks,
-  rows loaded and status. This is the manifest the targets are read through.
-* ``ledger_changes/version=<n>/``: ledger rows the cycle adds or rewrites.
-  Parquet has no UPDATE, so closing a run writes a new version of its row;
-  the current ledger is the highest version of each id over the base ledger.
-* ``failure_changes/batch=<name>/``: failure-log rows, one batch per cycle
-  (``cycle-<n>``, rewritten on replay) or per refused load (``refusal-<id>``).
-
-A cycle writes its batch, then its manifest, then failure rows, and commits
-last by writing its ledger version. Until that commit nothing it wrote is
-visible: a job's target is read through the loads the ledger has closed,
-from the job's latest full load on. A stop between any two writes leaves the
-same runs pending, and rerunning rewrites the same partitions with the same
-ids. Batches no committed load names stay in place;
-``LoadStore.unused_batches`` lists them for a cleanup.
+not grow with the number of jobs. Curated rows are stored once, as a batch, and
+each run records which part it loaded (all of it for a full load, the rows dated
+after its mark for a delta). A job's target is the rows its committed loads name.
+
+A cycle stores only days that changed. It counts and sums up the rows of each day
+it needs; a day whose figures equal those of a day stored before refers to that
+batch, and only the others are written.
+
+Storage layout under one store folder (any Hadoop-compatible path), each table with
+a folder per cycle:
+
+* ``batches``: curated rows of the days the cycle wrote, in the order they came.
+* ``days``: for each day the cycle needed, its rows and the cycle whose batch
+  holds them.
+* ``cycles``: one row per run: mode, marks, rows loaded and status.
+* ``ledger_changes``: ledger rows the cycle adds or rewrites. Parquet has no
+  UPDATE, so closing a run writes a new version of its row; the current ledger is
+  the highest version of each id over the base ledger.
+* ``failure_changes``: failure-log rows.
+* ``commits``: the finished cycles, numbered.
+
+A cycle writes its own folders only and commits last, with one row in ``commits``.
+Readers take committed cycles alone. So a cycle that stops or fails before, also one
+that replays a closed run, changes no target, ledger or log, and running it again
+starts from the same state. One cycle at a time may run on a store. Folders of
+cycles that were not committed, and batches that no target reads any more, stay in
+place; ``LoadStore.unused_batches`` lists them for a cleanup.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -57,9 +60,18 @@ from flightmart.workspace import shared_dir
 # every executor when reading targets or counting rows per run.
 LOADS_BROADCAST_ROWS = 1_000_000
 
-_VERSION = T.StructField("version", T.LongType())
-_BATCH = T.StructField("batch", T.StringType())
-_BATCH_ROWS = T.StructType(schemas.CURATED.fields + [_VERSION])
+_CYCLE = T.StructField("cycle", T.StringType())
+_COMMITS = T.StructType([T.StructField("version", T.LongType()), _CYCLE])
+_ROW_HASH = T.StructField("row_hash", T.LongType())
+_SUM = T.DecimalType(38, 0)
+_DAYS = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("hashes", _SUM),
+        T.StructField("held_in", T.StringType()),
+    ]
+)
 CYCLE_RESULTS = T.StructType(
     [
         T.StructField("etl_name", T.StringType()),
@@ -79,13 +91,9 @@ class LoadError(RuntimeError):
     """A load that was refused or failed; it has been logged before raising."""
 
 
-def _write_version(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _write(df: DataFrame, root: str, table: str, cycle: str) -> None:
+    """Writes a cycle's part of a table; every cycle has folders of its own."""
+    df.write.parquet(posixpath.join(root, table, f"cycle={cycle}"))
 
 
 def _latest_versions(base: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
@@ -101,10 +109,11 @@ def _latest_versions(base: DataFrame, changes: DataFrame, columns: list[str]) ->
     )
 
 
-def _loaded_part(rows: DataFrame) -> DataFrame:
-    """Rows of batches joined to loads that a load takes: all for a full
-    load, those dated after the load's mark for a delta."""
-    return rows.where((F.col("mode") == "full") | (F.col("event_date") > F.col("mark_in")))
+def _day_figures(rows: DataFrame) -> DataFrame:
+    """Rows of each day and the sum of their hashes."""
+    return rows.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("row_hash").cast("decimal(20,0)")).cast(_SUM).alias("hashes")
+    )
 
 
 @dataclass
@@ -121,106 +130,105 @@ class LoadStore:
     ledger_base: DataFrame
     failure_base: DataFrame
 
-    def _path(self, name: str) -> str:
-        return posixpath.join(self.root, name)
+    def commits(self) -> DataFrame:
+        """(``version``, ``cycle``) of the finished cycles."""
+        return read_table_or_empty(self.spark, posixpath.join(self.root, "commits"), _COMMITS)
 
-    def _changes(self, name: str, schema: T.StructType, key=_VERSION) -> DataFrame:
-        return read_table_or_empty(self.spark, self._path(name), T.StructType(schema.fields + [key]))
+    def commit(self, cycle: str) -> None:
+        """Makes everything that ``cycle`` wrote visible, by one small file."""
+        row = self.spark.createDataFrame([(max_id(self.commits(), "version") + 1, cycle)], _COMMITS)
+        row.coalesce(1).write.mode("append").parquet(posixpath.join(self.root, "commits"))
+
+    def _written(self, table: str, schema: T.StructType) -> DataFrame:
+        fields = T.StructType([*schema.fields, _CYCLE])
+        return read_table_or_empty(self.spark, posixpath.join(self.root, table), fields)
+
+    def _committed(self, table: str, schema: T.StructType) -> DataFrame:
+        """Rows of finished cycles, with the ``version`` of their cycle."""
+        return self._written(table, schema).join(bounded_broadcast(self.commits(), LOADS_BROADCAST_ROWS), "cycle")
 
     def ledger_changes(self) -> DataFrame:
-        return self._changes("ledger_changes", schemas.LEDGER)
+        return self._committed("ledger_changes", schemas.LEDGER)
 
     def failure_changes(self) -> DataFrame:
-        return self._changes("failure_changes", schemas.FAILURE_LOG, _BATCH)
+        return self._committed("failure_changes", schemas.FAILURE_LOG)
 
     def ledger(self) -> DataFrame:
         """The current ledger: the newest version of every row."""
         return _latest_versions(self.ledger_base, self.ledger_changes(), schemas.LEDGER_COLUMNS)
 
-    def failure_log(self, without_batch: str | None = None) -> DataFrame:
-        """The current failure log, leaving out one batch if named."""
-        changes = self.failure_changes()
-        if without_batch is not None:
-            changes = changes.where(F.col("batch") != F.lit(without_batch))
+    def failure_log(self) -> DataFrame:
+        """The current failure log."""
         return self.failure_base.select(*schemas.FAILURE_LOG_COLUMNS).unionByName(
-            changes.select(*schemas.FAILURE_LOG_COLUMNS)
+            self.failure_changes().select(*schemas.FAILURE_LOG_COLUMNS)
         )
 
-    def next_version(self) -> int:
-        return max_id(self.ledger_changes(), "version") + 1
-
     def cycles(self) -> DataFrame:
-        return self._changes("cycles", CYCLE_RESULTS)
+        return self._committed("cycles", CYCLE_RESULTS)
 
     def batches(self) -> DataFrame:
-        """Every batch any cycle wrote, with its ``version``."""
-        return read_table_or_empty(self.spark, self._path("batches"), _BATCH_ROWS)
+        """Every stored curated row, with the ``cycle`` that wrote it."""
+        return self._written("batches", T.StructType([*schemas.CURATED.fields, _ROW_HASH]))
+
+    def days(self) -> DataFrame:
+        """The days that each finished cycle needed, and where their rows are."""
+        return self._committed("days", _DAYS)
 
     def committed_loads(self) -> DataFrame:
-        """(``etl_name``, ``load_id``, ``version``, ``mode``, ``mark_in``) of the
-        loads that make up each job's target: runs the ledger closed as
-        loaded, from the job's latest full load on. A run that was replayed
-        counts by its newest load, but keeps the place in which it was first
-        closed, so replaying an old delta never adds it to a later full load."""
-        closed = (
-            self.ledger_changes()
-            .where(F.col("is_active") == "N")
-            .groupBy("etl_name", F.col("id").alias("run_id"))
-            .agg(F.min("version").alias("_closed"))
-        )
+        """(``etl_name``, ``load_id``, ``cycle``, ``mode``, ``mark_in``) of the
+        loads that make up each job's target: runs that finished cycles loaded,
+        from the job's latest full load on. A run that was replayed counts by its
+        newest load, but keeps the place in which it was first loaded, so replaying
+        an old delta never adds it to a later full load."""
         loaded = (
             self.cycles()
             .where(F.col("status") == "loaded")
             .groupBy("etl_name", "run_id")
-            .agg(F.max_by(F.struct("version", "mode", "mark_in"), "version").alias("_load"))
-            .select("etl_name", "run_id", "_load.*")
-            .join(closed, ["etl_name", "run_id"])
-        )
-        base = (
-            loaded.where(F.col("mode") == "full")
-            .groupBy("etl_name")
-            .agg(F.max("_closed").alias("_base"))
+            .agg(
+                F.max_by(F.struct("cycle", "mode", "mark_in"), "version").alias("_load"),
+                F.min("version").alias("_first"),
+            )
+            .select("etl_name", "run_id", "_first", "_load.*")
         )
+        base = loaded.where(F.col("mode") == "full").groupBy("etl_name").agg(F.max("_first").alias("_base"))
         return (
             loaded.join(base, "etl_name", "left")
-            .where(F.col("_base").isNull() | (F.col("_closed") >= F.col("_base")))
-            .select("etl_name", F.col("run_id").alias("load_id"), "version", "mode", "mark_in")
+            .where(F.col("_base").isNull() | (F.col("_first") >= F.col("_base")))
+            .select("etl_name", F.col("run_id").alias("load_id"), "cycle", "mode", "mark_in")
         )
 
     def unused_batches(self) -> DataFrame:
-        """``version`` of every stored batch that no job's target reads any
-        more; their folders may be deleted while no cycle runs."""
-        written = self.batches().select("version").distinct()
-        return written.join(self.committed_loads().select("version"), "version", "left_anti")
+        """``cycle`` of every stored batch that no job's target reads any more.
+        Their folders may be deleted while no cycle runs. Later cycles may still
+        refer to the others."""
+        written = self.batches().select("cycle").distinct()
+        held = self.days().join(self.committed_loads().select("cycle"), "cycle", "left_semi")
+        return written.join(held.select(F.col("held_in").alias("cycle")), "cycle", "left_anti")
 
     def _read_loads(self, loads: DataFrame) -> DataFrame:
-        side = bounded_broadcast(loads, LOADS_BROADCAST_ROWS)
-        return _loaded_part(self.batches().join(side, "version"))
+        """Curated rows of ``loads``, with the loads' other columns."""
+        taken = (F.col("mode") == "full") | (F.col("event_date") > F.col("mark_in"))
+        days = self.days().select("cycle", "event_date", "held_in").join(loads, "cycle").where(taken)
+        places = days.select(F.col("event_date").alias("_day"), F.col("held_in").alias("_at"), *loads.columns[:-3])
+        side = bounded_broadcast(places, LOADS_BROADCAST_ROWS)
+        here = (F.col("cycle") == F.col("_at")) & F.col("event_date").eqNullSafe(F.col("_day"))
+        return self.batches().join(side, here).select(*schemas.CURATED_COLUMNS, *loads.columns[:-3])
 
     def job_targets(self) -> DataFrame:
         """Every job's curated target, with its ``etl_name`` and ``load_id``."""
-        rows = self._read_loads(self.committed_loads())
-        return rows.select(*schemas.CURATED_COLUMNS, "etl_name", "load_id")
+        return self._read_loads(self.committed_loads())
 
     def job_target(self, etl_name: str) -> DataFrame:
         """One job's curated target, 45 columns."""
         loads = self.committed_loads().where(F.col("etl_name") == F.lit(etl_name))
-        return self._read_loads(loads).select(*schemas.CURATED_COLUMNS)
+        return self._read_loads(loads.select("cycle", "mode", "mark_in"))
 
     def load_rows(self, etl_name: str, run_id: int) -> DataFrame:
-        """The rows one run's newest load took, committed or not, 45 columns."""
-        loads = (
-            self.cycles()
-            .where(
-                (F.col("etl_name") == F.lit(etl_name))
-                & (F.col("run_id") == F.lit(run_id))
-                & (F.col("status") == "loaded")
-            )
-            .orderBy(F.desc("version"))
-            .limit(1)
-            .select("version", "mode", "mark_in")
+        """The rows that one run's newest load took, 45 columns."""
+        own = (F.col("etl_name") == F.lit(etl_name)) & (F.col("run_id") == F.lit(run_id)) & (F.col("status") == "loaded")
+        return self._read_loads(
+            self.cycles().where(own).orderBy(F.desc("version")).limit(1).select("cycle", "mode", "mark_in")
         )
-        return self._read_loads(loads).select(*schemas.CURATED_COLUMNS)
 
 
 def plan_runs(pending: DataFrame) -> DataFrame:
@@ -258,145 +266,133 @@ def plan_runs(pending: DataFrame) -> DataFrame:
     )
 
 
-def _rows_after_marks(
-    spark: SparkSession, batch: DataFrame, runs: DataFrame, has_deltas: bool = True
-) -> DataFrame:
+def _rows_after_marks(days: DataFrame, runs: DataFrame) -> DataFrame:
     """Per valid run (``etl_name``, ``run_id``, ``mode``, ``mark_in``): the
-    number of batch rows it loads and the latest date among them.
+    number of rows it loads of the given ``days`` and the latest date among them.
 
     Rows after a mark are the dated rows less those on or before it. Cumulative
     counts over the days and marks that occur turn that into an equality join
-    on the mark, so the cost grows with days plus runs, never with rows times
+    on the mark, so the cost grows with days plus runs, never with days times
     runs.
     """
-    per_day = batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     is_dated = F.col("event_date").isNotNull()
-    totals = per_day.agg(
-        F.sum("_n").alias("all_rows"),
-        F.sum(F.when(is_dated, F.col("_n"))).alias("dated"),
+    totals = days.agg(
+        F.sum("rows").alias("all_rows"),
+        F.sum(F.when(is_dated, F.col("rows"))).alias("dated"),
         F.min("event_date").alias("first"),
         F.max("event_date").alias("last"),
     ).first()
     all_rows, dated, first, last = (totals[0] or 0), (totals[1] or 0), totals[2], totals[3]
-    full = runs.where(F.col("mode") == "full").select(
-        "etl_name",
-        "run_id",
-        F.lit(all_rows).cast("long").alias("_rows"),
-        F.lit(last).cast("date").alias("_last"),
-    )
-    deltas = runs.where(F.col("mode") == "delta")
-    if last is None or not has_deltas:
-        empty = deltas.select(
-            "etl_name", "run_id", F.lit(0).cast("long").alias("_rows"), F.lit(None).cast("date").alias("_last")
-        )
-        return full.unionByName(empty)
-    daily = per_day.where(is_dated)
     # Only days and marks that occur: one mistyped year adds one row, not an era.
-    points = daily.select("event_date", "_n").unionByName(
-        deltas.where(F.col("mark_in").isNotNull()).select(
-            F.col("mark_in").alias("event_date"), F.lit(0).cast("long").alias("_n")
+    points = days.where(is_dated).select("event_date", "rows").unionByName(
+        runs.where(F.col("mark_in").isNotNull()).select(
+            F.col("mark_in").alias("event_date"), F.lit(0).cast("long").alias("rows")
         )
     )
     upto = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     calendar = (
         points.groupBy("event_date")
-        .agg(F.sum("_n").alias("_n"))
-        .select(F.col("event_date").alias("mark_in"), F.sum("_n").over(upto).alias("_on_or_before"))
+        .agg(F.sum("rows").alias("rows"))
+        .select(F.col("event_date").alias("mark_in"), F.sum("rows").over(upto).alias("_on_or_before"))
     )
-    joined = deltas.join(bounded_broadcast(calendar, LOADS_BROADCAST_ROWS), "mark_in", "left")
-    mark = F.col("mark_in")
-    after = (
-        F.when(mark < F.lit(first), F.lit(dated))
-        .when(mark >= F.lit(last), F.lit(0))
-        .otherwise(F.lit(dated) - F.col("_on_or_before"))
-        .cast("long")
+    full, mark = F.col("mode") == "full", F.col("mark_in")
+    rows = (
+        F.when(full, F.lit(all_rows))
+        .when(mark < F.lit(first), F.lit(dated))
+        .when(mark < F.lit(last), F.lit(dated) - F.col("_on_or_before"))
+        .otherwise(F.lit(0))
     )
-    counted = joined.select("etl_name", "run_id", after.alias("_rows"))
-    return full.unionByName(
-        counted.select(
-            "etl_name",
-            "run_id",
-            "_rows",
-            F.when(F.col("_rows") > 0, F.lit(last).cast("date")).alias("_last"),
-        )
+    return (
+        runs.join(bounded_broadcast(calendar, LOADS_BROADCAST_ROWS), "mark_in", "left")
+        .withColumn("_rows", rows.cast("long"))
+        .select("etl_name", "run_id", "_rows", F.when(F.col("_rows") > 0, F.lit(last).cast("date")).alias("_last"))
     )
 
 
+def _store_days(store: LoadStore, rows: DataFrame, cycle: str) -> DataFrame:
+    """Stores the curated ``rows`` a cycle needs and returns its ``days``.
+
+    Rows are written as they come, without sorting or moving them. The first cycle
+    of a store writes all. Later ones first compare each day with the newest stored
+    figures of it, and write only the days that differ."""
+    hashed = rows.select(*schemas.CURATED_COLUMNS, F.xxhash64(*schemas.CURATED_COLUMNS).alias("row_hash"))
+    earlier = store.days()
+    if earlier.isEmpty():
+        _write(hashed, store.root, "batches", cycle)
+        written = store.batches().where(F.col("cycle") == F.lit(cycle))
+        days = _day_figures(written).withColumn("held_in", F.lit(cycle))
+    else:
+        stored = earlier.groupBy("event_date").agg(
+            F.max_by(F.struct("rows", "hashes", "held_in"), "version").alias("stored")
+        )
+        figures = _day_figures(hashed).alias("f")
+        same_day = F.col("f.event_date").eqNullSafe(F.col("s.event_date"))
+        same_rows = (F.col("rows") == F.col("stored.rows")) & (F.col("hashes") == F.col("stored.hashes"))
+        days = (
+            figures.join(stored.alias("s"), same_day, "left")
+            .select("f.*", F.when(same_rows, F.col("stored.held_in")).otherwise(F.lit(cycle)).alias("held_in"))
+            .checkpoint(eager=True)
+        )
+        changed = days.where(F.col("held_in") == F.lit(cycle)).select(F.col("event_date").alias("_day"))
+        if not changed.isEmpty():
+            side = bounded_broadcast(changed, LOADS_BROADCAST_ROWS)
+            differing = hashed.join(side, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+            _write(differing, store.root, "batches", cycle)
+    _write(days, store.root, "days", cycle)
+    return store._written("days", _DAYS).where(F.col("cycle") == F.lit(cycle))
+
+
 def run_loads(
     spark: SparkSession,
     curated: DataFrame,
     plan: DataFrame,
     store: LoadStore,
     clock: dt.datetime,
+    ledger: DataFrame,
 ) -> DataFrame:
     """Executes planned runs as one cycle and returns their outcomes.
 
-    ``plan`` is as :func:`plan_runs` gives it. The rows the valid runs need
-    go out once as the cycle's batch; each run's count and latest date are
-    read back from it. Refused runs stay pending and get a failure-log row;
-    loaded runs are closed and get a successor carrying the new mark (a full
+    ``plan`` is as :func:`plan_runs` gives it, ``ledger`` the store's current
+    ledger. The days the valid runs need are stored once, and each run's count and
+    latest date are read off them. Refused runs stay pending and get a failure-log
+    row; loaded runs are closed and get a successor carrying the new mark (a full
     load when there is none).
     """
     shared_dir(spark)
-    version = store.next_version()
-    # The plan and the change rows are small; checkpointing them (into the
-    # shared checkpoint folder) fixes them once, so no later write reads a
-    # table it is rewriting.
+    cycle = uuid.uuid4().hex
+    # The plan is small; checkpointing it (into the shared checkpoint folder)
+    # computes it once for all that follows.
     plan = plan.checkpoint(eager=True)
-    valid = plan.where(F.col("error").isNull())
     ok = F.col("error").isNull()
     need = plan.agg(
         F.count_if(ok).alias("runs"),
         F.count_if(ok & (F.col("mode") == "full")).alias("any_full"),
-        F.count_if(ok & (F.col("mode") == "delta")).alias("deltas"),
         F.min(F.when(ok, F.col("mark_in"))).alias("first_mark"),
         F.count_if(~ok).alias("refused"),
     ).first()
+    days = spark.createDataFrame([], _DAYS)
     if need["runs"] > 0:
         rows = curated if need["any_full"] else after_mark(curated, need["first_mark"])
-        batch_rows = rows.select(*schemas.CURATED_COLUMNS).withColumn(
-            "version", F.lit(version).cast("long")
-        )
-        _write_version(
-            batch_rows.sortWithinPartitions("event_date"),
-            posixpath.join(store.root, "batches"),
-            ["version"],
-        )
-    batch = store.batches().where(F.col("version") == F.lit(version))
-    counted = _rows_after_marks(
-        spark, batch, valid.select("etl_name", "run_id", "mode", "mark_in"), need["deltas"] > 0
-    )
-    failed = F.col("error").isNotNull()
+        days = _store_days(store, rows, cycle)
+    counted = _rows_after_marks(days, plan.where(ok).select("etl_name", "run_id", "mode", "mark_in"))
     outcomes = plan.join(counted, ["etl_name", "run_id"], "left").select(
         "etl_name",
         "run_id",
         "mode",
         "mark_in",
-        F.when(failed, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("long").alias("rows_loaded"),
-        F.when(failed, F.col("mark_in"))
-        .otherwise(F.coalesce("_last", "mark_in"))
-        .alias("mark_out"),
-        F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
+        F.when(ok, F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
+        F.when(ok, F.coalesce("_last", "mark_in")).otherwise(F.col("mark_in")).alias("mark_out"),
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
         F.col("error").alias("message"),
-        F.lit(version).cast("long").alias("version"),
     )
-    _write_version(outcomes, posixpath.join(store.root, "cycles"), ["version"])
-    outcomes = store.cycles().where(F.col("version") == version)
+    _write(outcomes, store.root, "cycles", cycle)
+    outcomes = store._written("cycles", CYCLE_RESULTS).where(F.col("cycle") == F.lit(cycle))
 
     if need["refused"]:
-        batch_name = f"cycle-{version:012d}"
-        log_before = store.failure_log(without_batch=batch_name)
-        failures = outcomes.where(F.col("status") == "failed").select(
-            "etl_name", "run_id", "message"
-        )
-        new_failures = failure_rows(log_before, failures, clock, start_id=max_id(log_before))
-        _write_version(
-            new_failures.withColumn("batch", F.lit(batch_name)).checkpoint(eager=True),
-            posixpath.join(store.root, "failure_changes"),
-            ["batch"],
-        )
+        failures = outcomes.where(F.col("status") == "failed").select("etl_name", "run_id", "message")
+        log = store.failure_log()
+        _write(failure_rows(log, failures, clock, start_id=max_id(log)), store.root, "failure_changes", cycle)
 
-    ledger = store.ledger()
     loaded = outcomes.where(F.col("status") == "loaded")
     closes = (
         ledger.join(loaded.select("etl_name", F.col("run_id").alias("id")), ["etl_name", "id"], "left_semi")
@@ -413,13 +409,8 @@ def run_loads(
         clock,
         start_id=max_id(ledger),
     ).unionByName(_moved_marks(ledger, loaded))
-    _write_version(
-        closes.unionByName(successors)
-        .withColumn("version", F.lit(version).cast("long"))
-        .checkpoint(eager=True),
-        posixpath.join(store.root, "ledger_changes"),
-        ["version"],
-    )
+    _write(closes.unionByName(successors), store.root, "ledger_changes", cycle)
+    store.commit(cycle)
     return outcomes.select(*CYCLE_COLUMNS)
 
 
@@ -470,8 +461,9 @@ def incremental_run(
     """
     pending = None
     try:
-        pending = ledger_pending(store.ledger())
-        return run_loads(spark, _opened(curated), plan_runs(pending), store, clock)
+        ledger = _current_ledger(store)
+        pending = ledger_pending(ledger)
+        return run_loads(spark, _opened(curated), plan_runs(pending), store, clock, ledger)
     except Exception as error:
         message = f"load cycle failed: {error}"
         if pending is None:
@@ -481,17 +473,18 @@ def incremental_run(
         raise LoadError(message) from error
 
 
+def _current_ledger(store: LoadStore) -> DataFrame:
+    """The ledger as a cycle finds it, computed once."""
+    shared_dir(store.spark)
+    return store.ledger().checkpoint(eager=True)
+
+
 def _log_failures(store: LoadStore, failures: DataFrame, clock: dt.datetime) -> None:
     """Appends (``etl_name``, ``run_id``, ``message``) to the failure log."""
     shared_dir(store.spark)
-    log_before = store.failure_log()
-    start = max_id(log_before)
-    rows = failure_rows(log_before, failures, clock, start_id=start)
-    _write_version(
-        rows.withColumn("batch", F.lit(f"refusal-{start + 1:012d}")).checkpoint(eager=True),
-        posixpath.join(store.root, "failure_changes"),
-        ["batch"],
-    )
+    log, cycle = store.failure_log(), uuid.uuid4().hex
+    _write(failure_rows(log, failures, clock, start_id=max_id(log)), store.root, "failure_changes", cycle)
+    store.commit(cycle)
 
 
 def _log_and_raise(store: LoadStore, etl_name: str, run_id: int | None, message: str, clock) -> None:
@@ -502,19 +495,13 @@ def _log_and_raise(store: LoadStore, etl_name: str, run_id: int | None, message:
     raise LoadError(message)
 
 
-def _run_by_id(store: LoadStore, etl_name: str, run_id: int):
+def _run_by_id(ledger: DataFrame, etl_name: str, run_id: int):
     """The job's ledger row with this id, or None."""
-    return store.ledger().where((F.col("etl_name") == F.lit(etl_name)) & (F.col("id") == F.lit(run_id))).first()
+    return ledger.where((F.col("etl_name") == F.lit(etl_name)) & (F.col("id") == F.lit(run_id))).first()
 
 
-def _pending_run(store: LoadStore, etl_name: str):
-    rows = (
-        ledger_pending(store.ledger())
-        .where(F.col("etl_name") == F.lit(etl_name))
-        .limit(1)
-        .collect()
-    )
-    return rows[0] if rows else None
+def _pending_run(ledger: DataFrame, etl_name: str):
+    return ledger_pending(ledger).where(F.col("etl_name") == F.lit(etl_name)).first()
 
 
 def full_load(
@@ -523,13 +510,12 @@ def full_load(
     store: LoadStore,
     etl_name: str,
     clock: dt.datetime,
-    run=None,
 ) -> DataFrame:
     """Replaces the job's target with every curated row, whatever mark the
     ledger holds, closes the job's pending run and opens the next one.
-    ``run`` is the job's pending ledger row when the caller already has it.
     Returns the job's target as read back."""
-    run = run if run is not None else _pending_run(store, etl_name)
+    ledger = _current_ledger(store)
+    run = _pending_run(ledger, etl_name)
     if run is None:
         _log_and_raise(store, etl_name, None, f"no pending run for {etl_name}", clock)
     plan = spark.createDataFrame(
@@ -537,7 +523,7 @@ def full_load(
         "etl_name string, run_id long, mode string, mark_in date, error string",
     )
     try:
-        run_loads(spark, _opened(curated), plan, store, clock)
+        run_loads(spark, _opened(curated), plan, store, clock, ledger)
     except Exception as error:
         _log_and_raise(store, etl_name, run["id"], f"full load failed: {error}", clock)
     return store.job_target(etl_name)
@@ -563,10 +549,11 @@ def delta_load(
     the job's ledger lacks is refused. Returns the rows this load wrote, as
     read back.
     """
-    run = _pending_run(store, etl_name) if load_id is None else _run_by_id(store, etl_name, load_id)
+    ledger = _current_ledger(store)
+    run = _pending_run(ledger, etl_name) if load_id is None else _run_by_id(ledger, etl_name, load_id)
     run_id = load_id if run is None else run["id"]
     try:
-        day = parse_mark(mark if not isinstance(mark, str) else mark)
+        day = parse_mark(mark)
         if day is None:
             raise ValueError("a delta load needs a mark")
         column = run["filter_col1_name"] if run is not None else None
@@ -582,7 +569,7 @@ def delta_load(
         "etl_name string, run_id long, mode string, mark_in date, error string",
     )
     try:
-        run_loads(spark, _opened(curated), plan, store, clock)
+        run_loads(spark, _opened(curated), plan, store, clock, ledger)
     except Exception as error:
         _log_and_raise(store, etl_name, run_id, f"delta load failed: {error}", clock)
     return store.load_rows(etl_name, run_id)

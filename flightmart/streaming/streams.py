@@ -131,15 +131,15 @@ def watermarked_daily_counts(curated: DataFrame, lateness: str = "2 days") -> Da
     Spark drops a row as late against the watermark the previous
     micro-batch ended with, so a row counts as too late once the watermark
     passed its day at least one batch before the row arrived."""
-    timed = curated.where(F.col("event_date").isNotNull()).withColumn(
-        "event_time", F.col("event_date").cast("timestamp")
-    )
+    # Windows of a day start at midnight UTC, so days must too, whatever the session's zone.
+    midnight = F.timestamp_seconds(F.unix_date("event_date").cast("long") * 86_400)
+    timed = curated.where(F.col("event_date").isNotNull()).withColumn("event_time", midnight)
     return (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day"), "airline_name")
         .agg(F.count(F.lit(1)).alias("flights"))
         .select(
-            F.col("window.start").cast("date").alias("event_date"),
+            F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int")).alias("event_date"),
             "airline_name",
             "flights",
         )

@@ -69,26 +69,29 @@ class _Stop(BaseException):
     """The process ends: no error handling runs."""
 
 
-@pytest.mark.parametrize("stop_after", [1, 2, 3])
+def _stop_after(monkeypatch, writes: int):
+    """Ends the process once a cycle has done so many of its writes."""
+    real_write, done = load._write, []
+
+    def stopping_write(*args):
+        real_write(*args)
+        done.append(args)
+        if len(done) == writes:
+            raise _Stop()
+
+    monkeypatch.setattr(load, "_write", stopping_write)
+
+
+@pytest.mark.parametrize("stop_after", [1, 2, 3, 4, 5])
 def test_cycle_replays_after_stop(spark, sf001, scratch_dir, monkeypatch, stop_after):
     curated = jobs.curated(spark, sf001)
     clean = jobs.new_store(spark, sf001, os.path.join(scratch_dir, "clean"))
     load.incremental_run(spark, curated, clean, CLOCK)
 
     crashed = jobs.new_store(spark, sf001, os.path.join(scratch_dir, "crashed"))
-    real_write = load._write_version
-    calls = {"n": 0}
-
-    def stopping_write(df, path, partition_by):
-        real_write(df, path, partition_by)
-        calls["n"] += 1
-        if calls["n"] == stop_after:
-            raise _Stop()
-
-    monkeypatch.setattr(load, "_write_version", stopping_write)
-    with pytest.raises(_Stop):
+    with monkeypatch.context() as patch, pytest.raises(_Stop):
+        _stop_after(patch, stop_after)
         load.incremental_run(spark, curated, crashed, CLOCK)
-    monkeypatch.setattr(load, "_write_version", real_write)
     load.incremental_run(spark, curated, crashed, CLOCK)
 
     assert _multiset(crashed.ledger()) == _multiset(clean.ledger())
@@ -96,6 +99,44 @@ def test_cycle_replays_after_stop(spark, sf001, scratch_dir, monkeypatch, stop_a
     assert _multiset(crashed.job_targets()) == _multiset(clean.job_targets())
 
 
+def test_stopped_replay_of_a_closed_run_changes_nothing(spark, sf001, scratch_dir, monkeypatch):
+    store = _store(spark, sf001, scratch_dir)
+    curated = jobs.curated(spark, sf001)
+    job = jobs.first_pending_job(store)
+    run_id = jobs.ledger_ops.ledger_pending(store.ledger()).where(F.col("etl_name") == job).first()["id"]
+    load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK)
+    target, ledger = _multiset(store.job_target(job)), _multiset(store.ledger())
+    changed = curated.withColumn("distance", F.col("distance") + 1)
+    # A delta cycle writes its batch, days, outcomes and ledger rows, then commits.
+    for writes in (1, 2, 3, 4):
+        with monkeypatch.context() as patch, pytest.raises(_Stop):
+            _stop_after(patch, writes)
+            load.delta_load(spark, changed, store, job, "2017-10-31", CLOCK, run_id)
+        assert _multiset(store.job_target(job)) == target and _multiset(store.ledger()) == ledger
+    load.delta_load(spark, changed, store, job, "2017-10-31", CLOCK, run_id)
+    assert _multiset(store.job_target(job)) == _multiset(changed.where("event_date > '2017-10-31'"))
+
+
+def test_later_cycles_store_only_changed_days(spark, sf001, scratch_dir):
+    store = _store(spark, sf001, scratch_dir)
+    curated = jobs.curated(spark, sf001)
+    job = jobs.first_pending_job(store)
+    load.full_load(spark, curated, store, job, CLOCK)
+    rows = store.batches().count()
+    load.full_load(spark, curated, store, job, CLOCK)
+    assert store.batches().count() == rows and _multiset(store.job_target(job)) == _multiset(curated)
+    # One day loses a row, another one's rows change, and undated rows go.
+    days = [r[0] for r in curated.where("event_date is not null").select("event_date").distinct().limit(2).collect()]
+    kept = curated.where("event_date is not null").withColumn(
+        "distance", F.when(F.col("event_date") == days[0], 1).otherwise(F.col("distance"))
+    )
+    kept = kept.where(F.col("event_date") != days[1]).unionByName(kept.where(F.col("event_date") == days[1]).limit(1))
+    kept = kept.checkpoint()
+    load.full_load(spark, kept, store, job, CLOCK)
+    assert _multiset(store.job_target(job)) == _multiset(kept)
+    assert store.batches().count() == rows + kept.where(F.col("event_date").isin(days)).count()
+
+
 def test_full_load_replaces_and_opens_delta(spark, sf001, scratch_dir):
     store = _store(spark, sf001, scratch_dir)
     curated = jobs.curated(spark, sf001)
@@ -144,8 +185,8 @@ def test_replayed_delta_stays_before_a_later_full_load(spark, sf001, scratch_dir
     load.full_load(spark, curated, store, job, CLOCK)
     load.delta_load(spark, curated, store, job, "2017-06-30", CLOCK, load_id=run_id)
     assert _multiset(store.job_target(job)) == _multiset(curated)
-    # The first delta's batch was replaced by its replay; neither is read.
-    assert {r["version"] for r in store.unused_batches().collect()} == {1, 3}
+    # The first delta's days are still those of the full load; nothing is left over.
+    assert store.unused_batches().count() == 0
 
 
 def test_unknown_load_id_is_refused(spark, sf001, scratch_dir):
