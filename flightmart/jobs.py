@@ -23,7 +23,7 @@ from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.plans.curate import join_airline as curate_join_airline
 from flightmart.plans.curate import join_destination as curate_join_destination
 from flightmart.plans.curate import join_origin as curate_join_origin
-from flightmart.sources import feed, sinks
+from flightmart.sources import csv, feed, sinks
 from flightmart.sources.queries import table_query_scan
 from flightmart.streaming import streams
 from flightmart.sources.tables import (
@@ -219,6 +219,23 @@ def flight_feed_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.flight_feed_scan_quoted(landed_lines(spark, data_dir))
 
 
+def _landed_csv(spark: SparkSession, data_dir: str, quoting: bool) -> DataFrame:
+    folder = posixpath.join(new_run_dir(spark, "landed-files"), "files")
+    csv.write_landed_files(landed_lines(spark, data_dir), folder)
+    return csv.csv_scan(spark, folder, schemas.FLIGHTS, quoting=quoting).select(*schemas.FLIGHT_COLUMNS)
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines, written out as files and read as CSV with quoting off."""
+    return _landed_csv(spark, data_dir, quoting=False)
+
+
+def csv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines, written out as files and read as CSV with
+    double-quote quoting."""
+    return _landed_csv(spark, data_dir, quoting=True)
+
+
 def _kept_apart(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     """Stores rows a load leaves out as a table of their own and reads it."""
     target = new_run_dir(spark, label)

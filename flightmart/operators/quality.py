@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart import schemas
-from flightmart.operators.dimensions import bounded_broadcast
+from flightmart.operators.bitmaps import key_bitmap, matching_rows
 from flightmart.functions import strip_spaces
 from flightmart.operators.dimensions import DEFAULT_BROADCAST_ROWS, all_fit_broadcast
 
@@ -135,18 +135,16 @@ def duplicate_rows(df: DataFrame, columns: list[str], count_column: str = "copie
     """Distinct rows over ``columns`` that occur two or more times, with their
     number of copies. NULL equals NULL.
 
-    Most rows are distinct, so row hashes are counted first and only rows
-    whose hash repeats are compared in full. Repeats are counted per task
-    before each shuffle, so heavily repeated rows do not pile up in one task.
+    Most rows are distinct, so row hashes are counted first, and only rows that
+    may have a repeated one are shuffled and compared in full. The table is read
+    twice. Repeats are counted per task before each shuffle, so heavily repeated rows
+    do not pile up in one task.
     """
-    row_hash = F.xxhash64(*columns)
-    repeated = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
-    suspects = df.withColumn("_hash", row_hash).join(bounded_broadcast(repeated), "_hash", "left_semi")
-    return (
-        suspects.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias(count_column))
-        .where(F.col(count_column) >= 2)
+    repeated = df.groupBy(F.xxhash64(*columns).alias("_hash")).count().where("count > 1")
+    suspects = matching_rows(
+        df.select(*columns, F.xxhash64(*columns).alias("_hash")), key_bitmap(repeated, ["_hash"]), ["_hash"]
     )
+    return suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_column)).where(F.col(count_column) >= 2)
 
 
 def duplicate_flight_rows(flights: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import cancellation_label, is_delayed, is_on_time
-from flightmart.operators.dimensions import bounded_broadcast
+from flightmart.operators.bitmaps import key_bitmap, matching_rows
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, parse_mark
 
 
@@ -168,20 +168,18 @@ ROUTES_FLOWN_ONCE_SQL = over_curated(
 )
 
 
-def join_back_routes(curated: DataFrame, routes: DataFrame) -> DataFrame:
-    """Curated rows of the given (origin, destination) routes."""
-    joined = curated.join(routes, ["origin_airport", "destination_airport"], "left_semi")
-    return joined.select(*curated.columns)
-
-
 def once_flown_route_rows(curated: DataFrame) -> DataFrame:
     """The curated rows of once-flown routes.
 
     Routes are counted with a hash aggregate, which a hub route enters as one
-    partial count per task. The once-flown ones go back to the fact as a
-    broadcast if they prove few enough.
+    partial count per task. The once-flown ones go back to the fact as a bitmap of
+    fixed size, so other rows are dropped where they are read. A route passes the
+    bitmap with all of its rows or none, so counting those that pass is exact.
     """
-    return join_back_routes(curated, bounded_broadcast(routes_flown_once(curated)))
+    route = ["origin_airport", "destination_airport"]
+    passed = matching_rows(curated, key_bitmap(routes_flown_once(curated), route), route)
+    counted = passed.withColumn("_flights", F.count(F.lit(1)).over(Window.partitionBy(*route)))
+    return counted.where(F.col("_flights") == 1).select(*curated.columns)
 
 
 ONCE_FLOWN_ROUTE_ROWS_SQL = over_curated(

@@ -8,6 +8,7 @@ the number of files and bytes, not with the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -81,3 +82,39 @@ def csv_scan_or_empty(
         if allow_missing and is_missing_path_error(error):
             return spark.createDataFrame([], schema)
         raise
+
+
+# Data lines of one written file.
+CHUNK_LINES = 100_000
+
+
+def write_landed_files(lines: DataFrame, folder: str) -> None:
+    """Writes landed lines back out as text files under a new ``folder``, for
+    readers that take files.
+
+    Each landed file is cut into chunks of at most ``CHUNK_LINES`` data lines, and
+    every chunk becomes one file that starts with a copy of the landed file's header
+    line. A reader that skips the first line thus reads every data line once, and no
+    task holds more than one chunk.
+    """
+    data = lines.where(F.col("line_no") > 1).withColumn("chunk", F.floor((F.col("line_no") - 2) / CHUNK_LINES))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", "line")
+    heads = (
+        data.select("file_path", "chunk")
+        .distinct()
+        .join(headers, "file_path", "left")
+        .select(
+            "file_path",
+            "chunk",
+            F.lit(0).cast("long").alias("line_no"),
+            F.coalesce("line", F.lit(",".join(schemas.FLIGHT_COLUMNS))).alias("line"),
+        )
+    )
+    (
+        heads.unionByName(data.select("file_path", "chunk", "line_no", "line"))
+        .repartition("file_path", "chunk")
+        .sortWithinPartitions("file_path", "chunk", "line_no")
+        .select("file_path", "chunk", "line")
+        .write.partitionBy("file_path", "chunk")
+        .text(folder)
+    )

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from flightmart import jobs, schemas
+from flightmart.sources import csv
 from flightmart.sources.csv import csv_scan, csv_scan_or_empty
 
 SCHEMA = T.StructType(
@@ -44,3 +46,19 @@ def test_missing_source(spark, scratch_dir):
         csv_scan(spark, missing, SCHEMA)
     empty = csv_scan_or_empty(spark, missing, SCHEMA, allow_missing=True)
     assert empty.count() == 0 and empty.schema == SCHEMA
+
+
+def _multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("lines", [700, csv.CHUNK_LINES])
+def test_written_files_hold_every_line_once(spark, sf01, monkeypatch, lines):
+    monkeypatch.setattr(csv, "CHUNK_LINES", lines)
+    parsed = jobs.flight_feed_scan(spark, sf01).select(*schemas.FLIGHT_COLUMNS)
+    assert _multiset(jobs.csv_scan(spark, sf01)) == _multiset(parsed)
+
+
+def test_quoted_scan_matches_line_parser(spark, sf01):
+    parsed = jobs.flight_feed_scan_quoted(spark, sf01).select(*schemas.FLIGHT_COLUMNS)
+    assert _multiset(jobs.csv_scan_quoted(spark, sf01)) == _multiset(parsed)

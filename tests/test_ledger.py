@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from conftest import data_dir
@@ -116,3 +117,18 @@ def test_assign_ids_never_repeats_an_id(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert tuple(found) == (300_000, 1, 300_000)
+
+
+def test_clocks_without_a_zone_are_in_utc(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        log = spark.createDataFrame([], schemas.FAILURE_LOG)
+        failures = spark.createDataFrame([("job", 1, "made up")], "etl_name string, run_id long, message string")
+        for clock in (dt.datetime(2019, 1, 1), dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)):
+            row = ledger.failure_rows(log, failures, clock).select(F.unix_seconds("date_time")).first()
+            assert row[0] == 1_546_300_800
+        assert abs(jobs._now().timestamp() - time.time()) < 5
+    finally:
+        monkeypatch.undo()
+        time.tzset()

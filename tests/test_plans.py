@@ -49,9 +49,18 @@ def test_reports_scan_flights_once(spark, sf01, job):
     assert _operators(plan, "SortMergeJoin") == 0
 
 
-@pytest.mark.parametrize("job", [jobs.join_back_routes, jobs.once_flown_route_flights])
-def test_route_rows_are_neither_sorted_nor_shuffled(spark, sf01, job):
+@pytest.mark.parametrize(
+    "job", [jobs.join_back_routes, jobs.once_flown_route_flights, jobs.duplicate_flight_rows]
+)
+def test_bitmaps_prune_the_second_of_two_scans(spark, sf01, job, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    # Jobs that run while the plan is built would scan the fact as well.
+    eager = []
+    count = DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: eager.append(_plan(df)) or count(df))
     plan = _plan(job(spark, sf01))
+    assert len(re.findall(r"flights\.parquet", plan)) == 2 and not re.search(r"flights\.parquet", "".join(eager))
     assert _operators(plan, "SortAggregate") == 0 and _operators(plan, "SortMergeJoin") == 0
 
 

@@ -36,6 +36,11 @@ CASES = [
     (jobs.max_event_date, reports.MAX_EVENT_DATE_SQL),
     (jobs.unmatched_flights, quality.UNMATCHED_FLIGHTS_SQL),
     (jobs.dimension_conflicts, quality.DIMENSION_CONFLICTS_SQL),
+    (jobs.on_time_flights, reports.ON_TIME_FLIGHTS_SQL),
+    (jobs.delayed_flights, reports.DELAYED_FLIGHTS_SQL),
+    (jobs.cancelled_flights, reports.CANCELLED_FLIGHTS_SQL),
+    (jobs.join_aggregates, reports.JOIN_AGGREGATES_SQL),
+    (jobs.join_back_routes, reports.ONCE_FLOWN_ROUTE_ROWS_SQL),
     (jobs.duplicate_flight_rows, quality.DUPLICATE_FLIGHT_ROWS_SQL),
 ]
 

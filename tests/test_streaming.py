@@ -76,7 +76,17 @@ def test_running_counts_restart(spark, sf001, scratch_dir):
         assert _multiset(result) == _multiset(expected), name
 
 
-def test_watermark_closes_days_once(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_watermark_closes_days_once(spark, sf001, scratch_dir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _closes_days_once(spark, sf001, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _closes_days_once(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     root = os.path.join(scratch_dir, "out")
     _, airlines, airports = jobs.load_inputs(spark, sf001)
