@@ -17,7 +17,7 @@ from flightmart import schemas
 from flightmart.operators import quality
 from flightmart.operators.dimensions import fits_broadcast
 from flightmart.plans import ledger as ledger_ops
-from flightmart.plans import backfill, deliveries, landing, load, reports, rotations, views
+from flightmart.plans import backfill, connections, deliveries, forecast, landing, load, reports, rotations, views
 from flightmart.functions import event_date
 from flightmart.plans.curate import CURATED_FLIGHTS_SQL, curate_flights
 from flightmart.plans.curate import join_airline as curate_join_airline
@@ -641,6 +641,33 @@ def inherited_delays_by_airline(spark: SparkSession, data_dir: str) -> DataFrame
     return rotations.inherited_delays_by_airline(curated(spark, data_dir))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections between a carrier's flights, and those missed because of delays."""
+    return connections.missed_connections(curated(spark, data_dir))
+
+
+def airport_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest flights between every two airports."""
+    return connections.airport_journeys(spark, curated(spark, data_dir))
+
+
+def predict_on_time(
+    spark: SparkSession, data_dir: str, mark: str | dt.date = reports.DEFAULT_LATE_MARK
+) -> DataFrame:
+    """How likely each flight after ``mark`` is to arrive on time, learned from
+    those before."""
+    return forecast.predict_on_time(curated(spark, data_dir), mark).select(
+        "event_date",
+        "airline_name",
+        "flight_number",
+        "origin_airport",
+        "destination_airport",
+        "scheduled_departure",
+        "arrival_delay",
+        "ontime_probability",
+    )
+
+
 # --- single operators of the curation job ---------------------------------------
 
 
