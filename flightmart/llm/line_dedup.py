@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.staging import stored
 
-# Share of a site's pages above which a line is boilerplate, and the fewest
-# pages it must be on: on a small site, two pages are a large share. A site with
-# few pages also loses lines that all of its pages but one have, if they are on
-# ALMOST_ALL or more.
+# Share of a site's pages above which a line is boilerplate, and how sure that must
+# be, in standard deviations. One page can't prove a share of a tenth, two can.
 RATIO = 0.1
-LEAST_PAGES = 5
-ALMOST_ALL = 3
+CERTAINTY = 3.01
+
+
+def least_share(found: Column, pages: Column, certainty: float = CERTAINTY) -> Column:
+    """The lower confidence bound (Wilson's) of the share of a site's pages
+    that have a line, which ``found`` of the ``pages`` seen have."""
+    square = certainty * certainty
+    share = found / pages
+    spread = certainty * F.sqrt(share * (1 - share) / pages + F.lit(square) / (4 * pages * pages))
+    return (share + F.lit(square) / (2 * pages) - spread) / (1 + F.lit(square) / pages)
 
 
 def _hashed(line: Column) -> Column:
@@ -31,13 +37,13 @@ def drop_boilerplate(
     host: Column,
     text_column: str = "text",
     ratio: float = RATIO,
-    least_pages: int = LEAST_PAGES,
 ) -> DataFrame:
     """``pages`` without the lines that more than ``ratio`` of the pages of
     their ``host`` contain, and ``lines_dropped``, how many each page lost.
 
-    A line must be on ``least_pages`` pages, or on all pages but one of a
-    smaller host, and then on ``ALMOST_ALL`` at least.
+    A line goes if the lower confidence bound of its share exceeds ``ratio`` (see
+    :func:`least_share`), and it is on two pages at least. This one law serves hosts of
+    every size: menus of two pages go, and so do lines on a fifth of a hundred pages.
 
     Lines compare without outer spaces; blank lines always stay. Pages with a
     null host or null text are returned as they are. A page that holds nothing
@@ -65,10 +71,9 @@ def drop_boilerplate(
         distinct.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("found"))
-        .where(F.col("found") >= min(least_pages, ALMOST_ALL))
+        .where(F.col("found") >= 2)
         .join(totals, "host")
-        .where(F.col("found") >= F.least(F.lit(least_pages), F.greatest(F.lit(ALMOST_ALL), F.col("pages") - 1)))
-        .where(F.col("found") > ratio * F.col("pages"))
+        .where(least_share(F.col("found"), F.col("pages")) > ratio)
         .groupBy(F.col("host").alias("_host"))
         .agg(F.collect_list("line").alias("_boilerplate"))
     )
@@ -85,7 +90,14 @@ def drop_boilerplate(
 
 
 def html_lines(html: Column) -> Column:
-    """The visible text of raw HTML, one line per element."""
-    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
-    bare = F.regexp_replace(F.regexp_replace(html, hidden, "\n"), r"<[^>]*>", "\n")
-    return F.trim(F.regexp_replace(bare, r"\s*\n\s*", "\n"), F.lit(" \n"))
+    """The visible text of raw HTML, one line per element, without outer white
+    space and empty lines.
+
+    Scripts, styles and comments are hidden; one that is never closed hides the rest,
+    as it does in browsers. No pattern reads a part of the page twice, so broken pages
+    of any length take linear time.
+    """
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)"
+    bare = F.regexp_replace(F.regexp_replace(html, hidden, "\n"), r"<[^<>]*+>", "\n")
+    lines = F.transform(F.split(bare, "\n"), lambda line: F.trim(line, F.lit(" \t\r\f\u000b")))
+    return F.array_join(F.array_remove(lines, ""), "\n")
