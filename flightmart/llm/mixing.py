@@ -6,8 +6,8 @@ target is drawn without replacement by the method of Efraimidis and Spirakis:
 every document gets an exponential key divided by its quality weight, and the
 smallest keys are taken until the words they hold reach the target.
 
-A document's key depends only on its id, so reruns take the same documents,
-and what is taken from a source is one cut-off key. That is found by summing
+A document's key depends only on its own values, so reruns take the same
+documents, and what is taken from a source is one cut-off key. That is found by summing
 words over bins of keys first; only the bin that crosses the target is put in
 order, so no source is ever sorted as a whole.
 """
@@ -79,13 +79,16 @@ def mix(
     also where it is null or not positive) raises its chance in the drawn part.
     Documents are drawn as long as they fit the target; what is then missing is
     filled with the one document whose size comes closest, if any does. A
-    source whose words are all zero has target 0 and gives nothing. Rows that
-    repeat an id and size are taken together. No rows give no rows. New columns
-    replace input columns of the same names.
+    source whose words are all zero has target 0 and gives nothing. Ids may be
+    null or repeat; only rows that are equal in all columns are taken together. No
+    rows give no rows. New columns replace input columns of the same names; all others
+    stay, whatever they are called.
     """
     quality = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
+    # Ids alone would draw all rows without one together. Maps have no hash.
+    row = F.xxhash64(*[F.col(f"`{name}`") for name, kind in documents.dtypes if "map<" not in kind and kind != "variant"])
     key = F.struct(
-        (-F.log(uniform(id_column, F.lit("mix"))) / quality).alias("key"), F.col(id_column).alias("id")
+        (-F.log(uniform(id_column, row, F.lit("mix"))) / quality).alias("key"), F.col(id_column).alias("id"), row.alias("row")
     )
     keyed = stored(
         documents.select(F.col(source_column).alias("source"), key.alias("key"), size.alias("size")), "keys"
@@ -149,10 +152,10 @@ def mix(
         "chosen",
     )
     extra = drawn(F.col("_key")) | F.coalesce(F.col("_key") == F.col("fill_key"), F.lit(False))
+    # In a struct, the documents' columns cannot clash with those of the join.
+    kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("copies", "source_size", "target")]
     return (
-        documents.drop("copies", "source_size", "target")
-        .withColumn("_key", key)
-        .join(chosen, F.col(source_column).eqNullSafe(F.col("_source")), "left")
-        .withColumn("copies", (F.col("passes") + extra.cast("int")).cast("int"))
-        .drop("_key", "_source", "passes", "bin", "last_key", "fill_key")
+        documents.select(F.struct(*kept).alias("_document"), key.alias("_key"), F.col(source_column).alias("_from"))
+        .join(chosen, F.col("_from").eqNullSafe(F.col("_source")), "left")
+        .select("_document.*", "source_size", "target", (F.col("passes") + extra.cast("int")).cast("int").alias("copies"))
     )

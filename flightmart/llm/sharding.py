@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def uniform(*keys: Column | str) -> Column:
     """A double strictly between 0 and 1 that depends only on ``keys``."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
 def rendezvous_shard(key: Column | str, weights: Mapping[int, float]) -> Column:
