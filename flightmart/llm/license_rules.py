@@ -68,14 +68,18 @@ NAMES = [
     ("lgpl-2.1", "lgpl*", r"lgpl ?(?:v|version )?2 1(?: only| or later)?"),
     ("lgpl-3", "lgpl*", r"lgpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("lgpl", "lesser", r"gnu lesser general public"),
+    ("agpl", "agpl", r"agpl"),
+    ("lgpl", "lgpl", r"lgpl"),
     ("gpl-2", "gpl*", r"gpl ?(?:v|version )?2(?: 0)?(?: only| or later)?"),
     ("gpl-3", "gpl*", r"gpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("gpl-2", "gnu", r"gnu general public license(?: version| v)? ?2"),
     ("gpl-3", "gnu", r"gnu general public license(?: version| v)? ?3"),
     ("gpl", "gnu", r"gnu (?:general public|gpl)"),
+    ("gpl", "gpl", r"gpl"),
     ("gfdl", "documentation", r"gnu free documentation"),
     ("mpl-1.1", "mozilla", r"mozilla public(?: license)?(?: version| v)? ?1 1"),
     ("mpl-2", "mozilla", r"mozilla public(?: license)?(?: version| v)? ?2(?: 0)?"),
+    ("mpl-1.1", "mpl*", r"mpl(?: version| v)? ?1 1"),
     ("mpl-2", "mpl*", r"mpl(?: version| v)? ?2(?: 0)?"),
     ("epl-1", "eclipse", r"eclipse public(?: license)?(?: version| v)? ?1(?: 0)?"),
     ("epl-2", "eclipse", r"eclipse public(?: license)?(?: version| v)? ?2(?: 0)?"),
@@ -109,6 +113,31 @@ NAMES = [
     ("cc-by", "commons", r"creative commons attribution"),
 ]
 
+# Full names, which declare a licence wherever they stand: label, a word to look for
+# first, pattern.
+TITLES = [
+    ("agpl-3", "affero", r"gnu affero general public licen[sc]e(?: version| v) ?3(?: 0)?"),
+    ("agpl", "affero", r"gnu affero general public licen[sc]e"),
+    ("lgpl-2.1", "gnu", r"gnu (?:lesser|library) general public licen[sc]e(?: version| v) ?2 1"),
+    ("lgpl-3", "gnu", r"gnu (?:lesser|library) general public licen[sc]e(?: version| v) ?3(?: 0)?"),
+    ("lgpl", "gnu", r"gnu (?:lesser|library) general public licen[sc]e"),
+    ("gpl-2", "gnu", r"gnu general public licen[sc]e(?: version| v) ?2(?: 0)?"),
+    ("gpl-3", "gnu", r"gnu general public licen[sc]e(?: version| v) ?3(?: 0)?"),
+    ("gpl", "gnu", r"gnu general public licen[sc]e"),
+    ("apache-2", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version| v)? 2 0"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? 1 1"),
+    ("mpl-2", "mozilla", r"mozilla public licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("epl-1", "eclipse", r"eclipse public licen[sc]e(?: version| v)? 1(?: 0)?"),
+    ("epl-2", "eclipse", r"eclipse public licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("boost-1", "boost", r"boost software licen[sc]e(?: version)?(?: 1 0)?"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd \d 0"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa \d 0"),
+    ("cc-by-nc", "cc", r"cc by nc \d 0"),
+    ("cc-by-nd", "cc", r"cc by nd \d 0"),
+    ("cc-by-sa", "cc", r"cc by sa \d 0"),
+    ("cc-by", "cc", r"cc by \d 0"),
+]
+
 # Ways to declare a licence by its name, surest first: words to look for
 # first, text before the name, text after it, confidence.
 DECLARATIONS = [
@@ -116,15 +145,24 @@ DECLARATIONS = [
     ("", r"(?:licensed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of the )?(?:conditions of the )?", r"(?: licen[sc]e)?", 0.95),
     ("", r"under (?:the |an? )?(?:terms of the )?", r" licen[sc]e", 0.9),
     ("", r"licen[sc]e ", r"", 0.8),
-    ("", r"", r" licen[sc]e", 0.7),
+    ("", r"", r" licen[sc]ed?", 0.7),
 ]
+# Those that are surer than a full name on its own, and how sure that is.
+SURE, TITLE_CONFIDENCE = 2, 0.93
 
 
 def signature_rules() -> list[Rule]:
-    """Every rule in order of priority: sentences, then each way to declare a
-    licence for each name, so that a sure declaration beats a bare mention."""
-    rules = [Rule(label, pattern, frozenset(needs.split()), 1.0) for label, needs, pattern in SENTENCES]
-    for needs, before, after, confidence in DECLARATIONS:
-        for label, word, name in NAMES:
-            rules.append(Rule(label, before + name + after, frozenset([word, *needs.split()]), confidence))
-    return rules
+    """Every rule in order of priority: sentences, sure declarations of each
+    name, full names, then the other declarations, so that a sure one beats a bare
+    mention."""
+
+    def declared(ways: list[tuple]) -> list[Rule]:
+        return [
+            Rule(label, before + name + after, frozenset([word, *needs.split()]), confidence)
+            for needs, before, after, confidence in ways
+            for label, word, name in NAMES
+        ]
+
+    sentences = [Rule(label, pattern, frozenset(needs.split()), 1.0) for label, needs, pattern in SENTENCES]
+    titles = [Rule(label, pattern, frozenset([word]), TITLE_CONFIDENCE) for label, word, pattern in TITLES]
+    return sentences + declared(DECLARATIONS[:SURE]) + titles + declared(DECLARATIONS[SURE:])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +70,16 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mixing.mix(frame.limit(0), F.col("words")).count() == 0
 
 
+def test_mix_of_rows_without_ids_and_with_clashing_names(spark):
+    names = ["passes", "bin", "last_key", "fill_key", "_key", "key", "source_size", "rest"]
+    rows = [(None if i % 2 else 7, "a" if i < 500 else "b", 10, *([i] * len(names))) for i in range(1500)]
+    schema = ", ".join(["doc_id long, source string, words long", *(f"{name} int" for name in names)])
+    found = mixing.mix(spark.createDataFrame(rows, schema), F.col("words"), weights=(1, 5))
+    assert found.columns == ["doc_id", "source", "words", *[n for n in names if n != "source_size"], "source_size", "target", "copies"]
+    for row in found.groupBy("source").agg(F.sum(F.col("copies") * F.col("words")).alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(row["taken"] - row["target"]) <= 10
+
+
 def test_quality_raises_the_chance_to_be_drawn(spark):
     frame = spark.range(4000).select("id", F.lit("s").alias("source"), F.lit(1).alias("n"), (F.col("id") % 2 * 9 + 1).alias("q"))
     other = spark.range(4000, 12000).select("id", F.lit("t").alias("source"), F.lit(1).alias("n"), F.lit(1).alias("q"))
@@ -121,12 +133,40 @@ def test_site_boilerplate_goes(spark):
     assert line_dedup.drop_boilerplate(frame.limit(0), F.col("host")).count() == 0
 
 
-def test_small_sites_lose_lines_on_almost_all_pages(spark):
-    pages = [(h, f"Menu\n{'half' if i < n // 2 else 'rest'}\n{h} {i}") for h, n in {"three": 3, "four": 4}.items() for i in range(n)]
-    pages += [("four", "no menu")]
-    found = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "host string, text string"), F.col("host"))
-    expected = [(h, t.removeprefix("Menu\n")) for h, t in pages]
-    assert sorted((r["host"], r["text"]) for r in found.collect()) == sorted(expected)
+def test_one_law_for_sites_of_every_size(spark):
+    rng = np.random.default_rng(12)
+    sites = {}
+    for size in [*range(1, 16), 40, 100, 300]:
+        chances = {f"line {i}": rng.uniform(0, 1) ** 2 for i in range(12)} | {"Menu": 1.0}
+        sites[f"site{size}"] = [[x for x, p in chances.items() if rng.random() < p] + [f"page {n}"] for n in range(size)]
+    rows = [(host, n, "\n".join(page)) for host, pages in sites.items() for n, page in enumerate(pages)]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "host string, n int, text string"), F.col("host"))
+    kept = {(r["host"], r["n"]): r["text"].split("\n") for r in found.collect()}
+    z = line_dedup.CERTAINTY
+    for host, pages in sites.items():
+        n = len(pages)
+
+        def boilerplate(line, pages=pages, n=n):
+            on = sum(line in page for page in pages)
+            p = on / n
+            bound = (p + z * z / (2 * n) - z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+            return on > 1 and bound > line_dedup.RATIO
+
+        for number, page in enumerate(pages):
+            assert kept[host, number] == [line for line in page if not boilerplate(line)], (host, number)
+        assert ("Menu" in kept[host, 0]) == (n == 1)
+
+
+def test_broken_pages_take_linear_time(spark):
+    size = 1_000_000
+    broken = ["<" * size, " " * size, "<!-- " * (size // 5), "<script>" * (size // 8), "</script " * (size // 9), "\n \t" * (size // 3), "<p" * (size // 2)]
+    pages = spark.createDataFrame([("a\n" + page,) for page in broken], "h string").repartition(1).cache()
+    pages.count()
+    start = time.monotonic()
+    lines = [r[0] for r in pages.select(line_dedup.html_lines(F.col("h"))).collect()]
+    assert time.monotonic() - start < len(broken) * 2
+    assert [line.split("\n")[0] for line in lines] == ["a"] * len(broken) and lines[1] == lines[2] == lines[3] == "a"
+    pages.unpersist()
 
 
 def test_visible_lines_of_html(spark):

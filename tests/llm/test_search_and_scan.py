@@ -144,3 +144,22 @@ def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
     language_id.learn(spark.createDataFrame(rows + copied, "text string, lang string"))
     (counts, labels), = learned
     assert len(np.unique(counts, axis=0)) == len(counts) and (labels == 1).sum() == 50 and (labels == 0).sum() > 35
+
+
+def test_notices_get_their_full_label():
+    # Made-up notices and the labels that they declare.
+    notices = {
+        "Licensed under the GPL": "gpl",
+        "Licensed under the LGPL": "lgpl",
+        "MIT licensed": "mit",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "SPDX-License-Identifier: MPL-1.1": "mpl-1.1",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": "gpl-2",
+        "Licensed under MIT and Apache-2.0": "apache-2,mit",
+        "GNU Lesser General Public License v3": "lgpl-3",
+        "a licence to walk by the sea": "",
+    }
+    scan = scanner(signature_rules(), {})
+    for notice, labels in notices.items():
+        assert ",".join(sorted({d[0] for d in scan(notice)[1] if d[5]})) == labels, notice
