@@ -69,11 +69,19 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's length bucket, padded batch and place in it."""
-    documents = read(spark, folder, "documents")
-    lengths = documents.select("doc_id", mixing.words(F.col("text")).alias("n_tokens"))
-    return packing.pack(lengths, F.col("n_tokens"), ["doc_id", "n_tokens"])
+def packed_batches(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's length bucket, padded batch and place in it.
+
+    Lengths are words, or tokens if a tokenizer's definition is given; the batches'
+    budget is in the same unit."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    if tokenizer_file:
+        length = "n_tokens"
+        lengths = stored(count_tokens(documents, tokenizer_file), "token_counts")
+    else:
+        length = "n_words"
+        lengths = documents.select("doc_id", mixing.words(F.col("text")).alias(length))
+    return packing.pack(lengths, F.col(length), ["doc_id", length], name=length)
 
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,11 +62,12 @@ def pack(
     order: list[str],
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    name: str = "n_tokens",
 ) -> DataFrame:
     """Adds each document's place in a padded batch.
 
-    New columns, which replace input columns of the same names: ``n_tokens``
-    (``length``; null counts as 0), ``padded_length`` (its bucket's bound),
+    New columns, which replace input columns of the same names: ``name``
+    (``length``, in tokens or whatever unit ``batch_tokens`` has; null counts as 0), ``padded_length`` (its bucket's bound),
     ``batch`` (from 0 in its bucket) and ``place`` (from 0 in its batch). A
     batch holds as many documents as fit ``batch_tokens`` at their padded
     length, and one if a single document is longer. Empty texts go to the
@@ -90,7 +91,7 @@ def pack(
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_length")))
     return (
         numbered(bucketed, "padded_length", order, "_slot")
-        .withColumn("n_tokens", F.col("_length"))
+        .withColumn(name, F.col("_length"))
         .withColumn("batch", F.floor(F.col("_slot") / per_batch))
         .withColumn("place", F.pmod("_slot", per_batch))
         .drop("_slot", "_length")

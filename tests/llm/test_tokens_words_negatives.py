@@ -183,3 +183,17 @@ def test_hard_negatives_equal_a_comparison_of_all_rows(spark, monkeypatch):
     assert set(result) == expected and len(result) == len(expected) > 300
     assert hard_negatives(frame.limit(0), frame["vec_id"] % 10 == 0).count() == 0
     assert hard_negatives(frame, frame["vec_id"] < 0).count() == 0
+
+
+def test_batches_keep_their_budget_in_tokens(spark, sf001):
+    from flightmart.llm import packing
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    packed = jobs.packed_batches(spark, sf001, path).toPandas()
+    whole = Tokenizer.from_file(path)
+    texts = {r["doc_id"]: r["text"] or "" for r in jobs.read(spark, sf001, "documents").collect()}
+    lengths = {i: len(whole.encode(text, add_special_tokens=False).ids) for i, text in texts.items()}
+    assert dict(zip(packed.doc_id, packed.n_tokens, strict=True)) == lengths
+    for _, batch in packed.groupby(["padded_length", "batch"]):
+        assert len(batch) == 1 or len(batch) * batch.n_tokens.max() <= packing.BATCH_TOKENS
+    assert "n_words" in jobs.packed_batches(spark, sf001).columns
