@@ -59,7 +59,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds each document's length bucket, batch and place."""
-    return packing.pack(docs, mixing.words(F.col("text")), ["doc_id"])
+    return packing.pack(docs, mixing.words(F.col("text")), ["doc_id"], name="n_words")
 
 
 STAGES = [
