@@ -6,6 +6,11 @@ language. Embeddings and layer are trained together by stochastic gradient
 descent on a bounded sample of labelled texts. On held-back texts of that
 sample, a temperature makes the scores honest probabilities, and a cut-off is
 set below which a text counts as no known language.
+
+A classifier that knows four languages is also sure of texts in a fifth one. So a
+text must besides be familiar: most of its letter trigrams must occur in the texts
+learned from. How many are enough is found by leaving out one language at a time and
+measuring how familiar its texts look to the others.
 """
 
 from __future__ import annotations
@@ -29,6 +34,12 @@ BATCH = 32
 RATE = 0.5
 # Share of correctly recognised held-back texts that the cut-off may reject.
 REJECTED = 0.001
+# Slots of the table of trigrams, the share of a language's texts that must have one for
+# it to count as seen (texts quote other languages now and then), and unseen trigrams that any text may have:
+# a name or two must not make a short text unfamiliar.
+SEEN_BITS = 18
+COMMON = 0.02
+SPARE = 20
 UNKNOWN = "und"
 
 
@@ -37,6 +48,9 @@ class Model(NamedTuple):
     # Score of each subword slot for each language, temperature included.
     scores: np.ndarray
     cut_off: float
+    # Whether a language commonly has a trigram of each slot, and the familiarity needed.
+    seen: np.ndarray = np.ones(1 << SEEN_BITS, bool)
+    least_familiar: float = 0.0
 
 
 @cache
@@ -45,8 +59,8 @@ def _letters() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
-def subwords(text: str | None) -> np.ndarray:
-    """How often each slot's subwords occur in a whole text, in any case.
+def _hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the letter bigrams and trigrams of a whole text, in any case.
 
     Everything but letters separates words, and a word's ends count as part
     of its subwords. A text without letters has none.
@@ -54,15 +68,61 @@ def subwords(text: str | None) -> np.ndarray:
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _letters()[points]
     if not letter.any():
-        return np.zeros(SLOTS, np.int64)
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
     points = np.where(letter, points, 0)
     # One separator between words: a run of them says nothing about a language.
     points = np.concatenate([[0], points[letter | np.append(letter[1:], False)], [0]]).astype(np.uint32)
     mixed = points * np.uint32(0x9E3779B1)
     pairs = (mixed[:-1] ^ (points[1:] * np.uint32(0x85EBCA77))) * np.uint32(0xC2B2AE3D)
     triples = (pairs[:-1] ^ (points[2:] * np.uint32(0x27D4EB2F))) * np.uint32(0x165667B1)
-    slots = np.concatenate([pairs, triples]) >> np.uint32(32 - 12)
-    return np.bincount(slots, minlength=SLOTS)
+    return pairs, triples
+
+
+def _counts(pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+    """How often each slot's subwords occur."""
+    return np.bincount(np.concatenate([pairs, triples]) >> np.uint32(32 - 12), minlength=SLOTS)
+
+
+def _seen_slots(triples: np.ndarray) -> np.ndarray:
+    return triples >> np.uint32(32 - SEEN_BITS)
+
+
+def familiarity(slots: np.ndarray, seen: np.ndarray, times: np.ndarray | None = None) -> float:
+    """The share of a text's trigrams that were seen, ``SPARE`` more taken as
+    seen. ``times`` says how often each slot occurs, if not once."""
+    hits = seen[slots]
+    found, total = (hits.sum(), len(slots)) if times is None else (times[hits].sum(), times.sum())
+    return float((found + SPARE) / (total + SPARE))
+
+
+def _common_slots(slots: list[np.ndarray], labels: np.ndarray, languages: int) -> np.ndarray:
+    """For each language, the slots that at least ``COMMON`` of its texts have."""
+    found = np.zeros((languages, 1 << SEEN_BITS), np.int32)
+    for row, label in zip(slots, labels, strict=True):
+        found[label, row[0]] += 1
+    return found >= np.maximum(1, COMMON * np.bincount(labels, minlength=languages))[:, None]
+
+
+def _least_familiar(slots: list[np.ndarray], labels: np.ndarray, languages: int) -> float:
+    """The familiarity halfway between held-back texts of known languages and
+    texts of languages that were left out; where they overlap, what all but
+    ``REJECTED`` of the known ones have."""
+    held_back = range(0, len(slots), 5)
+    learned = [row for row in range(len(slots)) if row % 5]
+    if not learned:
+        return 0.0
+    common = _common_slots([slots[row] for row in learned], labels[learned], languages)
+    known = [familiarity(slots[row][0], common.any(0), slots[row][1]) for row in held_back]
+    others = [common[np.arange(languages) != label].any(0) for label in range(languages)]
+    foreign = [
+        familiarity(slots[row][0], others[labels[row]], slots[row][1])
+        for row in held_back
+        if slots[row][1].sum() > 10 * SPARE
+    ]
+    enough = float(np.quantile(known, REJECTED))
+    if languages < 2 or not foreign:
+        return enough / 2
+    return min(enough, (enough + float(np.quantile(foreign, 0.95))) / 2)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -130,15 +190,27 @@ def learn(documents: DataFrame, text_column: str = "text", language_column: str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [subwords(text.as_py()).astype(np.int32).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(counts, pa.binary())], names=["lang", "counts"])
+            hashes = [_hashes(text.as_py()) for text in batch["text"]]
+            counts = [_counts(*pair).astype(np.int32).tobytes() for pair in hashes]
+            # However long a text is, its distinct slots and their counts are bounded.
+            slots = [np.array(np.unique(_seen_slots(t), return_counts=True), np.int64).tobytes() for _, t in hashes]
+            yield pa.RecordBatch.from_arrays(
+                [batch["lang"], pa.array(counts, pa.binary()), pa.array(slots, pa.binary())],
+                names=["lang", "counts", "slots"],
+            )
 
-    table = sample.mapInArrow(count, "lang string, counts binary").toArrow()
+    table = sample.mapInArrow(count, "lang string, counts binary, slots binary").toArrow()
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, SLOTS)
     labels = np.searchsorted(languages, table["lang"].to_pylist())
     # Tasks end in any order; training must not depend on it.
     order = np.lexsort((*counts[:, :3].T, counts.argmax(1), counts.sum(1), labels))
-    return train(counts[order], labels[order], languages)
+    model = train(counts[order], labels[order], languages)
+    slots = [np.frombuffer(row, np.int64).reshape(2, -1) for row in table["slots"].to_pylist()]
+    slots, labels = [slots[i] for i in order], labels[order]
+    return model._replace(
+        seen=_common_slots(slots, labels, len(languages)).any(0),
+        least_familiar=_least_familiar(slots, labels, len(languages)),
+    )
 
 
 def identify(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -147,31 +219,35 @@ def identify(documents: DataFrame, model: Model, id_column: str = "doc_id", text
     Only the text is read, from start to end. ``lang_pred`` is the most
     probable language and ``score`` its calibrated probability. A text that is
     null or has no letter is ``und`` with score 0 and rejected; so is every
-    text if the model knows no language. Texts whose score is below the
-    model's cut-off keep their likeliest language but are rejected.
+    text if the model knows no language. Texts whose score is below the model's
+    cut-off, or that are not familiar enough, keep their likeliest language but are
+    rejected.
     """
     narrow = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = dict(narrow.dtypes)["doc_id"]
     return narrow.mapInArrow(_predict(model), f"doc_id {kind}, lang_pred string, score double, rejected boolean")
 
 
-def _best(model: Model, text: str | None) -> tuple[str, float]:
-    counts = subwords(text)
-    total = counts.sum()
-    if not total or not model.languages:
-        return UNKNOWN, 0.0
-    chances = _softmax(counts @ model.scores / total)
-    return model.languages[int(chances.argmax())], float(chances.max())
+def _best(model: Model, text: str | None) -> tuple[str, float, bool]:
+    """The likeliest language, its probability, and whether it is accepted."""
+    pairs, triples = _hashes(text)
+    if not len(pairs) or not model.languages:
+        return UNKNOWN, 0.0, False
+    counts = _counts(pairs, triples)
+    chances = _softmax(counts @ model.scores / counts.sum())
+    score = float(chances.max())
+    familiar = familiarity(_seen_slots(triples), model.seen) >= model.least_familiar
+    return model.languages[int(chances.argmax())], score, score >= model.cut_off and familiar
 
 
 def _predict(model: Model):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_best(model, text.as_py()) for text in batch["text"]]
-            names, scores = [n for n, _ in found], np.array([s for _, s in found], np.float64)
-            rejected = (scores < model.cut_off) | np.array([n == UNKNOWN for n in names], bool)
+            names, scores, accepted = zip(*found, strict=True) if found else ((), (), ())
+            rejected = [not a for a in accepted]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)],
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
                 names=["doc_id", "lang_pred", "score", "rejected"],
             )
 
@@ -183,8 +259,7 @@ def keep_known_languages(documents: DataFrame, model: Model, text_column: str =
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_best(model, text.as_py()) for text in batch[text_column]]
-            yield batch.filter(pa.array([n != UNKNOWN and s >= model.cut_off for n, s in found], pa.bool_()))
+            yield batch.filter(pa.array([_best(model, text.as_py())[2] for text in batch[text_column]], pa.bool_()))
 
     return documents.mapInArrow(known, documents.schema)
 

@@ -134,10 +134,28 @@ def test_languages_on_held_back_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    rng = np.random.default_rng(16)
+    letters = {"aa": "abcdeé", "bb": "defghß", "cc": "cdghij", "dd": "abghkl"}  # made-up languages
+    texts = {lang: [" ".join(_sentences(rng, used, 6)) for _ in range(150)] for lang, used in letters.items()}
+    for unknown in letters:
+        known = [(text, lang) for lang, part in texts.items() if lang != unknown for text in part]
+        model = language_id.learn(spark.createDataFrame(known[::2], "text string, lang string"))
+        accepted = [language_id._best(model, text)[2] for text, _ in known[1::2]]
+        assert np.mean(accepted) >= 0.98, unknown
+        assert np.mean([language_id._best(model, text)[2] for text in texts[unknown]]) <= 0.1, unknown
+
+
 def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
     monkeypatch.setattr(language_id, "FIT_ROWS", 100)
     learned = []
-    monkeypatch.setattr(language_id, "train", lambda counts, labels, languages: learned.append((counts, labels)))
+    train = language_id.train
+
+    def observed(counts, labels, languages):
+        learned.append((counts, labels))
+        return train(counts, labels, languages)
+
+    monkeypatch.setattr(language_id, "train", observed)
     rng = np.random.default_rng(7)
     rows = [(t, lang) for lang, letters in {"aa": "abcde", "bb": "fghij"}.items() for t in _sentences(rng, letters, 50)]
     copied = [(t, "aa") for t in _sentences(rng, "abcde", 5) for _ in range(200)]
