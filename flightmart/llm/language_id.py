@@ -87,6 +87,19 @@ def _seen_slots(triples: np.ndarray) -> np.ndarray:
     return triples >> np.uint32(32 - SEEN_BITS)
 
 
+def _packed_slots(triples: np.ndarray) -> bytes:
+    """A text's distinct slots, each with how often it occurs, in 32 bits. The
+    rare count that does not fit its bits is stored as the largest that does."""
+    slots, times = np.unique(_seen_slots(triples), return_counts=True)
+    room = 32 - SEEN_BITS
+    return (slots << np.uint32(room) | np.minimum(times, (1 << room) - 1).astype(np.uint32)).tobytes()
+
+
+def _unpacked_slots(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    packed, room = np.frombuffer(data, np.uint32), 32 - SEEN_BITS
+    return packed >> np.uint32(room), packed & np.uint32((1 << room) - 1)
+
+
 def familiarity(slots: np.ndarray, seen: np.ndarray, times: np.ndarray | None = None) -> float:
     """The share of a text's trigrams that were seen, ``SPARE`` more taken as
     seen. ``times`` says how often each slot occurs, if not once."""
@@ -95,15 +108,15 @@ def familiarity(slots: np.ndarray, seen: np.ndarray, times: np.ndarray | None =
     return float((found + SPARE) / (total + SPARE))
 
 
-def _common_slots(slots: list[np.ndarray], labels: np.ndarray, languages: int) -> np.ndarray:
+def _common_slots(slots: list[bytes], labels: np.ndarray, languages: int) -> np.ndarray:
     """For each language, the slots that at least ``COMMON`` of its texts have."""
     found = np.zeros((languages, 1 << SEEN_BITS), np.int32)
     for row, label in zip(slots, labels, strict=True):
-        found[label, row[0]] += 1
+        found[label, _unpacked_slots(row)[0]] += 1
     return found >= np.maximum(1, COMMON * np.bincount(labels, minlength=languages))[:, None]
 
 
-def _least_familiar(slots: list[np.ndarray], labels: np.ndarray, languages: int) -> float:
+def _least_familiar(slots: list[bytes], labels: np.ndarray, languages: int) -> float:
     """The familiarity halfway between held-back texts of known languages and
     texts of languages that were left out; where they overlap, what all but
     ``REJECTED`` of the known ones have."""
@@ -112,13 +125,13 @@ def _least_familiar(slots: list[np.ndarray], labels: np.ndarray, languages: int)
     if not learned:
         return 0.0
     common = _common_slots([slots[row] for row in learned], labels[learned], languages)
-    known = [familiarity(slots[row][0], common.any(0), slots[row][1]) for row in held_back]
     others = [common[np.arange(languages) != label].any(0) for label in range(languages)]
-    foreign = [
-        familiarity(slots[row][0], others[labels[row]], slots[row][1])
-        for row in held_back
-        if slots[row][1].sum() > 10 * SPARE
-    ]
+    known, foreign = [], []
+    for row in held_back:
+        places, times = _unpacked_slots(slots[row])
+        known.append(familiarity(places, common.any(0), times))
+        if times.sum() > 10 * SPARE:
+            foreign.append(familiarity(places, others[labels[row]], times))
     enough = float(np.quantile(known, REJECTED))
     if languages < 2 or not foreign:
         return enough / 2
@@ -192,25 +205,25 @@ def learn(documents: DataFrame, text_column: str = "text", language_column: str
         for batch in batches:
             hashes = [_hashes(text.as_py()) for text in batch["text"]]
             counts = [_counts(*pair).astype(np.int32).tobytes() for pair in hashes]
-            # However long a text is, its distinct slots and their counts are bounded.
-            slots = [np.array(np.unique(_seen_slots(t), return_counts=True), np.int64).tobytes() for _, t in hashes]
+            slots = [_packed_slots(triples) for _, triples in hashes]
             yield pa.RecordBatch.from_arrays(
                 [batch["lang"], pa.array(counts, pa.binary()), pa.array(slots, pa.binary())],
                 names=["lang", "counts", "slots"],
             )
 
+    # Small, as the driver holds this for all texts: 16 kB of counts and 4 bytes a slot.
     table = sample.mapInArrow(count, "lang string, counts binary, slots binary").toArrow()
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, SLOTS)
     labels = np.searchsorted(languages, table["lang"].to_pylist())
     # Tasks end in any order; training must not depend on it.
     order = np.lexsort((*counts[:, :3].T, counts.argmax(1), counts.sum(1), labels))
-    model = train(counts[order], labels[order], languages)
-    slots = [np.frombuffer(row, np.int64).reshape(2, -1) for row in table["slots"].to_pylist()]
-    slots, labels = [slots[i] for i in order], labels[order]
-    return model._replace(
-        seen=_common_slots(slots, labels, len(languages)).any(0),
-        least_familiar=_least_familiar(slots, labels, len(languages)),
-    )
+    slots = [table["slots"][int(i)].as_py() for i in order]
+    del table
+    labels = labels[order]
+    seen = _common_slots(slots, labels, len(languages)).any(0)
+    least_familiar = _least_familiar(slots, labels, len(languages))
+    del slots
+    return train(counts[order], labels, languages)._replace(seen=seen, least_familiar=least_familiar)
 
 
 def identify(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
