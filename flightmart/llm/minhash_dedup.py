@@ -5,15 +5,19 @@
 2. MinHash samples of each class are cut into bands. Classes that agree on a
    band are candidates; the smallest of them stands for the band, so a band
    shared by any number of classes gives one link each, never all pairs.
-3. Connected candidates form clusters. Within a cluster, MinHash samples are
-   folded into parity bitmaps (odd sketches). The population count of two
-   bitmaps' XOR estimates how many samples differ, most precisely where
-   similarity is high. Pairs that pass this estimate are confirmed on their
-   full shingle sets with exact integer counts.
-4. Confirmed links are joined into groups.
+   Connected candidates form clusters.
+3. MinHash samples are also folded into a parity bitmap of 128 bytes, the odd
+   sketch. The population count of two bitmaps' XOR estimates how many samples
+   differ, most precisely where similarity is high. Sketches are compared
+   within each cluster; what they link forms smaller clusters.
+4. Only texts that a sketch links with another are fetched. Their full shingle
+   sets confirm each link with exact integer counts.
+5. Confirmed links are joined into groups.
 
 Clusters too large for one task are compared block by block, so a task's
-memory is bounded by ``BLOCK`` texts twice over whatever the data.
+memory is bounded by two blocks whatever the data. Members of a block that are
+one group already then stand behind one of them, so that a text with a million
+near copies is fetched a few times, not once per block.
 """
 
 from __future__ import annotations
@@ -25,11 +29,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components, local_roots
 from flightmart.llm.staging import stored
+from flightmart.operators.bitmaps import key_bitmap, matching_rows
 
 # MinHash samples in a band, and the chance that a pair exactly at the
 # threshold agrees on no band.
@@ -40,9 +45,13 @@ MISS = 1e-5
 SKETCH_SAMPLES = 512
 SKETCH_BITS = 1024
 SKETCH_ERRORS = 6
-# Texts of a cluster that meet in one task, and columns of the set matrix
-# multiplied at a time.
+# Sketches in a block, and how many of them are compared with all others at a time.
+SKETCH_BLOCK = 4096
+STRIP = 256
+# Texts in a block, where each LONG shingles of a text count as one text more,
+# and columns of the set matrix multiplied at a time.
 BLOCK = 512
+LONG = 10_000
 COLUMNS = 8192
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -175,49 +184,84 @@ def confirmed_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets, null for
-    none) and ``bands`` of every row of ``documents`` (``doc_id``, ``text``)."""
+    none), ``bands`` and ``sketch`` of every row of ``documents`` (``doc_id``,
+    ``text``)."""
     bands = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signed = [], [], []
+            sizes, keys, signed, sketches = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 signed.append(band_keys(shingles, bands).view(np.int64) if len(shingles) else None)
+                sketches.append(odd_sketch(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.array(signed, pa.list_(pa.int64())),
+                    pa.array(sketches, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "bands"],
+                names=["doc_id", "n_shingles", "set_key", "bands", "sketch"],
             )
 
     return documents.mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>"
+        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
     )
 
 
-def _linked_in_cluster(words: int, percent: int):
+def _clusters(table: pa.Table) -> list[np.ndarray]:
+    """Row numbers of each cluster in a task, by ascending node."""
+    clusters = table["component"].to_numpy()
+    order = np.lexsort((table["node"].to_numpy(), clusters))
+    return np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1)
+
+
+def _stars(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Links from each node to the smallest that its link matrix reaches."""
+    nodes = [ids for ids, _ in found]
+    roots = [ids[local_roots(links)] for ids, links in found]
+    a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (nodes, roots))
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _linked_by_sketch(percent: int):
+    least = _least_estimate(percent / 100)
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, known, met = (table[c].to_numpy() for c in ("node", "known", "met"))
+        first = table["first"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
+        found = []
+        for part in _clusters(table):
+            links = np.zeros((len(part), len(part)), bool)
+            for start in range(0, len(part), STRIP):
+                rows = part[start : start + STRIP]
+                near = estimated_similarity(sketches[rows], sketches[part]) >= least
+                near &= known[rows][:, None] != known[part]
+                near &= met[rows][:, None] != met[part]
+                near &= ~(first[rows][:, None] & first[part])
+                links[start : start + STRIP] = near
+            found.append((ids[part], links))
+        return _stars(found)
+
+    return compare
+
+
+def _linked_by_text(words: int, percent: int):
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        clusters = table["cluster"].to_numpy()
-        order = np.lexsort((ids, clusters))
-        texts = table["text"]
-        nodes, roots = [], []
-        for part in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
+        ids, texts = table["node"].to_numpy(), table["text"]
+        found = []
+        for part in _clusters(table):
             sets = [shingle_set(texts[int(i)].as_py(), words) for i in part]
             part = part[[len(s) > 0 for s in sets]]
             sets = [s for s in sets if len(s)]
             if len(part) > 1:
-                nodes.append(ids[part])
-                roots.append(ids[part][local_roots(confirmed_links(sets, percent))])
-        joined = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (nodes, roots)]
-        linked = joined[0] != joined[1]
-        return pa.table({"a": joined[0][linked], "b": joined[1][linked]})
+                found.append((ids[part], confirmed_links(sets, percent)))
+        return _stars(found)
 
     return compare
 
@@ -256,11 +300,11 @@ def near_duplicates(
         "bands",
     )
     candidates = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
-    clusters = stored(connected_components(candidates), "clusters")
-    links = _confirm(documents, clusters, words, percent)
-    groups = stored(connected_components(links), "groups")
+    sketches = keyed.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    clusters = stored(connected_components(candidates).join(sketches, "node"), "clusters")
+    groups = stored(connected_components(_confirmed(documents, clusters, words, percent)), "groups")
     return (
-        signed.drop("bands")
+        signed.drop("bands", "sketch")
         .join(classes.select("set_key", "class"), "set_key", "left")
         .join(groups.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component_id", F.coalesce("component", "class", "doc_id"))
@@ -273,35 +317,82 @@ def near_duplicates(
     )
 
 
-def _confirm(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join exactly the candidates of each cluster
-    that are connected by pairs confirmed on their full sets.
-
-    A cluster of more than ``BLOCK`` documents is cut into blocks, and every
-    pair of blocks meets in a task of its own. Small clusters share tasks.
-    """
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = stored(clusters.join(stored(blocks, "blocks"), "component"), "placed")
-    bins = max(1, math.ceil(placed.count() / BLOCK))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Candidates may be a large part of all documents, so they are never broadcast.
-    dealt = (
-        documents.join(placed.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
-        .withColumn("node", F.col("doc_id"))
-        .withColumn("own", own)
-        .select("doc_id", "text", "blocks", "own", F.col("component").alias("cluster"), other.alias("other"))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .withColumn(
-            "task",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(
-                F.xxhash64("cluster", "low", "high")
-            ),
-        )
+def _confirmed(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join exactly the members of ``clusters`` (``node``,
+    ``component``, ``n_shingles``, ``sketch``) that are connected by pairs
+    confirmed on their full sets."""
+    apart = {"known": F.col("node"), "block": F.col("node"), "first": F.lit(False)}
+    near = _in_blocks(_near_by_sketch(clusters.withColumns(apart), percent), BLOCK)
+    links = _compared_texts(documents, near, words, percent, across=False)
+    large = near.where("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    # The first member of each group stands for it in other blocks.
+    grouped = _with_groups(large, links).withColumn("first", F.col("node") == F.col("known"))
+    firsts = _in_blocks(grouped.where("first").select(clusters.columns), BLOCK)
+    links = stored(links.union(_compared_texts(documents, firsts, words, percent)), "group_links")
+    # Groups may still be linked by other members: those whose sketches say so.
+    rest = _near_by_sketch(_with_groups(grouped.drop("known"), links), percent)
+    return links.union(_compared_texts(documents, _in_blocks(rest, BLOCK), words, percent))
+
+
+def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with ``known``, the smallest node that ``links`` reach."""
+    groups = connected_components(links).withColumnRenamed("component", "known")
+    joined = members.join(groups, "node", "left").withColumn("known", F.coalesce("known", "node"))
+    return stored(joined, "grouped")
+
+
+def _near_by_sketch(members: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` that a sketch links with another one of their cluster,
+    in the clusters that these links form. Pairs of one ``known`` group, of one
+    ``block`` or of two ``first`` members count as compared already."""
+    placed = _in_blocks(members.withColumnRenamed("block", "met"), SKETCH_BLOCK, F.lit(1))
+    links = (
+        _dealt(placed, SKETCH_BLOCK)
+        .select("task", "component", "node", "sketch", "known", "met", "first")
+        .groupBy("task")
+        .applyInArrow(_linked_by_sketch(percent), "a long, b long")
     )
-    return (
-        dealt.select("task", "cluster", "doc_id", "text")
+    kept = members.select("node", "n_shingles", "sketch")
+    return stored(connected_components(links).join(kept, "node"), "near_by_sketch")
+
+
+def _in_blocks(members: DataFrame, size: int, weight: Column | None = None) -> DataFrame:
+    """``members`` with their ``weight``, their cluster's number of ``blocks``
+    of about ``size`` in weight, and their own ``block``."""
+    members = members.drop("weight", "blocks", "block")
+    weighed = members.withColumn("weight", 1 + F.col("n_shingles") / LONG if weight is None else weight)
+    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("weight") / size).cast("long").alias("blocks"))
+    # Both sides are written first, so that the rows of a large cluster can be split.
+    placed = weighed.join(stored(blocks, "blocks"), "component")
+    return stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "placed")
+
+
+def _dealt(placed: DataFrame, size: int, across: bool = True) -> DataFrame:
+    """Rows of ``placed`` with a ``task``. All pairs of a cluster meet in some
+    task; if not ``across``, only pairs of one block do. Small clusters share
+    tasks of about ``size`` in weight."""
+    total = placed.agg(F.sum("weight")).first()[0] or 0
+    shared = F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / size) or 1))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)) if across else F.col("block")
+    pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
+    return placed.withColumn("other", other).withColumn("task", F.when(F.col("blocks") == 1, shared).otherwise(pair))
+
+
+def _compared_texts(
+    documents: DataFrame, placed: DataFrame, words: int, percent: int, across: bool = True
+) -> DataFrame:
+    """Links between members of ``placed`` that meet, confirmed on full sets."""
+    wanted = key_bitmap(placed.select(F.col("node").alias("doc_id")), ["doc_id"])
+    members = _dealt(placed, BLOCK, across).select("task", "component", "node")
+    # Near copies may be a large part of all documents, so they are never broadcast.
+    texts = matching_rows(documents, wanted, ["doc_id"]).withColumnRenamed("doc_id", "node")
+    found = (
+        texts.join(members.hint("merge"), "node")
+        .select("task", "component", "node", "text")
         .groupBy("task")
-        .applyInArrow(_linked_in_cluster(words, percent), "a long, b long")
+        .applyInArrow(_linked_by_text(words, percent), "a long, b long")
     )
+    return stored(found, "confirmed_links")

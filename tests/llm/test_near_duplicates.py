@@ -66,6 +66,7 @@ def test_documents_match_every_pair(spark, monkeypatch, words, percent):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, class string, band int")
     for block in (minhash_dedup.BLOCK, 3):  # the second cuts each group over several tasks
         monkeypatch.setattr(minhash_dedup, "BLOCK", block)
+        monkeypatch.setattr(minhash_dedup, "SKETCH_BLOCK", 8 * block)
         found = minhash_dedup.near_duplicates(docs, words=words, percent=percent).collect()
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
             i: (len(sets[i]), roots[i]) for i in sets
