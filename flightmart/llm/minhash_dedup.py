@@ -40,6 +40,8 @@ from flightmart.operators.bitmaps import key_bitmap, matching_rows
 # threshold agrees on no band.
 BAND_ROWS = 6
 MISS = 1e-5
+# Bins that an empty one tries before all full ones are ranked for it.
+TRIES = 12
 # Odd sketch: samples folded, bits they are folded into, and how many standard
 # errors an estimate may fall short of the threshold before a pair is dropped.
 SKETCH_SAMPLES = 512
@@ -82,10 +84,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _donors(samples: int) -> np.ndarray:
-    """For each sample, the order in which it tries the others' minima."""
+def _donors(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each sample, the place at which it tries each other's minimum, and
+    the first ``TRIES`` it tries."""
     rng = np.random.default_rng(samples)
-    return np.argsort(rng.random((samples, samples)), axis=1).astype(np.int16)
+    places = np.argsort(rng.random((samples, samples)), axis=1).astype(np.int16)
+    return places, np.argsort(places, axis=1)[:, :TRIES].copy()
 
 
 def minima(shingles: np.ndarray, samples: int) -> np.ndarray:
@@ -103,8 +107,14 @@ def minima(shingles: np.ndarray, samples: int) -> np.ndarray:
     values = shingles[np.minimum(first, len(shingles) - 1)]
     empty = np.flatnonzero(~full)
     if len(empty):
-        have = np.flatnonzero(full)
-        values[empty] = values[have[_donors(samples)[np.ix_(empty, have)].argmin(1)]]
+        places, tries = _donors(samples)
+        tried = tries[empty]
+        donor = tried[np.arange(len(empty)), full[tried].argmax(1)]
+        failed = np.flatnonzero(~full[donor])
+        if len(failed):
+            have = np.flatnonzero(full)
+            donor[failed] = have[places[np.ix_(empty[failed], have)].argmin(1)]
+        values[empty] = values[donor]
     return values
 
 
