@@ -231,9 +231,15 @@ def _clusters(table: pa.Table) -> list[np.ndarray]:
 
 
 def _stars(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-    """Links from each node to the smallest that its link matrix reaches."""
-    nodes = [ids for ids, _ in found]
-    roots = [ids[local_roots(links)] for ids, links in found]
+    """One link from each node to the smallest that its link matrix reaches.
+    Rows with equal ids, which come one after the other, are one node."""
+    nodes, roots = [], []
+    for ids, links in found:
+        again = np.flatnonzero(ids[1:] == ids[:-1])
+        links[again, again + 1] = links[again + 1, again] = True
+        once = np.delete(np.arange(len(ids)), again + 1)
+        nodes.append(ids[once])
+        roots.append(ids[local_roots(links)[once]])
     a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (nodes, roots))
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
@@ -312,7 +318,7 @@ def near_duplicates(
     candidates = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
     sketches = keyed.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     clusters = stored(connected_components(candidates).join(sketches, "node"), "clusters")
-    groups = stored(connected_components(_confirmed(documents, clusters, words, percent)), "groups")
+    groups = stored(_confirmed(documents, clusters, words, percent), "groups")
     return (
         signed.drop("bands", "sketch")
         .join(classes.select("set_key", "class"), "set_key", "left")
@@ -328,7 +334,7 @@ def near_duplicates(
 
 
 def _confirmed(documents: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join exactly the members of ``clusters`` (``node``,
+    """(``node``, ``component``) of the members of ``clusters`` (``node``,
     ``component``, ``n_shingles``, ``sketch``) that are connected by pairs
     confirmed on their full sets."""
     apart = {"known": F.col("node"), "block": F.col("node"), "first": F.lit(False)}
@@ -336,7 +342,7 @@ def _confirmed(documents: DataFrame, clusters: DataFrame, words: int, percent: i
     links = _compared_texts(documents, near, words, percent, across=False)
     large = near.where("blocks > 1")
     if large.isEmpty():
-        return links
+        return _stars_as_groups(links)
 
     # The first member of each group stands for it in other blocks.
     grouped = _with_groups(large, links).withColumn("first", F.col("node") == F.col("known"))
@@ -344,7 +350,15 @@ def _confirmed(documents: DataFrame, clusters: DataFrame, words: int, percent: i
     links = stored(links.union(_compared_texts(documents, firsts, words, percent)), "group_links")
     # Groups may still be linked by other members: those whose sketches say so.
     rest = _near_by_sketch(_with_groups(grouped.drop("known"), links), percent)
-    return links.union(_compared_texts(documents, _in_blocks(rest, BLOCK), words, percent))
+    return connected_components(links.union(_compared_texts(documents, _in_blocks(rest, BLOCK), words, percent)))
+
+
+def _stars_as_groups(links: DataFrame) -> DataFrame:
+    """(``node``, ``component``) from written links of clusters that met in one
+    task each: their nodes are linked to the smallest of their group already."""
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct()
+    )
 
 
 def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -359,14 +373,17 @@ def _near_by_sketch(members: DataFrame, percent: int) -> DataFrame:
     in the clusters that these links form. Pairs of one ``known`` group, of one
     ``block`` or of two ``first`` members count as compared already."""
     placed = _in_blocks(members.withColumnRenamed("block", "met"), SKETCH_BLOCK, F.lit(1))
-    links = (
+    found = (
         _dealt(placed, SKETCH_BLOCK)
         .select("task", "component", "node", "sketch", "known", "met", "first")
         .groupBy("task")
         .applyInArrow(_linked_by_sketch(percent), "a long, b long")
     )
     kept = members.select("node", "n_shingles", "sketch")
-    return stored(connected_components(links).join(kept, "node"), "near_by_sketch")
+    links = stored(found, "sketch_links")
+    whole = placed.where("blocks > 1").isEmpty()
+    groups = _stars_as_groups(links) if whole else connected_components(links)
+    return stored(groups.join(kept, "node"), "near_by_sketch")
 
 
 def _in_blocks(members: DataFrame, size: int, weight: Column | None = None) -> DataFrame:
