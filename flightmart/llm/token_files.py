@@ -25,7 +25,8 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,10 @@ DICTIONARY_BYTES = 65_536
 LEVEL = 3
 # A block is closed at this many compressed bytes.
 BLOCK_BYTES = 1 << 22
-# Words whose ids a worker remembers.
+# Pieces of text whose ids a worker remembers.
 REMEMBERED = 1_000_000
+# Characters of the texts that are encoded together.
+TOGETHER = 1 << 22
 # Bytes of text a range partition should hold.
 PARTITION_BYTES = 32 << 20
 
@@ -61,17 +64,35 @@ _BLOCKS = pa.schema(
 # Stands for a null id in a block.
 NO_ID = -(1 << 63)
 
+# A space after white space and before more of it or the end: tokens may cross it.
+_SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
+
 _encoders: dict[str, Encoder] = {}
 
 
+def _piece_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each byte of UTF-8 text: at spaces, and between
+    Latin letters and the marks or the single line break beside them."""
+    letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    # The letters from \u00c0 to \u00ff, which hold two signs for arithmetic.
+    lead = np.flatnonzero(data == 0xC3)
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    letter[lead] = letter[lead + 1] = True
+    mark = np.isin(data, np.frombuffer(b".,;:!?", np.uint8))
+    line = data == ord("\n")
+    starts = data == ord(" ")
+    starts[1:] |= letter[:-1] & (mark | line)[1:] | mark[:-1] & letter[1:]
+    starts[2:] |= (letter | mark)[:-2] & line[1:-1] & letter[2:]
+    return starts
+
+
 class Encoder:
     """Tokenizes whole texts to bytes of ids, remembering words.
 
-    With a byte-level tokenizer of the usual split pattern, no token crosses a
-    single space that follows a word, so the pieces between such spaces can be
-    encoded once each. Texts with longer runs of white space around a space, or
-    with special tokens, and other tokenizers, are encoded as a whole. Both ways
-    give the same ids.
+    A byte-level tokenizer of the usual split pattern never lets a token cross
+    the places that :func:`_piece_starts` finds, so each piece is encoded once.
+    Texts with longer runs of white space around a space, or with special tokens,
+    and other tokenizers, are encoded as a whole. Both ways give the same ids.
     """
 
     def __init__(self, definition: str):
@@ -86,53 +107,85 @@ class Encoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space", True)
         )
-        # Runs of white space that hold a space, other than one before a word,
-        # may become tokens that cross it.
-        special = [re.escape(token["content"]) for token in parsed["added_tokens"]]
-        self.whole = re.compile("|".join(["  ", r"\s \s", r"\s \Z", *special]))
+        self.special = [token["content"] for token in parsed["added_tokens"]]
         # Whether a token starts with a space, which byte-level vocabularies write as this letter.
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
-        # Ids of words that follow a space, with that space.
-        self.known: dict[str, bytes] = {}
+        # Ids of pieces.
+        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word after a space. Words without white space at
-        their ends are encoded as one text, in which the tokens that start with
-        a space begin the words."""
-        plain = [word for word in words if word and word.strip() == word]
-        ids = self._ids("".join([" " + word for word in plain]))
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) != len(plain):
-            plain = []
-        data, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        encoded = {word: data[a:b] for word, a, b in zip(plain, ends, ends[1:], strict=False)}
-        if len(encoded) < len(words):
-            encoded |= {word: self._ids(" " + word).tobytes() for word in words if word not in encoded}
-        return encoded
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, little-endian unsigned 32-bit."""
-        out: list[bytes] = []
+    def _piece_ids(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each piece. Those that start with a space and have no other
+        white space at their ends are encoded as one text, in which the tokens
+        that start with a space begin the pieces."""
+        texts = [piece.decode() for piece in pieces]
+        joined = [text[0] == " " and len(text.strip()) == len(text) - 1 > 0 for text in texts]
+        ids = self._ids("".join(compress(texts, joined)))
+        starts = 4 * np.flatnonzero(self.spaced[ids])
+        data, ends = ids.tobytes(), [*starts.tolist(), 4 * len(ids)]
+        encoded = {}
+        if len(starts) == sum(joined):
+            encoded = {piece: data[a:b] for piece, a, b in zip(compress(pieces, joined), ends, ends[1:], strict=False)}
+        others = [piece for piece in pieces if piece not in encoded]
+        encodings = self.tokenizer.encode_batch_fast([piece.decode() for piece in others], add_special_tokens=False)
+        return encoded | {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(others, encodings, strict=True)}
+
+    def _separable(self, text: str) -> bool:
+        return (
+            self.separable
+            and "  " not in text
+            and not _SPACE_IN_RUN.search(text)
+            and not any(token in text for token in self.special)
+        )
+
+    def _by_piece(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of separable texts."""
+        encoded = [text.encode() for text in texts]
+        places = np.cumsum([0, *map(len, encoded)])
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        cut = _piece_starts(data)
+        cut[places[places < len(data)]] = True
+        starts = np.flatnonzero(cut)
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        distinct, kind = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        new = self._piece_ids([piece for piece in distinct if piece not in self.known])
+        ids = [new[piece] if piece in new else self.known[piece] for piece in distinct]
+        if len(self.known) < REMEMBERED:  # common pieces come early; rare ones are not worth the memory
+            self.known |= new
+        # Each piece's ids are copied from those of the distinct pieces.
+        sizes = np.array([len(part) // 4 for part in ids], np.int64)
+        ends = np.cumsum(np.append(0, sizes[kind]))
+        shift = (np.cumsum(sizes) - sizes)[kind] - ends[:-1]
+        out = np.frombuffer(b"".join(ids), "<u4")[np.repeat(shift, sizes[kind]) + np.arange(ends[-1])]
+        bounds = ends[np.searchsorted(starts, places)]
+        for a, b in pairwise(bounds.tolist()):
+            yield out[a:b].tobytes()
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        separable = [self._separable(text) for text in texts]
+        parted = self._by_piece(list(compress(texts, separable))) if any(separable) else iter(())
+        for text, by_piece in zip(texts, separable, strict=True):
+            yield next(parted) if by_piece else self._ids(text).tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, little-endian unsigned 32-bit.
+
+        Calls of the tokenizer cost much besides their words, so the new pieces
+        of many texts share one."""
+        held, size = [], 0
         for text in texts:
-            if not self.separable or self.whole.search(text):
-                out.append(self._ids(text).tobytes())
-                continue
-            first, *words = text.split(" ")
-            distinct = set(words)
-            new = distinct.difference(self.known)
-            encoded = self._word_ids(list(new))
-            if len(self.known) < REMEMBERED:
-                self.known |= encoded
-                encoded = self.known
-            else:  # common words came early; rare ones are not worth the memory
-                encoded |= {word: self.known[word] for word in distinct - new}
-            out.append(self._ids(first).tobytes() + b"".join(map(encoded.__getitem__, words)))
-        return out
+            held.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
 
 
 def _encoder(definition: str) -> Encoder:
@@ -226,8 +279,9 @@ def write_token_files(
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else part
-            for number, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode([text.as_py()])[0] + end
+            encoded = encoder.encode(text.as_py() for text in batch["text"])
+            for number, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids += end
                 waiting.append((number, len(ids) // 4, packer.compress(ids)))
                 held += len(waiting[-1][2])
                 if held >= BLOCK_BYTES:

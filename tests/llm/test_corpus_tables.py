@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
 import time
 
 import numpy as np
@@ -204,6 +205,32 @@ def test_token_files_round_trip(spark, scratch_dir, tokenizer_file):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_texts_encoded_together_equal_the_tokenizer(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    tokenizer, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    assert list(encoder.encode([])) == [] and list(encoder.encode(["", ""])) == [b"", b""]
+    # Made-up texts of pieces that could join into other tokens.
+    rng = random.Random(9)
+    pieces = ["word", "it's", "'re", "Élan", "é", "\u0301", "×", "÷", "ж", "12", "²", "漢字", "a.b", ",", ".", "?!", "-", "\n", ".\n", " a", " The", " of", " é"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
+    apart = [text for text in texts if encoder._separable(text)]
+    assert len(apart) > 2000
+    calls.clear()
+    found = list(encoder.encode(apart))
+    assert len(calls) <= 2
+    mixed = list(encoder.encode(texts + ["a  b", "<|endoftext|>", "\n\n \n"]))
+    for text, ids in zip(apart + texts + ["a  b", "<|endoftext|>", "\n\n \n"], found + mixed, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_block_refuses_another_dictionary():
     block = token_files.pack_block([(1, 1, b"frame")], b"one")
     with pytest.raises(ValueError, match="another dictionary"):
