@@ -4,7 +4,8 @@ Each round re-points every node's neighbours at the smallest node it knows
 (first its larger neighbours, then its smaller ones). The edge set shrinks to
 one star per component in a few rounds. Rounds are joins and aggregates over
 the edge table, so neither a component nor the edge list is ever held in one
-place.
+place. Each half of a round is written before the next one starts: planned as one
+query, they would keep dozens of shuffles and broadcasts on the driver at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.staging import stored
+from flightmart.llm.staging import measured, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that is linked to another one; ``component`` is the smallest node
     reachable. Self-links, repeated edges and either direction are fine; a
     component's smallest node is among the rows. No edges give no rows."""
-    links = stored(
+    state = {"rows": F.count(F.lit(1)), "checksum": F.bit_xor(F.xxhash64("a", "b"))}
+    links, now = measured(
         edges.where("a != b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(),
         "links",
+        **state,
     )
     before = None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
-        links = stored(_small_star(_large_star(links)), "links")
+    while now != before and now["rows"]:
+        before = now
+        links, now = measured(_small_star(stored(_large_star(links), "large_stars")), "links", **state)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct()
     )

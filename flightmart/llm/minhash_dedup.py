@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components, local_roots
-from flightmart.llm.staging import stored
+from flightmart.llm.staging import measured, stored
 from flightmart.operators.bitmaps import key_bitmap, matching_rows
 
 # MinHash samples in a band, and the chance that a pair exactly at the
@@ -223,6 +224,15 @@ def signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+class Placed(NamedTuple):
+    """Members of clusters with their blocks, the weight of all members, and
+    whether some cluster has several blocks."""
+
+    members: DataFrame
+    weight: float
+    split: bool
+
+
 def _clusters(table: pa.Table) -> list[np.ndarray]:
     """Row numbers of each cluster in a task, by ascending node."""
     clusters = table["component"].to_numpy()
@@ -340,11 +350,11 @@ def _confirmed(documents: DataFrame, clusters: DataFrame, words: int, percent: i
     apart = {"known": F.col("node"), "block": F.col("node"), "first": F.lit(False)}
     near = _in_blocks(_near_by_sketch(clusters.withColumns(apart), percent), BLOCK)
     links = _compared_texts(documents, near, words, percent, across=False)
-    large = near.where("blocks > 1")
-    if large.isEmpty():
+    if not near.split:
         return _stars_as_groups(links)
 
     # The first member of each group stands for it in other blocks.
+    large = near.members.where("blocks > 1")
     grouped = _with_groups(large, links).withColumn("first", F.col("node") == F.col("known"))
     firsts = _in_blocks(grouped.where("first").select(clusters.columns), BLOCK)
     links = stored(links.union(_compared_texts(documents, firsts, words, percent)), "group_links")
@@ -381,12 +391,11 @@ def _near_by_sketch(members: DataFrame, percent: int) -> DataFrame:
     )
     kept = members.select("node", "n_shingles", "sketch")
     links = stored(found, "sketch_links")
-    whole = placed.where("blocks > 1").isEmpty()
-    groups = _stars_as_groups(links) if whole else connected_components(links)
+    groups = connected_components(links) if placed.split else _stars_as_groups(links)
     return stored(groups.join(kept, "node"), "near_by_sketch")
 
 
-def _in_blocks(members: DataFrame, size: int, weight: Column | None = None) -> DataFrame:
+def _in_blocks(members: DataFrame, size: int, weight: Column | None = None) -> Placed:
     """``members`` with their ``weight``, their cluster's number of ``blocks``
     of about ``size`` in weight, and their own ``block``."""
     members = members.drop("weight", "blocks", "block")
@@ -394,25 +403,26 @@ def _in_blocks(members: DataFrame, size: int, weight: Column | None = None) -> D
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("weight") / size).cast("long").alias("blocks"))
     # Both sides are written first, so that the rows of a large cluster can be split.
     placed = weighed.join(stored(blocks, "blocks"), "component")
-    return stored(placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "placed")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    written, facts = measured(placed, "placed", weight=F.sum("weight"), blocks=F.max("blocks"))
+    return Placed(written, facts["weight"] or 0, (facts["blocks"] or 0) > 1)
 
 
-def _dealt(placed: DataFrame, size: int, across: bool = True) -> DataFrame:
-    """Rows of ``placed`` with a ``task``. All pairs of a cluster meet in some
+def _dealt(placed: Placed, size: int, across: bool = True) -> DataFrame:
+    """The members of ``placed`` with a ``task``. All pairs of a cluster meet in some
     task; if not ``across``, only pairs of one block do. Small clusters share
     tasks of about ``size`` in weight."""
-    total = placed.agg(F.sum("weight")).first()[0] or 0
-    shared = F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / size) or 1))
+    shared = F.pmod(F.xxhash64("component"), F.lit(math.ceil(placed.weight / size) or 1))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)) if across else F.col("block")
     pair = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    return placed.withColumn("other", other).withColumn("task", F.when(F.col("blocks") == 1, shared).otherwise(pair))
+    return placed.members.withColumn("other", other).withColumn("task", F.when(F.col("blocks") == 1, shared).otherwise(pair))
 
 
 def _compared_texts(
-    documents: DataFrame, placed: DataFrame, words: int, percent: int, across: bool = True
+    documents: DataFrame, placed: Placed, words: int, percent: int, across: bool = True
 ) -> DataFrame:
     """Links between members of ``placed`` that meet, confirmed on full sets."""
-    wanted = key_bitmap(placed.select(F.col("node").alias("doc_id")), ["doc_id"])
+    wanted = key_bitmap(placed.members.select(F.col("node").alias("doc_id")), ["doc_id"])
     members = _dealt(placed, BLOCK, across).select("task", "component", "node")
     # Near copies may be a large part of all documents, so they are never broadcast.
     texts = matching_rows(documents, wanted, ["doc_id"]).withColumnRenamed("doc_id", "node")

@@ -3,7 +3,7 @@ and dense numbering that never gathers a group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flightmart.workspace import new_run_dir
@@ -23,6 +23,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measured(df: DataFrame, label: str, **facts: Column) -> tuple[DataFrame, dict]:
+    """``stored(df, label)`` and its ``facts``, aggregates over all rows that
+    are taken while they are written, so that no other job reads them again."""
+    seen = Observation()
+    table = stored(df.observe(seen, *[fact.alias(name) for name, fact in facts.items()]), label)
+    return table, seen.get
+
+
 def sampled(df: DataFrame, key: str | Column, rows: int) -> DataFrame:
     """About ``rows`` rows (all, if fewer; at most twice as many), chosen by
     the hash of ``key`` so that a rerun chooses the same ones."""

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flightmart.llm import embedding_dedup, minhash_dedup
+from flightmart.llm import components, embedding_dedup, minhash_dedup, staging
 from flightmart.llm.components import connected_components
 
 
@@ -32,6 +33,30 @@ def test_components_of_chains_stars_and_repeats(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_component_rounds_plan_few_joins_at_a_time(spark, monkeypatch):
+    joins = []
+    write = staging.stored
+
+    def counted(df, label):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df, label)
+
+    monkeypatch.setattr(staging, "stored", counted)
+    monkeypatch.setattr(components, "stored", counted)
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert {r["component"] for r in connected_components(chain).collect()} == {0}
+    assert max(joins) == 1
+
+
+def test_facts_are_taken_while_a_table_is_written(spark):
+    for rows in (0, 1, 1000):
+        table, facts = staging.measured(
+            spark.range(rows).repartition(3), "numbers", rows=F.count(F.lit(1)), most=F.max("id")
+        )
+        assert facts == {"rows": rows, "most": rows - 1 if rows else None}
+        assert table.count() == rows
+
+
 def _texts():
     """Made-up texts: near copies, exact copies, and odd ones."""
     rng = random.Random(5)
